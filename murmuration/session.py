@@ -58,3 +58,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder (never a local one)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
