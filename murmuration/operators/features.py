@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmuration.functions import hashing
 from murmuration.functions.text import STOP_WORDS, terms
+from murmuration.session import ship_library
 
 DEFAULT_BITS = 18
 VECTOR_TYPE = T.StructType(
@@ -44,6 +45,7 @@ def _vector_udf(n_features: int):
 
 def vector_of_terms(term_array: Column, n_features: int = 2**DEFAULT_BITS) -> Column:
     """Sparse L2-normalised vector ``struct<idx, val>`` of a term array column."""
+    ship_library(SparkSession.getActiveSession())
     return _vector_udf(n_features)(term_array)
 
 

@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.session import ship_library
+
 INTERCEPT_DECAY = 0.01
 SGD_T0 = 1000.0
 MAX_BROADCAST_ROWS = 8 * 1024 * 1024
@@ -68,60 +70,192 @@ class LinearModel:
                 "alpha": self.alpha, "c": self.c, "shards": self.shards, "classes": list(self.classes)}
 
 
-def _shard_pass(kind: str, w_bc, b0: float, t0: int, alpha: float, c: float):
-    """The per-shard pass, run by ``applyInPandas`` on one shard's rows; weights come from a broadcast."""
+def _one_pass(kind, w0, b0, t0, alpha, c, ys, idx_l, val_l):
+    """Sequential pass of one model; returns (scale, u, b, t) with weights scale * u."""
+    u = w0.copy()
+    scale, b, t = 1.0, float(b0), int(t0)
+    for y, idx, val in zip(ys, idx_l, val_l):
+        p = scale * float(u[idx] @ val) + b if len(idx) else b
+        if kind == "sgd":
+            eta = 1.0 / (alpha * (SGD_T0 + t - 1))
+            scale *= 1.0 - eta * alpha
+            if y * p <= 1.0:
+                if len(idx):
+                    u[idx] += (eta * y / scale) * val
+                b += INTERCEPT_DECAY * eta * y
+            t += 1
+        else:
+            sq = float(val @ val)
+            if sq == 0.0:
+                continue
+            tau = min(c, max(0.0, 1.0 - y * p) / sq)
+            if tau > 0.0:
+                u[idx] += tau * y * val
+                b += INTERCEPT_DECAY * tau * y
+    return scale, u, b, t
+
+
+def _confusion(w, b, ys, idx_l, val_l):
+    """[cm00, cm04, cm40, cm44] of predicting positive iff w.x + b > 0 (y > 0 is the positive class)."""
+    if len(ys) == 0:
+        return [0, 0, 0, 0]
+    lens = np.fromiter((len(a) for a in idx_l), dtype=np.int64, count=len(idx_l))
+    r = np.repeat(np.arange(len(idx_l)), lens)
+    fi = np.concatenate(idx_l) if lens.sum() else np.zeros(0, np.int64)
+    fv = np.concatenate(val_l) if lens.sum() else np.zeros(0)
+    pred = (np.bincount(r, weights=w[fi] * fv, minlength=len(idx_l)) + b) > 0
+    truth = ys > 0
+    return [int(np.sum(~truth & ~pred)), int(np.sum(~truth & pred)), int(np.sum(truth & ~pred)), int(np.sum(truth & pred))]
+
+
+def _phased(kinds, w0s, b0s, t0s, alphas, cs):
+    """Single-task learn / score / learn over phase 0 (learnt) then phase 1 (scored, then learnt)."""
+
+    def run(it):
+        pdf = pd.concat(list(it), ignore_index=True)
+        pdf = pdf.sort_values(["_phase", "_ord"], kind="stable")
+        parts = []
+        for ph in (0, 1):
+            q = pdf[pdf["_phase"] == ph]
+            parts.append((q["_y"].to_numpy(), [np.asarray(a, dtype=np.int64) for a in q["idx"]],
+                          [np.asarray(a, dtype=np.float64) for a in q["val"]]))
+        frames = []
+        for mi, kind in enumerate(kinds):
+            w0 = w0s[mi].value
+            scale, u, b, t = _one_pass(kind, w0, b0s[mi], t0s[mi], alphas[mi], cs[mi], *parts[0])
+            w1 = scale * u
+            cm = _confusion(w1, b, *parts[1])
+            scale, u, b, t = _one_pass(kind, w1, b, t, alphas[mi], cs[mi], *parts[1])
+            w = scale * u
+            changed = np.flatnonzero(w != w0)
+            frames.append(pd.DataFrame({"model": mi, "shard": 0, "idx": changed.astype(np.int32), "delta": (w - w0)[changed],
+                                        "b": np.nan, "n": 0, "scale": np.nan, "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
+            frames.append(pd.DataFrame({"model": [mi], "shard": [0], "idx": [-1], "delta": [0.0], "b": [b], "n": [t - t0s[mi]],
+                                        "scale": [1.0], "cm00": [cm[0]], "cm04": [cm[1]], "cm40": [cm[2]], "cm44": [cm[3]]}))
+        yield pd.concat(frames, ignore_index=True)
+
+    return run
+
+
+def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, seed: int = 42):
+    """Learn phase-0 rows, score phase-1 rows, then learn them, for rows that fit one shard (one task, no shuffle).
+
+    Returns the updated models and per model the confusion counts on the phase-1 rows.
+    """
+    spark = rows.sparkSession
+    neg, pos = models[0].classes
+    prepared = rows.filter(F.col("label").isin(neg, pos)).select(
+        F.col(phase_col).cast("int").alias("_phase"),
+        F.xxhash64(F.lit(seed + 1), F.col(key)).alias("_ord"),
+        F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"),
+        F.col("vec.idx").alias("idx"), F.col("vec.val").alias("val")).coalesce(1)
+    ship_library(spark)
+    bcs = [spark.sparkContext.broadcast(m.w) for m in models]
+    fn = _phased([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
+                 [m.alpha for m in models], [m.c for m in models])
+    pdf = prepared.mapInPandas(fn, PASS_SCHEMA).toPandas()
+    for bc in bcs:
+        bc.unpersist()
+    out, counts = [], []
+    for mi, model in enumerate(models):
+        part = pdf[pdf["model"] == mi]
+        meta = part[part["idx"] == -1]
+        d = part[part["idx"] >= 0]
+        w = model.w.copy()
+        if len(d):
+            w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features)
+        t = model.t + (int(meta["n"].iloc[0]) if model.kind == "sgd" and len(meta) else 0)
+        b = float(meta["b"].iloc[0]) if len(meta) else model.b
+        out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, 1, model.classes))
+        counts.append([int(meta[c].iloc[0]) if len(meta) else 0 for c in ("cm00", "cm04", "cm40", "cm44")])
+    return out, counts
+
+
+def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):
+    """The per-shard pass of several models over the same rows, run by ``applyInPandas``.
+
+    With ``score_first`` every row is first scored by each model's starting
+    weights (the confusion counts are returned), then the pass is made.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_ord", kind="stable")
-        w0 = w_bc.value
-        u = w0.copy()
-        scale, b, t = 1.0, float(b0), int(t0)
-        for y, idx, val in zip(pdf["_y"].to_numpy(), pdf["idx"], pdf["val"]):
-            idx = np.asarray(idx, dtype=np.int64)
-            val = np.asarray(val, dtype=np.float64)
-            p = scale * float(u[idx] @ val) + b if len(idx) else b
-            if kind == "sgd":
-                eta = 1.0 / (alpha * (SGD_T0 + t - 1))
-                scale *= 1.0 - eta * alpha
-                if y * p <= 1.0:
-                    if len(idx):
-                        u[idx] += (eta * y / scale) * val
-                    b += INTERCEPT_DECAY * eta * y
-                t += 1
-            else:
-                sq = float(val @ val)
-                if sq == 0.0:
-                    continue
-                tau = min(c, max(0.0, 1.0 - y * p) / sq)
-                if tau > 0.0:
-                    u[idx] += tau * y * val
-                    b += INTERCEPT_DECAY * tau * y
-        w = scale * u
-        changed = np.flatnonzero(w != w0)
         shard = int(pdf["_shard"].iloc[0])
-        out = pd.DataFrame({"shard": shard, "idx": changed.astype(np.int32), "delta": (w - w0)[changed]})
-        meta = pd.DataFrame({"shard": [shard], "idx": [-1], "delta": [0.0], "b": [b], "n": [len(pdf)], "scale": [scale]})
-        out["b"], out["n"], out["scale"] = np.nan, 0, np.nan
-        return pd.concat([meta, out], ignore_index=True)
+        ys = pdf["_y"].to_numpy()
+        idx_l = [np.asarray(a, dtype=np.int64) for a in pdf["idx"]]
+        val_l = [np.asarray(a, dtype=np.float64) for a in pdf["val"]]
+        frames = []
+        for mi, kind in enumerate(kinds):
+            w0 = w0s[mi].value
+            cm = [0, 0, 0, 0]
+            if score_first and len(ys):
+                lens = np.fromiter((len(a) for a in idx_l), dtype=np.int64, count=len(idx_l))
+                r = np.repeat(np.arange(len(idx_l)), lens)
+                flat_i = np.concatenate(idx_l) if lens.sum() else np.zeros(0, np.int64)
+                flat_v = np.concatenate(val_l) if lens.sum() else np.zeros(0)
+                p = np.bincount(r, weights=w0[flat_i] * flat_v, minlength=len(idx_l)) + b0s[mi]
+                pred_pos = p > 0
+                truth_pos = ys > 0
+                cm = [int(np.sum(~truth_pos & ~pred_pos)), int(np.sum(~truth_pos & pred_pos)),
+                      int(np.sum(truth_pos & ~pred_pos)), int(np.sum(truth_pos & pred_pos))]
+            u = w0.copy()
+            scale, b, t = 1.0, float(b0s[mi]), int(t0s[mi])
+            alpha, c = alphas[mi], cs[mi]
+            for y, idx, val in zip(ys, idx_l, val_l):
+                p = scale * float(u[idx] @ val) + b if len(idx) else b
+                if kind == "sgd":
+                    eta = 1.0 / (alpha * (SGD_T0 + t - 1))
+                    scale *= 1.0 - eta * alpha
+                    if y * p <= 1.0:
+                        if len(idx):
+                            u[idx] += (eta * y / scale) * val
+                        b += INTERCEPT_DECAY * eta * y
+                    t += 1
+                else:
+                    sq = float(val @ val)
+                    if sq == 0.0:
+                        continue
+                    tau = min(c, max(0.0, 1.0 - y * p) / sq)
+                    if tau > 0.0:
+                        u[idx] += tau * y * val
+                        b += INTERCEPT_DECAY * tau * y
+            w = scale * u
+            changed = np.flatnonzero(w != w0)
+            frames.append(pd.DataFrame({"model": mi, "shard": shard, "idx": changed.astype(np.int32),
+                                        "delta": (w - w0)[changed], "b": np.nan, "n": 0, "scale": np.nan,
+                                        "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
+            frames.append(pd.DataFrame({"model": [mi], "shard": [shard], "idx": [-1], "delta": [0.0], "b": [b],
+                                        "n": [len(pdf)], "scale": [scale], "cm00": [cm[0]], "cm04": [cm[1]],
+                                        "cm40": [cm[2]], "cm44": [cm[3]]}))
+        return pd.concat(frames, ignore_index=True)
 
     return run
 
 
+PASS_SCHEMA = ("model int, shard int, idx int, delta double, b double, n long, scale double, "
+               "cm00 long, cm04 long, cm40 long, cm44 long")
+
+
 def shard_count(n_rows: int, shards: int | None, max_shard_rows: int) -> int:
     need = max(1, math.ceil(n_rows / max_shard_rows))
     return max(need, shards or 1)
 
 
-def fit_pass(model: LinearModel, rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-             max_shard_rows: int = 100_000, n_rows: int | None = None) -> LinearModel:
-    """One pass over ``rows`` (key, label, vec) from ``model``; returns the updated model."""
+def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
+               max_shard_rows: int = 100_000, n_rows: int | None = None, score_first: bool = False):
+    """One pass of each model over ``rows`` (key, label, vec), all in one job.
+
+    Returns the updated models and, per model, the confusion counts
+    ``[cm00, cm04, cm40, cm44]`` of scoring the rows before the pass (zeros
+    unless ``score_first``).
+    """
     spark = rows.sparkSession
-    neg, pos = model.classes
+    neg, pos = models[0].classes
     rows = rows.filter(F.col("label").isin(neg, pos))
     if n_rows is None:
         n_rows = rows.count()
     if n_rows == 0:
-        return model
+        return list(models), [[0, 0, 0, 0] for _ in models]
     s = shard_count(n_rows, shards, max_shard_rows)
     prepared = rows.select(
         F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(s)).cast("int").alias("_shard"),
@@ -129,23 +263,38 @@ def fit_pass(model: LinearModel, rows: DataFrame, key: str, shards: int | None =
         F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"),
         F.col("vec.idx").alias("idx"), F.col("vec.val").alias("val"),
     )
-    w_bc = spark.sparkContext.broadcast(model.w)
-    fn = _shard_pass(model.kind, w_bc, model.b, model.t, model.alpha, model.c)
-    res = prepared.groupBy("_shard").applyInPandas(
-        fn, "shard int, idx int, delta double, b double, n long, scale double")
-    meta = res.filter(F.col("idx") == -1).select("shard", "b", "n", "scale").collect()
-    k = len(meta)
-    deltas = res.filter(F.col("idx") >= 0).groupBy("idx").agg(F.sum("delta").alias("d")).toPandas()
-    w = model.w.copy()
-    if model.kind == "sgd":
-        # each shard's weights are scale_s * w0 + delta_s; average over the shards that saw rows
-        w *= sum(r.scale for r in meta) / k
-    if len(deltas):
-        w[deltas["idx"].to_numpy()] += deltas["d"].to_numpy() / k
-    w_bc.unpersist()
-    b = sum(r.b for r in meta) / k
-    t = model.t + (max(r.n for r in meta) if model.kind == "sgd" else 0)
-    return LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, s, model.classes)
+    ship_library(spark)
+    bcs = [spark.sparkContext.broadcast(m.w) for m in models]
+    fn = _step_all([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
+                   [m.alpha for m in models], [m.c for m in models], score_first)
+    res = prepared.groupBy("_shard").applyInPandas(fn, PASS_SCHEMA)
+    # per shard at most D changed weights per model: combined on the driver, which holds the dense weights anyway
+    pdf = res.toPandas()
+    for bc in bcs:
+        bc.unpersist()
+    out, counts = [], []
+    for mi, model in enumerate(models):
+        part = pdf[pdf["model"] == mi]
+        meta = part[part["idx"] == -1]
+        k = len(meta)
+        w = model.w.copy()
+        if model.kind == "sgd":
+            # each shard's weights are scale_s * w0 + delta_s; average over the shards that saw rows
+            w *= meta["scale"].sum() / k
+        d = part[part["idx"] >= 0]
+        if len(d):
+            w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features) / k
+        b = float(meta["b"].sum() / k)
+        t = model.t + (int(meta["n"].max()) if model.kind == "sgd" else 0)
+        out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, s, model.classes))
+        counts.append([int(meta[c].sum()) for c in ("cm00", "cm04", "cm40", "cm44")])
+    return out, counts
+
+
+def fit_pass(model: LinearModel, rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
+             max_shard_rows: int = 100_000, n_rows: int | None = None) -> LinearModel:
+    """One pass over ``rows`` (key, label, vec) from ``model``; returns the updated model."""
+    return multi_pass([model], rows, key, shards, seed, max_shard_rows, n_rows)[0][0]
 
 
 def margins(model_weights: DataFrame, intercept: float, features: DataFrame, rows: DataFrame, key: list[str],

@@ -194,3 +194,45 @@ def documents_nb_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     test = vec.filter(F.col("test"))
     scored = nb.score(model, feature_rows(test, ["doc_id"]), test.select("doc_id", "label"), ["doc_id"])
     return quality(scored.withColumn("g", F.lit(1)), ["g"]).select("n_rows", *COUNT_COLUMNS, "accuracy", "f1_0", "f1_4")
+
+
+def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "nb_versions") -> DataFrame:
+    """Naive Bayes committed batch by batch; version b holds the sums over batches 1..b.
+
+    Versions are stored as per-batch additive deltas, written in one job
+    partitioned by version (dynamic overwrite, so a retried version is
+    replaced, not duplicated) and then committed in batch order by marker
+    files. A rerun skips committed batches and resumes after the last one.
+    Reading version b adds the deltas of versions <= b.
+    """
+    from murmuration.sources import fs
+
+    root = root or model_store.default_root(spark)
+    base = f"{root.rstrip('/')}/{name}"
+    all_batches = [r[0] for r in read_posts(spark, data_dir, ["batch_no"]).select("batch_no").distinct().orderBy("batch_no").collect()]
+    done = {int(n[1:]) for n in fs.list_names(spark, f"{base}/_commits") if n[1:].isdigit()}
+    pending = [b for b in all_batches if b not in done]
+    if pending:
+        vec = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & F.col("batch_no").isin(*pending))
+        feats = feature_rows(vec, ["post_id", "batch_no", "label"])
+        w = feats.groupBy(F.col("batch_no").alias("version"), "label", "idx").agg(F.sum("value").alias("weight"))
+        c = vec.groupBy(F.col("batch_no").alias("version"), "label").agg(F.count(F.lit(1)).alias("class_rows"))
+        w.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/weights")
+        c.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/class_rows")
+        for b in pending:
+            fs.write_text(spark, f"{base}/_commits/v{b}", "{}")
+    committed = sorted(done | set(pending))
+    versions = spark.createDataFrame([(int(b),) for b in committed], "version bigint")
+    w = spark.read.parquet(f"{base}/weights").filter(F.col("version").isin(*committed))
+    c = spark.read.parquet(f"{base}/class_rows").filter(F.col("version").isin(*committed))
+    run = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = w.filter(F.col("weight") > 0).groupBy("label", "idx").agg(F.min("version").alias("version"))
+    per = (versions
+           .join(c.groupBy("version").agg(*[F.sum(F.when(F.col("label") == k, F.col("class_rows")).otherwise(0)).alias(f"r{k}") for k in CLASSES]), "version", "left")
+           .join(w.groupBy("version").agg(*[F.sum(F.when(F.col("label") == k, F.col("weight")).otherwise(0.0)).alias(f"t{k}") for k in CLASSES]), "version", "left")
+           .join(first.groupBy("version").agg(*[F.count_if(F.col("label") == k).alias(f"f{k}") for k in CLASSES]), "version", "left"))
+    return per.select(
+        "version",
+        *[F.sum(F.coalesce(F.col(f"r{k}"), F.lit(0))).over(run).cast("bigint").alias(f"rows_{k}") for k in CLASSES],
+        *[F.sum(F.coalesce(F.col(f"f{k}"), F.lit(0))).over(run).cast("bigint").alias(f"buckets_{k}") for k in CLASSES],
+        *[F.sum(F.coalesce(F.col(f"t{k}"), F.lit(0.0))).over(run).alias(f"total_weight_{k}") for k in CLASSES])

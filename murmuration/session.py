@@ -64,3 +64,31 @@ def cut_lineage(df):
     """Reliable checkpoint of ``df`` in the shared checkpoint folder (never a local one)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (once per SparkContext).
+
+    Python UDFs of this package refer to its modules, so executors need them.
+    When the package is installed on the executors this only adds a copy.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="murmuration-lib-"), "murmuration.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _shipped.add(key)

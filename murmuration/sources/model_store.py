@@ -9,8 +9,13 @@ makes retries of the same batch harmless.
 
 from __future__ import annotations
 
+import io
 import json
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import DataFrame, SparkSession
 
 from murmuration.session import work_path
@@ -50,6 +55,27 @@ def save(spark: SparkSession, root: str, name: str, version: int, parts: dict[st
     return path
 
 
+def save_frames(spark: SparkSession, root: str, name: str, version: int, parts: dict[str, pd.DataFrame], meta: dict,
+                schemas: dict[str, pa.Schema] | None = None) -> str:
+    """Commit a version whose parts are model-sized tables already held by the driver.
+
+    Each part becomes one Parquet file written through Hadoop's FileSystem,
+    so a commit costs no Spark job; readers see the same layout as ``save``.
+    """
+    path = version_path(root, name, version)
+    for part, pdf in parts.items():
+        table = pa.Table.from_pandas(pdf, schema=(schemas or {}).get(part), preserve_index=False)
+        buf = io.BytesIO()
+        pq.write_table(table, buf)
+        fs.write_bytes(spark, f"{path}/{part}/part-00000.parquet", buf.getvalue())
+    fs.write_text(spark, f"{path}/{META}", json.dumps({**meta, "name": name, "version": version, "parts": sorted(parts)}))
+    return path
+
+
+def read_meta(spark: SparkSession, root: str, name: str, version: int) -> dict:
+    return json.loads(fs.read_text(spark, f"{version_path(root, name, version)}/{META}"))
+
+
 def load(spark: SparkSession, root: str, name: str, version: int | None = None) -> tuple[dict[str, DataFrame], dict]:
     """Parts and metadata of a committed version (the latest by default)."""
     if version is None:
