@@ -108,8 +108,41 @@ def _confusion(w, b, ys, idx_l, val_l):
     return [int(np.sum(~truth & ~pred)), int(np.sum(~truth & pred)), int(np.sum(truth & ~pred)), int(np.sum(truth & pred))]
 
 
+def _nb_counts(ys, idx_l, val_l, d):
+    """Per class (row 0 negative, row 1 positive): summed values per bucket and row counts."""
+    f = np.zeros(2 * d)
+    n = np.zeros(2)
+    for y, idx, val in zip(ys, idx_l, val_l):
+        c = 1 if y > 0 else 0
+        n[c] += 1
+        if len(idx):
+            f[c * d + idx] += val
+    return f, n
+
+
+def _nb_confusion(f, n, alpha, ys, idx_l, val_l, d):
+    """Confusion counts of multinomial Naive Bayes with counts ``f`` (2*D) and rows ``n`` (ties to negative)."""
+    if len(ys) == 0:
+        return [0, 0, 0, 0]
+    tot = n.sum()
+    prior = np.where(n > 0, np.log(np.maximum(n, 1e-300) / max(tot, 1e-300)), -np.inf)
+    lw = np.log(f.reshape(2, d) + alpha) - np.log(f.reshape(2, d).sum(axis=1, keepdims=True) + alpha * d)
+    pred = []
+    for idx, val in zip(idx_l, val_l):
+        s0 = prior[0] + float(lw[0, idx] @ val)
+        s1 = prior[1] + float(lw[1, idx] @ val)
+        pred.append(round(s1, 9) > round(s0, 9))
+    pred = np.array(pred)
+    truth = ys > 0
+    return [int(np.sum(~truth & ~pred)), int(np.sum(~truth & pred)), int(np.sum(truth & ~pred)), int(np.sum(truth & pred))]
+
+
 def _phased(kinds, w0s, b0s, t0s, alphas, cs):
-    """Single-task learn / score / learn over phase 0 (learnt) then phase 1 (scored, then learnt)."""
+    """Single-task learn / score / learn over phase 0 (learnt) then phase 1 (scored, then learnt).
+
+    Kind "nb" holds Naive Bayes counts: weights are the 2 x D class sums
+    (flattened) and ``b0`` the two class row counts.
+    """
 
     def run(it):
         pdf = pd.concat(list(it), ignore_index=True)
@@ -122,6 +155,21 @@ def _phased(kinds, w0s, b0s, t0s, alphas, cs):
         frames = []
         for mi, kind in enumerate(kinds):
             w0 = w0s[mi].value
+            if kind == "nb":
+                d = len(w0) // 2
+                f0, n0 = _nb_counts(*parts[0], d)
+                f1, n1 = _nb_counts(*parts[1], d)
+                n_prev = np.asarray(b0s[mi], dtype=np.float64)
+                cm = _nb_confusion(w0 + f0, n_prev + n0, alphas[mi], *parts[1], d)
+                delta = f0 + f1
+                changed = np.flatnonzero(delta)
+                frames.append(pd.DataFrame({"model": mi, "shard": 0, "idx": changed.astype(np.int32), "delta": delta[changed],
+                                            "b": np.nan, "n": 0, "scale": np.nan, "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
+                nn = n0 + n1
+                frames.append(pd.DataFrame({"model": [mi, mi], "shard": [0, 0], "idx": [-1, -2], "delta": [0.0, 0.0],
+                                            "b": [nn[0], nn[1]], "n": [0, 0], "scale": [1.0, 1.0], "cm00": [cm[0], 0],
+                                            "cm04": [cm[1], 0], "cm40": [cm[2], 0], "cm44": [cm[3], 0]}))
+                continue
             scale, u, b, t = _one_pass(kind, w0, b0s[mi], t0s[mi], alphas[mi], cs[mi], *parts[0])
             w1 = scale * u
             cm = _confusion(w1, b, *parts[1])
@@ -161,6 +209,16 @@ def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, s
         part = pdf[pdf["model"] == mi]
         meta = part[part["idx"] == -1]
         d = part[part["idx"] >= 0]
+        if model.kind == "nb":
+            w = model.w.copy()
+            if len(d):
+                w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=len(w))
+            extra = part[part["idx"] == -2]
+            rows = np.asarray(model.b, dtype=np.float64) + (
+                np.array([meta["b"].iloc[0], extra["b"].iloc[0]]) if len(meta) else 0.0)
+            out.append(LinearModel("nb", model.n_features, w, rows, model.t, model.alpha, model.c, 1, model.classes))
+            counts.append([int(meta[c].iloc[0]) if len(meta) else 0 for c in ("cm00", "cm04", "cm40", "cm44")])
+            continue
         w = model.w.copy()
         if len(d):
             w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features)

@@ -61,9 +61,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint of ``df`` in the shared checkpoint folder (never a local one)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors, and computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _shipped: set = set()

@@ -85,6 +85,22 @@ def decode_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     return fast.unionByName(slow)
 
 
+def member_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Records of each line without positions, using only per-row expressions (usable in streaming
+    aggregations). A repeated key keeps its last value."""
+    keep = [c for c in (keep or []) if c != "line_id"]
+    p = parsed_lines(lines).filter(F.col("_obj"))
+    keys = F.map_keys("_m")
+    n = F.size(keys)
+    entries = F.map_entries("_m")
+    last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(1))),
+                                                          lambda k: (k == e["key"]) & (i + 1 < n)))
+    dedup = F.when(F.size(F.array_distinct(keys)) < n, last_only).otherwise(entries)
+    objs = F.filter(dedup, lambda e: is_object(e["value"]))
+    return p.select("line_id", *keep, F.explode(objs).alias("_e")).select(
+        "line_id", F.col("_e.key").alias("key"), *record_fields(F.col("_e.value")), *keep)
+
+
 def line_status(lines: DataFrame) -> DataFrame:
     """Per line: ``reason`` it yields no records ('empty', 'invalid_json', 'no_records') or null,
     and the number of object members before de-duplication of keys."""
