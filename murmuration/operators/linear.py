@@ -300,9 +300,13 @@ def shard_count(n_rows: int, shards: int | None, max_shard_rows: int) -> int:
 
 
 def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-               max_shard_rows: int = 100_000, n_rows: int | None = None, score_first: bool = False):
+               max_shard_rows: int = 100_000, n_rows: int | None = None, score_first: bool = False,
+               order: str | None = None):
     """One pass of each model over ``rows`` (key, label, vec), all in one job.
 
+    Rows are visited in the order of a seeded hash of the key, or of the
+    ``order`` column when given.
+
     Returns the updated models and, per model, the confusion counts
     ``[cm00, cm04, cm40, cm44]`` of scoring the rows before the pass (zeros
     unless ``score_first``).
@@ -317,7 +321,7 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     s = shard_count(n_rows, shards, max_shard_rows)
     prepared = rows.select(
         F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(s)).cast("int").alias("_shard"),
-        F.xxhash64(F.lit(seed + 1), F.col(key)).alias("_ord"),
+        (F.col(order).cast("long") if order else F.xxhash64(F.lit(seed + 1), F.col(key))).alias("_ord"),
         F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"),
         F.col("vec.idx").alias("idx"), F.col("vec.val").alias("val"),
     )
@@ -350,9 +354,9 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
 
 
 def fit_pass(model: LinearModel, rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-             max_shard_rows: int = 100_000, n_rows: int | None = None) -> LinearModel:
+             max_shard_rows: int = 100_000, n_rows: int | None = None, order: str | None = None) -> LinearModel:
     """One pass over ``rows`` (key, label, vec) from ``model``; returns the updated model."""
-    return multi_pass([model], rows, key, shards, seed, max_shard_rows, n_rows)[0][0]
+    return multi_pass([model], rows, key, shards, seed, max_shard_rows, n_rows, order=order)[0][0]
 
 
 def margins(model_weights: DataFrame, intercept: float, features: DataFrame, rows: DataFrame, key: list[str],

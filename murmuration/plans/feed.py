@@ -69,3 +69,15 @@ def line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lines.select("line_id").join(agg, "line_id", "left")
     return out.select("line_id", F.col("n_records").isNotNull().alias("valid"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB) of the resent-line report, over a view named feed_lines.
+REDELIVERED_LINES_SQL = """
+WITH l AS (
+  SELECT line_id, arrived_at,
+         row_number() OVER w AS copy_no, first_value(line_id) OVER w AS first_line_id, first_value(arrived_at) OVER w AS first_at
+  FROM feed_lines WHERE value <> ''
+  WINDOW w AS (PARTITION BY value ORDER BY arrived_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT line_id, first_line_id, CAST(copy_no AS INTEGER) AS copy_no, epoch_us(arrived_at) - epoch_us(first_at) AS delay_us
+FROM l WHERE copy_no > 1
+"""

@@ -133,3 +133,104 @@ def hash_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(full, F.col("cm00") + F.col("cm04") + F.col("cm40") + F.col("cm44"))).alias("_all"))
     return g.select("features", "classifier", "n_lines", "mean_accuracy",
                     F.when(F.col("_all") > 0, F.col("_hit") / F.col("_all")).alias("pooled_accuracy"))
+
+
+# Reference SQL (DuckDB) of the log jobs, over a view named metric_log.
+_KEPT_SQL = """
+WITH m AS (
+  SELECT *, CASE classifier WHEN 'PA' THEN 0 WHEN 'NB' THEN 1 WHEN 'SGD' THEN 2 ELSE 3 END AS ord,
+         regexp_extract(log_file, '([^/]*)$', 1) LIKE 'eval%' AS is_eval,
+         lag(line_no) OVER w IS NOT NULL
+         AND batch_no IS NOT DISTINCT FROM lag(batch_no) OVER w AND classifier IS NOT DISTINCT FROM lag(classifier) OVER w
+         AND accuracy IS NOT DISTINCT FROM lag(accuracy) OVER w AND recall_0 IS NOT DISTINCT FROM lag(recall_0) OVER w
+         AND recall_4 IS NOT DISTINCT FROM lag(recall_4) OVER w AND precision_0 IS NOT DISTINCT FROM lag(precision_0) OVER w
+         AND precision_4 IS NOT DISTINCT FROM lag(precision_4) OVER w AND f1_0 IS NOT DISTINCT FROM lag(f1_0) OVER w
+         AND f1_4 IS NOT DISTINCT FROM lag(f1_4) OVER w AND features IS NOT DISTINCT FROM lag(features) OVER w
+         AND cm00 IS NOT DISTINCT FROM lag(cm00) OVER w AND cm04 IS NOT DISTINCT FROM lag(cm04) OVER w
+         AND cm40 IS NOT DISTINCT FROM lag(cm40) OVER w AND cm44 IS NOT DISTINCT FROM lag(cm44) OVER w
+         AND batch_size IS NOT DISTINCT FROM lag(batch_size) OVER w AS is_copy
+  FROM metric_log WINDOW w AS (PARTITION BY log_file ORDER BY line_no)),
+k0 AS (SELECT * FROM m WHERE NOT is_copy),
+k1 AS (SELECT *, lag(batch_no) OVER w AS pb, lag(ord) OVER w AS po FROM k0 WINDOW w AS (PARTITION BY log_file ORDER BY line_no)),
+kept AS (SELECT *, CAST(sum(CASE WHEN pb IS NULL OR batch_no < pb OR (batch_no = pb AND ord <= po) THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY log_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS run_no
+         FROM k1)
+"""
+
+LOG_RUNS_SQL = _KEPT_SQL + """
+SELECT line_id, log_file, line_no, run_no, batch_no, classifier, is_eval FROM kept
+"""
+
+LEARNING_CURVE_SQL = _KEPT_SQL + """
+, v AS (SELECT * FROM kept WHERE accuracy IS NOT NULL AND NOT isnan(accuracy))
+SELECT log_file, run_no, classifier, batch_no, accuracy,
+       avg(accuracy) OVER w AS moving_accuracy, CAST(count(*) OVER w AS INTEGER) AS n_window
+FROM v WINDOW w AS (PARTITION BY log_file, run_no, classifier ORDER BY batch_no RANGE BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+BEST_CLASSIFIER_PER_BATCH_SQL = _KEPT_SQL + """
+, v AS (SELECT *, row_number() OVER (PARTITION BY log_file, run_no, batch_no ORDER BY accuracy DESC, ord) AS r,
+               count(*) OVER (PARTITION BY log_file, run_no, batch_no) AS c
+        FROM kept WHERE accuracy IS NOT NULL AND NOT isnan(accuracy))
+SELECT a.log_file, a.run_no, a.batch_no, a.classifier AS best, a.accuracy,
+       CASE WHEN a.c > 1 THEN a.accuracy - b.accuracy END AS margin
+FROM v a LEFT JOIN v b ON a.log_file = b.log_file AND a.run_no = b.run_no AND a.batch_no = b.batch_no AND b.r = 2
+WHERE a.r = 1
+"""
+
+CONFUSION_ROLLUP_SQL = _KEPT_SQL + """
+, s AS (SELECT log_file, run_no, classifier, count(*) AS n_batches, sum(cm00) AS cm00, sum(cm04) AS cm04,
+               sum(cm40) AS cm40, sum(cm44) AS cm44
+        FROM kept WHERE is_eval AND cm00 IS NOT NULL AND cm04 IS NOT NULL AND cm40 IS NOT NULL AND cm44 IS NOT NULL
+        GROUP BY log_file, run_no, classifier),
+r AS (SELECT *, CASE WHEN cm00 + cm04 + cm40 + cm44 > 0 THEN (cm00 + cm44) / (cm00 + cm04 + cm40 + cm44) ELSE 0 END AS accuracy,
+             CASE WHEN cm00 + cm04 > 0 THEN cm00 / (cm00 + cm04) ELSE 0 END AS recall_0,
+             CASE WHEN cm40 + cm44 > 0 THEN cm44 / (cm40 + cm44) ELSE 0 END AS recall_4,
+             CASE WHEN cm00 + cm40 > 0 THEN cm00 / (cm00 + cm40) ELSE 0 END AS precision_0,
+             CASE WHEN cm04 + cm44 > 0 THEN cm44 / (cm04 + cm44) ELSE 0 END AS precision_4 FROM s)
+SELECT log_file, run_no, classifier, n_batches, cm00, cm04, cm40, cm44, accuracy, recall_0, recall_4, precision_0, precision_4,
+       CASE WHEN precision_0 + recall_0 > 0 THEN 2 * precision_0 * recall_0 / (precision_0 + recall_0) END AS f1_0,
+       CASE WHEN precision_4 + recall_4 > 0 THEN 2 * precision_4 * recall_4 / (precision_4 + recall_4) END AS f1_4
+FROM r
+"""
+
+RUN_SUMMARY_SQL = _KEPT_SQL + """
+, v AS (SELECT *, CASE WHEN accuracy IS NOT NULL AND NOT isnan(accuracy) THEN accuracy END AS acc FROM kept)
+SELECT log_file, run_no, classifier, count(*) AS n_batches,
+       arg_min(acc, batch_no) FILTER (WHERE acc IS NOT NULL) AS first_accuracy,
+       arg_max(acc, batch_no) FILTER (WHERE acc IS NOT NULL) AS last_accuracy,
+       avg(acc) AS mean_accuracy, max(acc) AS max_accuracy,
+       avg(f1_0) FILTER (WHERE f1_0 IS NOT NULL AND NOT isnan(f1_0)) AS mean_f1_0,
+       avg(f1_4) FILTER (WHERE f1_4 IS NOT NULL AND NOT isnan(f1_4)) AS mean_f1_4
+FROM v GROUP BY log_file, run_no, classifier
+"""
+
+HASH_WIDTH_REPORT_SQL = _KEPT_SQL + """
+, v AS (SELECT * FROM kept WHERE is_eval AND features IS NOT NULL AND accuracy IS NOT NULL AND NOT isnan(accuracy)),
+f AS (SELECT *, cm00 IS NOT NULL AND cm04 IS NOT NULL AND cm40 IS NOT NULL AND cm44 IS NOT NULL AS complete FROM v)
+SELECT features, classifier, count(*) AS n_lines, avg(accuracy) AS mean_accuracy,
+       CASE WHEN sum(CASE WHEN complete THEN cm00 + cm04 + cm40 + cm44 END) > 0
+            THEN sum(CASE WHEN complete THEN cm00 + cm44 END) / sum(CASE WHEN complete THEN cm00 + cm04 + cm40 + cm44 END) END
+         AS pooled_accuracy
+FROM f GROUP BY features, classifier
+"""
+
+LOG_CONSISTENCY_SQL = """
+WITH m AS (SELECT *, regexp_extract(log_file, '([^/]*)$', 1) LIKE 'eval%' AS is_eval,
+                  cm00 + cm04 + cm40 + cm44 AS n FROM metric_log),
+e AS (SELECT *,
+        batch_size IS NULL OR accuracy IS NULL OR recall_0 IS NULL OR recall_4 IS NULL OR precision_0 IS NULL
+          OR precision_4 IS NULL OR (is_eval AND (features IS NULL OR cm00 IS NULL OR cm04 IS NULL OR cm40 IS NULL OR cm44 IS NULL))
+          AS truncated,
+        n IS NOT NULL AND n > 0 AND (
+          coalesce(abs(accuracy - (cm00 + cm44) / n) > 1e-9, false)
+          OR coalesce(abs(recall_0 - CASE WHEN cm00 + cm04 > 0 THEN cm00 / (cm00 + cm04) ELSE 0 END) > 1e-9, false)
+          OR coalesce(abs(recall_4 - CASE WHEN cm40 + cm44 > 0 THEN cm44 / (cm40 + cm44) ELSE 0 END) > 1e-9, false)
+          OR coalesce(abs(precision_0 - CASE WHEN cm00 + cm40 > 0 THEN cm00 / (cm00 + cm40) ELSE 0 END) > 1e-9, false)
+          OR coalesce(abs(precision_4 - CASE WHEN cm04 + cm44 > 0 THEN cm44 / (cm04 + cm44) ELSE 0 END) > 1e-9, false))
+          AS mismatch
+      FROM m)
+SELECT line_id, log_file, line_no,
+       list_filter(['mismatch', 'truncated'], lambda x: (x = 'mismatch' AND mismatch) OR (x = 'truncated' AND truncated)) AS problems
+FROM e WHERE truncated OR mismatch
+"""

@@ -93,3 +93,35 @@ def holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.2, see
     """Labelled posts split per batch into training and exactly ceil(fraction * n) held-out rows."""
     p = read_posts(spark, data_dir, ["batch_no", "label"], is_labelled())
     return with_split(p, "batch_no", "post_id", fraction, seed).select("post_id", "batch_no", "label", "is_test")
+
+
+# Reference SQL (DuckDB) of the exact jobs above, over views named after the tables.
+DEDUPE_POSTS_SQL = """
+SELECT DISTINCT ON (post_id) post_id, batch_no, arrived_at, posted_at, author, label, text,
+       count(*) OVER (PARTITION BY post_id) AS copies
+FROM posts
+"""
+
+LABEL_BALANCE_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, label FROM posts),
+c AS (SELECT batch_no, label, count(*) AS n FROM p GROUP BY batch_no, label)
+SELECT batch_no, label, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY batch_no) AS share FROM c
+"""
+
+BATCH_CLASSES_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, label FROM posts)
+SELECT batch_no,
+       coalesce(list_sort(list_distinct(list(label) FILTER (WHERE label IN (0, 4)))), []::INT[]) AS classes,
+       len(coalesce(list_distinct(list(label) FILTER (WHERE label IN (0, 4))), []::INT[])) = 1 AS one_class,
+       count(*) FILTER (WHERE label IN (0, 4)) AS n_labelled
+FROM p GROUP BY batch_no
+"""
+
+LATE_POSTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, arrived_at, posted_at FROM posts WHERE posted_at IS NOT NULL),
+l AS (SELECT post_id, batch_no,
+             TIMESTAMP '2026-03-02 10:00:00' + (batch_no - 1) * INTERVAL 5 SECOND AS window_start,
+             (epoch_us(arrived_at) - epoch_us(posted_at)) / 1e6 AS lag_seconds FROM p)
+SELECT post_id, batch_no, window_start, lag_seconds, CASE WHEN lag_seconds > 60 THEN 'late' ELSE 'ahead' END AS kind
+FROM l WHERE lag_seconds > 60 OR lag_seconds < 0
+"""

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmuration.functions.text import char_length, cleaned, terms, tokens
-from murmuration.operators.features import vector_of_terms, with_vectors, DEFAULT_BITS
+from murmuration.functions.text import STOP_WORDS, char_length, terms, tokens
+from murmuration.operators.features import vector_of_terms
 from murmuration.plans.common import HASH_WIDTH, is_labelled
 from murmuration.plans.common import posts as read_posts
 from murmuration.sources.tables import read_table
@@ -121,3 +121,45 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("label_group", "n", *[
         F.kll_sketch_get_quantile_bigint("sk", F.lit(x)).cast("bigint").alias(name)
         for x, name in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99"))])
+
+
+# Reference SQL (DuckDB) of the exact vocabulary jobs, over views named after the tables.
+_STOP_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+# İ lower-cases to i + combining dot (U+0307), as in Python and Java, so words holding it are dropped
+_TOKENS_SQL = (
+    "list_filter(regexp_split_to_array(lower(replace(translate(coalesce(text, ''), '!?''', ''), 'İ', 'i' || chr(775))), "
+    "'[\\p{Z}\\t-\\r\\x{1c}-\\x{1f}\\x{85}]+'), "
+    "lambda w: regexp_full_match(w, '[\\p{L}\\p{N}]+') AND NOT list_contains(" + _STOP_LIST_SQL + ", w))"
+)
+
+CLEAN_TEXT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, text FROM posts),
+t AS (SELECT post_id, {_TOKENS_SQL} AS tok FROM p)
+SELECT post_id, array_to_string(tok, ' ') AS cleaned, CAST(len(tok) AS INTEGER) AS n_tokens FROM t
+"""
+
+_TERMS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, label, text FROM posts),
+o AS (SELECT post_id, batch_no, label, unnest(list_filter({_TOKENS_SQL}, lambda w: length(w) >= 2)) AS term FROM p)
+"""
+
+TERM_COUNTS_SQL = _TERMS_SQL + """
+SELECT term, count(*) AS n_occurrences, count(DISTINCT post_id) AS n_posts FROM o GROUP BY term
+"""
+
+TOP_TERMS_BY_LABEL_SQL = _TERMS_SQL + """
+, c AS (SELECT label, term, count(*) AS n_occurrences FROM o WHERE label IN (0, 4) GROUP BY label, term),
+r AS (SELECT label, term, n_occurrences,
+             row_number() OVER (PARTITION BY label ORDER BY n_occurrences DESC, term COLLATE "C") AS rank FROM c)
+SELECT CAST(label AS INTEGER) AS label, CAST(rank AS INTEGER) AS rank, term, n_occurrences FROM r WHERE rank <= 20
+"""
+
+DISTINCT_TERMS_PER_BATCH_SQL = _TERMS_SQL + """
+, f AS (SELECT term, min(batch_no) AS first_batch FROM o GROUP BY term),
+b AS (SELECT DISTINCT batch_no FROM p),
+per AS (SELECT batch_no, count(DISTINCT term) AS n_terms FROM o GROUP BY batch_no),
+new AS (SELECT first_batch AS batch_no, count(*) AS new_terms FROM f GROUP BY first_batch)
+SELECT b.batch_no, coalesce(per.n_terms, 0) AS n_terms, coalesce(new.new_terms, 0) AS new_terms,
+       sum(coalesce(new.new_terms, 0)) OVER (ORDER BY b.batch_no) AS cumulative_terms
+FROM b LEFT JOIN per USING (batch_no) LEFT JOIN new USING (batch_no)
+"""
