@@ -18,6 +18,7 @@ from murmuration.operators.features import feature_rows, with_vectors
 from murmuration.plans.common import (CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled,
                                       post_vectors)
 from murmuration.plans.common import posts as read_posts
+from murmuration.session import work_path
 from murmuration.sources import model_store
 from murmuration.sources.tables import read_table
 
@@ -72,8 +73,12 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, None, "nb_all_labelled")
     vec = post_vectors(spark, data_dir, ["label"], F.col("label").isNull() | ~is_labelled())
     scored = nb.score(model, feature_rows(vec, ["post_id"]), vec.select("post_id", "label"), ["post_id"])
-    return scored.select("post_id", F.col("label").alias("raw_label"), "score_0", "score_4", "prediction",
-                         F.lit(model.meta.get("version")).cast("bigint").alias("model_version"))
+    out = scored.select("post_id", F.col("label").alias("raw_label"), "score_0", "score_4", "prediction",
+                        F.lit(model.meta.get("version")).cast("bigint").alias("model_version"),
+                        F.lit(model.meta.get("name")).alias("model_name"))
+    path = work_path(spark, "tables", "unlabelled_predictions")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("post_id", "raw_label", "score_0", "score_4", "prediction")
 
 
 def nb_merge_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def stream_score(spark: SparkSession, data_dir: str, out: str | None = None, che
     checkpoint = checkpoint or fresh_path(spark, "stream-scores-ckpt")
     score_records(file_stream(spark, table_stream_path(data_dir, "feed_lines"), LINE_SCHEMA), model, out, checkpoint)
     return read_epochs(spark, f"{out}/scores", "line_id bigint, pos int, score_0 double, score_4 double, prediction int, "
-                                               "model_version bigint, epoch int").drop("epoch")
+                                               "model_version bigint, epoch int").drop("epoch", "model_version")
 
 
 def label_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
