@@ -138,61 +138,80 @@ def _nb_confusion(f, n, alpha, ys, idx_l, val_l, d):
 
 
 def _phased(kinds, w0s, b0s, t0s, alphas, cs):
-    """Single-task learn / score / learn over phase 0 (learnt) then phase 1 (scored, then learnt).
+    """Single-task sequential run over consecutive batches.
 
-    Kind "nb" holds Naive Bayes counts: weights are the 2 x D class sums
-    (flattened) and ``b0`` the two class row counts.
+    For each batch in order (``_batch``): learn its phase-0 rows, score its
+    phase-1 rows, then learn them. Kind "nb" holds Naive Bayes counts:
+    weights are the 2 x D class sums (flattened) and ``b0`` the two class
+    row counts. Emits, per batch and model, the weight changes of that batch
+    and the confusion counts of its phase-1 rows.
     """
 
     def run(it):
         pdf = pd.concat(list(it), ignore_index=True)
-        pdf = pdf.sort_values(["_phase", "_ord"], kind="stable")
-        parts = []
-        for ph in (0, 1):
-            q = pdf[pdf["_phase"] == ph]
-            parts.append((q["_y"].to_numpy(), [np.asarray(a, dtype=np.int64) for a in q["idx"]],
-                          [np.asarray(a, dtype=np.float64) for a in q["val"]]))
-        frames = []
+        pdf = pdf.sort_values(["_batch", "_phase", "_ord"], kind="stable")
+        state = []
         for mi, kind in enumerate(kinds):
-            w0 = w0s[mi].value
+            w = w0s[mi].value.copy()
             if kind == "nb":
-                d = len(w0) // 2
-                f0, n0 = _nb_counts(*parts[0], d)
-                f1, n1 = _nb_counts(*parts[1], d)
-                n_prev = np.asarray(b0s[mi], dtype=np.float64)
-                cm = _nb_confusion(w0 + f0, n_prev + n0, alphas[mi], *parts[1], d)
-                delta = f0 + f1
+                state.append([w, np.asarray(b0s[mi], dtype=np.float64).copy(), 0])
+            else:
+                state.append([w, float(b0s[mi]), int(t0s[mi])])
+        frames = []
+        for batch, bdf in pdf.groupby("_batch", sort=True):
+            parts = []
+            for ph in (0, 1):
+                q = bdf[bdf["_phase"] == ph]
+                parts.append((q["_y"].to_numpy(), [np.asarray(a, dtype=np.int64) for a in q["idx"]],
+                              [np.asarray(a, dtype=np.float64) for a in q["val"]]))
+            for mi, kind in enumerate(kinds):
+                w_before, b, t = state[mi]
+                if kind == "nb":
+                    d = len(w_before) // 2
+                    f0, n0 = _nb_counts(*parts[0], d)
+                    f1, n1 = _nb_counts(*parts[1], d)
+                    cm = _nb_confusion(w_before + f0, b + n0, alphas[mi], *parts[1], d)
+                    delta = f0 + f1
+                    state[mi] = [w_before + delta, b + n0 + n1, 0]
+                    b_out, n_out = b + n0 + n1, 0
+                else:
+                    scale, u, b1, t1 = _one_pass(kind, w_before, b, t, alphas[mi], cs[mi], *parts[0])
+                    w1 = scale * u
+                    cm = _confusion(w1, b1, *parts[1])
+                    scale, u, b2, t2 = _one_pass(kind, w1, b1, t1, alphas[mi], cs[mi], *parts[1])
+                    w2 = scale * u
+                    delta = w2 - w_before
+                    state[mi] = [w2, b2, t2]
+                    b_out, n_out = b2, t2
                 changed = np.flatnonzero(delta)
-                frames.append(pd.DataFrame({"model": mi, "shard": 0, "idx": changed.astype(np.int32), "delta": delta[changed],
-                                            "b": np.nan, "n": 0, "scale": np.nan, "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
-                nn = n0 + n1
-                frames.append(pd.DataFrame({"model": [mi, mi], "shard": [0, 0], "idx": [-1, -2], "delta": [0.0, 0.0],
-                                            "b": [nn[0], nn[1]], "n": [0, 0], "scale": [1.0, 1.0], "cm00": [cm[0], 0],
-                                            "cm04": [cm[1], 0], "cm40": [cm[2], 0], "cm44": [cm[3], 0]}))
-                continue
-            scale, u, b, t = _one_pass(kind, w0, b0s[mi], t0s[mi], alphas[mi], cs[mi], *parts[0])
-            w1 = scale * u
-            cm = _confusion(w1, b, *parts[1])
-            scale, u, b, t = _one_pass(kind, w1, b, t, alphas[mi], cs[mi], *parts[1])
-            w = scale * u
-            changed = np.flatnonzero(w != w0)
-            frames.append(pd.DataFrame({"model": mi, "shard": 0, "idx": changed.astype(np.int32), "delta": (w - w0)[changed],
-                                        "b": np.nan, "n": 0, "scale": np.nan, "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
-            frames.append(pd.DataFrame({"model": [mi], "shard": [0], "idx": [-1], "delta": [0.0], "b": [b], "n": [t - t0s[mi]],
-                                        "scale": [1.0], "cm00": [cm[0]], "cm04": [cm[1]], "cm40": [cm[2]], "cm44": [cm[3]]}))
-        yield pd.concat(frames, ignore_index=True)
+                frames.append(pd.DataFrame({"model": mi, "batch": batch, "idx": changed.astype(np.int32),
+                                            "delta": delta[changed], "b0": np.nan, "b1": np.nan, "t": 0,
+                                            "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
+                bo = np.atleast_1d(np.asarray(b_out, dtype=np.float64))
+                frames.append(pd.DataFrame({"model": [mi], "batch": [batch], "idx": [-1], "delta": [0.0],
+                                            "b0": [bo[0]], "b1": [bo[1] if len(bo) > 1 else np.nan], "t": [n_out],
+                                            "cm00": [cm[0]], "cm04": [cm[1]], "cm40": [cm[2]], "cm44": [cm[3]]}))
+        yield pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
+            {c: [] for c in ("model", "batch", "idx", "delta", "b0", "b1", "t", "cm00", "cm04", "cm40", "cm44")})
 
     return run
 
 
-def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, seed: int = 42):
-    """Learn phase-0 rows, score phase-1 rows, then learn them, for rows that fit one shard (one task, no shuffle).
+SEQ_SCHEMA = ("model int, batch long, idx int, delta double, b0 double, b1 double, t long, "
+              "cm00 long, cm04 long, cm40 long, cm44 long")
+
+
+def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, seed: int = 42, batch_col: str | None = None):
+    """Learn phase-0 rows, score phase-1 rows, then learn them, batch after batch, in one task (no shuffle).
 
-    Returns the updated models and per model the confusion counts on the phase-1 rows.
+    For rows of several consecutive batches (``batch_col``) that together
+    fit one task. Returns the final models and a list, per batch in order,
+    of ``(batch, [models after the batch], [confusion counts per model])``.
     """
     spark = rows.sparkSession
     neg, pos = models[0].classes
     prepared = rows.filter(F.col("label").isin(neg, pos)).select(
+        (F.col(batch_col).cast("long") if batch_col else F.lit(0).cast("long")).alias("_batch"),
         F.col(phase_col).cast("int").alias("_phase"),
         F.xxhash64(F.lit(seed + 1), F.col(key)).alias("_ord"),
         F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"),
@@ -201,32 +220,32 @@ def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, s
     bcs = [spark.sparkContext.broadcast(m.w) for m in models]
     fn = _phased([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
                  [m.alpha for m in models], [m.c for m in models])
-    pdf = prepared.mapInPandas(fn, PASS_SCHEMA).toPandas()
+    pdf = prepared.mapInPandas(fn, SEQ_SCHEMA).toPandas()
     for bc in bcs:
         bc.unpersist()
-    out, counts = [], []
-    for mi, model in enumerate(models):
-        part = pdf[pdf["model"] == mi]
-        meta = part[part["idx"] == -1]
-        d = part[part["idx"] >= 0]
-        if model.kind == "nb":
+    steps = []
+    current = list(models)
+    for batch in sorted(pdf["batch"].unique()):
+        part_b = pdf[pdf["batch"] == batch]
+        nxt, counts = [], []
+        for mi, model in enumerate(current):
+            part = part_b[part_b["model"] == mi]
+            meta = part[part["idx"] == -1].iloc[0]
+            d = part[part["idx"] >= 0]
             w = model.w.copy()
             if len(d):
                 w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=len(w))
-            extra = part[part["idx"] == -2]
-            rows = np.asarray(model.b, dtype=np.float64) + (
-                np.array([meta["b"].iloc[0], extra["b"].iloc[0]]) if len(meta) else 0.0)
-            out.append(LinearModel("nb", model.n_features, w, rows, model.t, model.alpha, model.c, 1, model.classes))
-            counts.append([int(meta[c].iloc[0]) if len(meta) else 0 for c in ("cm00", "cm04", "cm40", "cm44")])
-            continue
-        w = model.w.copy()
-        if len(d):
-            w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features)
-        t = model.t + (int(meta["n"].iloc[0]) if model.kind == "sgd" and len(meta) else 0)
-        b = float(meta["b"].iloc[0]) if len(meta) else model.b
-        out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, 1, model.classes))
-        counts.append([int(meta[c].iloc[0]) if len(meta) else 0 for c in ("cm00", "cm04", "cm40", "cm44")])
-    return out, counts
+            if model.kind == "nb":
+                m = LinearModel("nb", model.n_features, w, np.array([meta["b0"], meta["b1"]]), model.t, model.alpha,
+                                model.c, 1, model.classes)
+            else:
+                m = LinearModel(model.kind, model.n_features, w, float(meta["b0"]), int(meta["t"]), model.alpha, model.c,
+                                1, model.classes)
+            nxt.append(m)
+            counts.append([int(meta[c]) for c in ("cm00", "cm04", "cm40", "cm44")])
+        current = nxt
+        steps.append((int(batch), nxt, counts))
+    return current, steps
 
 
 def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):

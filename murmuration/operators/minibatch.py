@@ -121,11 +121,15 @@ class MiniBatchKMeans:
 
 
 class VersionWriter:
-    """Commits model versions in order on a background thread."""
+    """Commits model versions on background threads.
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    Each version is complete once its own metadata is written, so versions
+    may finish in any order; ``close`` waits for all of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, threads: int = 4):
         self.spark, self.root, self.name = spark, root, name
-        self.pool = ThreadPoolExecutor(max_workers=1)
+        self.pool = ThreadPoolExecutor(max_workers=threads)
         self.pending = []
 
     def submit(self, version: int, parts: dict, meta: dict) -> None:

@@ -224,8 +224,10 @@ def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = Non
         c = vec.groupBy(F.col("batch_no").alias("version"), "label").agg(F.count(F.lit(1)).alias("class_rows"))
         w.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/weights")
         c.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/class_rows")
-        for b in pending:
-            fs.write_text(spark, f"{base}/_commits/v{b}", "{}")
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda b: fs.write_text(spark, f"{base}/_commits/v{b}", "{}"), pending))
     committed = sorted(done | set(pending))
     versions = spark.createDataFrame([(int(b),) for b in committed], "version bigint")
     w = spark.read.parquet(f"{base}/weights").filter(F.col("version").isin(*committed))
