@@ -64,6 +64,40 @@ def _batch_sums(bc, k: int, d: int):
     return run
 
 
+def _run_sums(bc, k: int, d: int):
+    """Single task: go through consecutive batches in order, updating local centres; emit each batch's sums."""
+
+    def run(it):
+        pdf = pd.concat(list(it), ignore_index=True)
+        c, n = bc.value
+        c, n = c.copy(), n.copy()
+        frames = []
+        for b, part in pdf.groupby("batch_no", sort=True):
+            cnorm = (c * c).sum(axis=1)
+            cl, _, r, idx, val = assign_arrays(c, cnorm, part["idx"].tolist(), part["val"].tolist())
+            m = np.bincount(cl, minlength=k)
+            sums = np.bincount(cl[r] * d + idx, weights=val, minlength=k * d).reshape(k, d) if len(idx) else np.zeros((k, d))
+            c, n = update_centres(c, n, sums, m)
+            cc, ii = np.nonzero(sums)
+            frames.append(pd.DataFrame({"batch_no": b, "cluster": np.concatenate([cc, np.arange(k)]).astype(np.int32),
+                                        "idx": np.concatenate([ii, np.full(k, -1)]).astype(np.int32),
+                                        "s": np.concatenate([sums[cc, ii], m.astype(np.float64)])}))
+        yield pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
+            {"batch_no": pd.Series([], dtype="int64"), "cluster": pd.Series([], dtype="int32"),
+             "idx": pd.Series([], dtype="int32"), "s": pd.Series([], dtype="float64")})
+
+    return run
+
+
+def update_centres(c: np.ndarray, n: np.ndarray, sums: np.ndarray, m: np.ndarray):
+    """c <- (n c + sum) / (n + m) for centres with m > 0; counts add up."""
+    c = c.copy()
+    for j in range(len(m)):
+        if m[j] > 0:
+            c[j] = (n[j] * c[j] + sums[j]) / (n[j] + m[j])
+    return c, n + m
+
+
 class MiniBatchKMeans:
     """Centres and counts held as NumPy arrays (k x D); data stays in Spark."""
 
@@ -96,15 +130,42 @@ class MiniBatchKMeans:
     def partial_fit(self, vec: DataFrame) -> dict:
         """Update with one batch; returns rows assigned, counts, shift and norm per centre."""
         sums, m = self.batch_sums(vec)
-        old = self.centres.copy()
-        for c in range(self.k):
-            if m[c] > 0:
-                self.centres[c] = (self.counts[c] * old[c] + sums[c]) / (self.counts[c] + m[c])
-        self.counts = self.counts + m
+        return self._apply(sums, m)
+
+    def _apply(self, sums: np.ndarray, m: np.ndarray) -> dict:
+        old = self.centres
+        self.centres, self.counts = update_centres(old, self.counts, sums, m)
         return {"m": m.tolist(), "n": self.counts.tolist(),
                 "shift": [float(np.linalg.norm(self.centres[c] - old[c])) for c in range(self.k)],
                 "norm": [float(np.linalg.norm(self.centres[c])) for c in range(self.k)]}
 
+    def fit_run(self, vec: DataFrame) -> list[tuple[int, dict, pd.DataFrame]]:
+        """Update with several consecutive batches (``batch_no``) in one task.
+
+        Returns per batch its stats and the centres right after it.
+
+        The task walks the batches in order with its own copy of the
+        centres and returns each batch's sums and counts; the same update is
+        then applied here, batch by batch.
+        """
+        spark = vec.sparkSession
+        k, d = self.centres.shape
+        ship_library(spark)
+        bc = spark.sparkContext.broadcast((self.centres, self.counts))
+        rows = vec.selectExpr("batch_no", "vec.idx as idx", "vec.val as val").coalesce(1)
+        res = rows.mapInPandas(_run_sums(bc, k, d), "batch_no long, cluster int, idx int, s double").toPandas()
+        bc.unpersist()
+        out = []
+        for b, part in res.groupby("batch_no", sort=True):
+            cl, ix, s = part["cluster"].to_numpy(), part["idx"].to_numpy(), part["s"].to_numpy()
+            cm = ix < 0
+            m = np.bincount(cl[cm], weights=s[cm], minlength=k).astype(np.int64)
+            sums = np.zeros((k, d))
+            sums[cl[~cm], ix[~cm]] = s[~cm]
+            st = self._apply(sums, m)
+            out.append((int(b), st, self.centre_frame()))
+        return out
+
     def centre_frame(self) -> pd.DataFrame:
         cl, idx = np.nonzero(self.centres)
         return pd.DataFrame({"cluster": cl.astype(np.int32), "idx": idx.astype(np.int32), "value": self.centres[cl, idx]})
@@ -142,19 +203,41 @@ class VersionWriter:
 
 
 def run_batches(model: MiniBatchKMeans, spark: SparkSession, vec: DataFrame, batch_list: list, root: str, name: str,
-                start_version: int = 0, hash_bits: int | None = None) -> list[dict]:
-    """Update ``model`` batch by batch (version i after the i-th batch), committing every version."""
+                start_version: int = 0, hash_bits: int | None = None, sizes: dict | None = None,
+                max_task_rows: int = 100_000) -> list[dict]:
+    """Update ``model`` batch by batch (version i after the i-th batch), committing every version.
+
+    Consecutive batches whose rows fit ``max_task_rows`` together are done
+    in one single-task job; a larger batch is done alone by a distributed job.
+    """
     writer = VersionWriter(spark, root, name)
     history = []
+    todo = [(i, b) for i, b in enumerate(batch_list, start=1) if i > start_version]
+    sizes = sizes or {}
+    runs, cur, cur_rows = [], [], 0
+    for i, b in todo:
+        n = sizes.get(b, 0)
+        if cur and (cur_rows + n > max_task_rows or n > max_task_rows):
+            runs.append(cur)
+            cur, cur_rows = [], 0
+        cur.append((i, b))
+        cur_rows += n
+    if cur:
+        runs.append(cur)
     try:
-        for i, b in enumerate(batch_list, start=1):
-            if i <= start_version:
-                continue
-            st = model.partial_fit(vec.filter(vec.batch_no == b))
-            st["batch_no"] = int(b)
-            history.append(st)
-            meta = {"kind": "kmeans", "k": model.k, "hash_bits": hash_bits or int(math.log2(model.centres.shape[1])), **st}
-            writer.submit(i, {"centres": model.centre_frame()}, meta)
+        for run in runs:
+            batches = [b for _, b in run]
+            if len(run) == 1 and sizes.get(batches[0], 0) > max_task_rows:
+                st = model.partial_fit(vec.filter(vec.batch_no == batches[0]))
+                steps = [(batches[0], st, model.centre_frame())]
+            else:
+                steps = model.fit_run(vec.filter(vec.batch_no.isin(*batches)))
+            index = dict((b, i) for i, b in run)
+            for b, st, frame in steps:
+                st["batch_no"] = int(b)
+                history.append(st)
+                meta = {"kind": "kmeans", "k": model.k, "hash_bits": hash_bits or int(math.log2(model.centres.shape[1])), **st}
+                writer.submit(index[b], {"centres": frame}, meta)
     finally:
         writer.close()
     return history
