@@ -16,16 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_posts(posts: DataFrame, copies: bool = False) -> DataFrame:
     """One row per post_id.
 
-    Redelivered rows repeat the whole row, so any copy stands for the post.
-    The aggregation is partial on the map side, so only one row per post and
-    partition crosses the shuffle. With ``copies`` the number of delivered
-    rows is kept as a column.
+    Rows sharing a post_id are whole-row copies, so de-duplicating on the
+    selected columns gives one row per post. Grouping on all of them keeps
+    the aggregation hash-based (no sort) and partial on the map side, so only
+    one row per post and partition crosses the shuffle. With ``copies`` the
+    number of delivered rows is kept as a column.
     """
-    cols = [c for c in posts.columns if c != "post_id"]
-    aggs = [F.first(c).alias(c) for c in cols]
     if copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return posts.groupBy("post_id").agg(*aggs)
+        return posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return posts.distinct()
 
 
 def read_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
