@@ -349,26 +349,30 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     fn = _step_all([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
                    [m.alpha for m in models], [m.c for m in models], score_first)
     res = prepared.groupBy("_shard").applyInPandas(fn, PASS_SCHEMA)
-    # per shard at most D changed weights per model: combined on the driver, which holds the dense weights anyway
-    pdf = res.toPandas()
+    # combine the shards in Spark: per model one sum per changed bucket, and one row of shard totals
+    deltas = (res.filter(F.col("idx") >= 0).groupBy("model", "idx").agg(F.sum("delta").alias("delta"))
+              .toPandas())
+    metas = (res.filter(F.col("idx") == -1).groupBy("model")
+             .agg(F.count(F.lit(1)).alias("k"), F.sum("scale").alias("scale"), F.sum("b").alias("b"), F.max("n").alias("n"),
+                  *[F.sum(c).alias(c) for c in ("cm00", "cm04", "cm40", "cm44")])
+             .toPandas().set_index("model"))
     for bc in bcs:
         bc.unpersist()
     out, counts = [], []
     for mi, model in enumerate(models):
-        part = pdf[pdf["model"] == mi]
-        meta = part[part["idx"] == -1]
-        k = len(meta)
+        meta = metas.loc[mi]
+        k = int(meta["k"])
         w = model.w.copy()
         if model.kind == "sgd":
             # each shard's weights are scale_s * w0 + delta_s; average over the shards that saw rows
-            w *= meta["scale"].sum() / k
-        d = part[part["idx"] >= 0]
+            w *= float(meta["scale"]) / k
+        d = deltas[deltas["model"] == mi]
         if len(d):
             w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features) / k
-        b = float(meta["b"].sum() / k)
-        t = model.t + (int(meta["n"].max()) if model.kind == "sgd" else 0)
+        b = float(meta["b"]) / k
+        t = model.t + (int(meta["n"]) if model.kind == "sgd" else 0)
         out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, s, model.classes))
-        counts.append([int(meta[c].sum()) for c in ("cm00", "cm04", "cm40", "cm44")])
+        counts.append([int(meta[c]) for c in ("cm00", "cm04", "cm40", "cm44")])
     return out, counts
 
 

@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmuration.session import ship_library
 from murmuration.sources import model_store
@@ -118,8 +119,11 @@ class MiniBatchKMeans:
         ship_library(spark)
         bc = spark.sparkContext.broadcast(self.centres)
         rows = vec.selectExpr("vec.idx as idx", "vec.val as val")
-        # one row set per task, each at most k x D long: combined on the driver without a shuffle
-        res = rows.mapInPandas(_batch_sums(bc, k, d), "cluster int, idx int, s double").toPandas()
+        res = rows.mapInPandas(_batch_sums(bc, k, d), "cluster int, idx int, s double")
+        if rows.rdd.getNumPartitions() > 1:
+            # each task returns up to k x D sums: add them up in Spark so the driver gets one set
+            res = res.groupBy("cluster", "idx").agg(F.sum("s").alias("s"))
+        res = res.toPandas()
         bc.unpersist()
         cl, ix, s = res["cluster"].to_numpy(), res["idx"].to_numpy(), res["s"].to_numpy()
         cm = ix < 0

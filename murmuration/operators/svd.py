@@ -51,7 +51,9 @@ def grams(df: DataFrame, group: str, cols: list[str]) -> dict:
     ship_library(df.sparkSession)
     l = len(cols)
     gtype = dict(df.dtypes)[group]
-    pdf = df.select(group, *cols).mapInPandas(_gram_partials(group, cols), f"{group} {gtype}, k long, v double").toPandas()
+    partials = df.select(group, *cols).mapInPandas(_gram_partials(group, cols), f"{group} {gtype}, k long, v double")
+    # one partial Gram per task and group: summed in Spark, so the driver gets l x l numbers per group
+    pdf = partials.groupBy(group, "k").agg(F.sum("v").alias("v")).toPandas()
     out: dict = {}
     for g, part in pdf.groupby(group):
         m = np.zeros(l * l)

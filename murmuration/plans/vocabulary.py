@@ -36,12 +36,16 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_by_label(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most frequent terms of negative and of positive posts."""
     occ = term_occurrences(spark, data_dir, ["label"], is_labelled())
-    counts = occ.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n_occurrences"))
-    # pre-select per partition-independent candidates: a term can only rank within
-    # the top k of its label, so a window over the label keeps ranks exact
-    w = Window.partitionBy("label").orderBy(F.col("n_occurrences").desc(), F.col("term").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
-        F.col("label").cast("int"), F.col("rank").cast("int"), "term", "n_occurrences")
+    counts = occ.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n_occurrences")).persist()
+    # per label an ordered top-k: each task keeps its own best k and only those meet, so no
+    # task ever holds a label's whole vocabulary
+    parts = []
+    for c in (0, 4):
+        best = (counts.filter(F.col("label") == c).orderBy(F.col("n_occurrences").desc(), F.col("term").asc())
+                .limit(top).collect())
+        parts += [(c, i + 1, r.term, r.n_occurrences) for i, r in enumerate(best)]
+    counts.unpersist()
+    return spark.createDataFrame(parts, "label int, rank int, term string, n_occurrences bigint")
 
 
 def distinct_terms_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
