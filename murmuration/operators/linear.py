@@ -349,13 +349,14 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     fn = _step_all([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
                    [m.alpha for m in models], [m.c for m in models], score_first)
     res = prepared.groupBy("_shard").applyInPandas(fn, PASS_SCHEMA)
-    # combine the shards in Spark: per model one sum per changed bucket, and one row of shard totals
-    deltas = (res.filter(F.col("idx") >= 0).groupBy("model", "idx").agg(F.sum("delta").alias("delta"))
-              .toPandas())
-    metas = (res.filter(F.col("idx") == -1).groupBy("model")
-             .agg(F.count(F.lit(1)).alias("k"), F.sum("scale").alias("scale"), F.sum("b").alias("b"), F.max("n").alias("n"),
-                  *[F.sum(c).alias(c) for c in ("cm00", "cm04", "cm40", "cm44")])
-             .toPandas().set_index("model"))
+    # combine the shards in Spark, in one aggregation: per model one sum per changed bucket,
+    # and (under idx -1) the shard totals
+    comb = (res.groupBy("model", "idx")
+            .agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("k"), F.sum("scale").alias("scale"),
+                 F.sum("b").alias("b"), F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("cm00", "cm04", "cm40", "cm44")])
+            .toPandas())
+    deltas = comb[comb["idx"] >= 0]
+    metas = comb[comb["idx"] == -1].set_index("model")
     for bc in bcs:
         bc.unpersist()
     out, counts = [], []
