@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from murmuration.functions.text import char_length, terms
 from murmuration.operators.sampling import with_split
 from murmuration.plans.common import CLASSES, is_labelled
+from murmuration.plans.vocabulary import TOKENS_SQL
 from murmuration.plans.common import posts as read_posts
 from murmuration.session import work_path
 from murmuration.sources.tables import POST_COLUMNS, distinct_posts, read_table
@@ -125,3 +126,28 @@ l AS (SELECT post_id, batch_no,
 SELECT post_id, batch_no, window_start, lag_seconds, CASE WHEN lag_seconds > 60 THEN 'late' ELSE 'ahead' END AS kind
 FROM l WHERE lag_seconds > 60 OR lag_seconds < 0
 """
+
+_TERM_COUNT_SQL = f"len(list_filter({TOKENS_SQL}, lambda w: length(w) >= 2))"
+
+VALIDATE_POSTS_SQL = f"""
+WITH c AS (SELECT post_id, any_value(label) AS label, any_value(text) AS text, count(*) AS copies FROM posts GROUP BY post_id),
+t AS (SELECT post_id, label, copies, {_TERM_COUNT_SQL} AS n_terms FROM c),
+r AS (SELECT post_id, copies,
+             list_sort(list_filter(['empty_text', 'null_label', 'other_label', 'repeated'], lambda x:
+               (x = 'empty_text' AND n_terms = 0) OR (x = 'null_label' AND label IS NULL)
+               OR (x = 'other_label' AND label IS NOT NULL AND label NOT IN (0, 4)) OR (x = 'repeated' AND copies > 1))) AS reasons
+      FROM t)
+SELECT post_id, reasons, copies FROM r WHERE len(reasons) > 0
+"""
+
+BATCH_PROFILE_SQL = f"""
+WITH c AS (SELECT post_id, any_value(batch_no) AS batch_no, any_value(author) AS author, any_value(label) AS label,
+                  any_value(text) AS text, count(*) AS copies FROM posts GROUP BY post_id),
+t AS (SELECT *, {_TERM_COUNT_SQL} AS n_terms FROM c)
+SELECT batch_no, count(*) AS n_posts, count(*) FILTER (WHERE label = 4) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg,
+       count(*) FILTER (WHERE label IS NULL) AS n_null_label,
+       count(*) FILTER (WHERE label IS NOT NULL AND label NOT IN (0, 4)) AS n_other_label,
+       count(*) FILTER (WHERE n_terms = 0) AS n_empty, count(DISTINCT author) AS n_authors, avg(n_terms) AS mean_terms,
+       max(coalesce(length(text), 0)) AS max_chars, sum(copies) AS n_rows_delivered
+FROM t GROUP BY batch_no
+"""

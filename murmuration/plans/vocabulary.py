@@ -128,23 +128,23 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the exact vocabulary jobs, over views named after the tables.
-_STOP_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+STOP_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
 # İ lower-cases to i + combining dot (U+0307), as in Python and Java, so words holding it are dropped
-_TOKENS_SQL = (
+TOKENS_SQL = (
     "list_filter(regexp_split_to_array(lower(replace(translate(coalesce(text, ''), '!?''', ''), 'İ', 'i' || chr(775))), "
     "'[\\p{Z}\\t-\\r\\x{1c}-\\x{1f}\\x{85}]+'), "
-    "lambda w: regexp_full_match(w, '[\\p{L}\\p{N}]+') AND NOT list_contains(" + _STOP_LIST_SQL + ", w))"
+    "lambda w: regexp_full_match(w, '[\\p{L}\\p{N}]+') AND NOT list_contains(" + STOP_LIST_SQL + ", w))"
 )
 
 CLEAN_TEXT_SQL = f"""
 WITH p AS (SELECT DISTINCT ON (post_id) post_id, text FROM posts),
-t AS (SELECT post_id, {_TOKENS_SQL} AS tok FROM p)
+t AS (SELECT post_id, {TOKENS_SQL} AS tok FROM p)
 SELECT post_id, array_to_string(tok, ' ') AS cleaned, CAST(len(tok) AS INTEGER) AS n_tokens FROM t
 """
 
 _TERMS_SQL = f"""
 WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, label, text FROM posts),
-o AS (SELECT post_id, batch_no, label, unnest(list_filter({_TOKENS_SQL}, lambda w: length(w) >= 2)) AS term FROM p)
+o AS (SELECT post_id, batch_no, label, unnest(list_filter({TOKENS_SQL}, lambda w: length(w) >= 2)) AS term FROM p)
 """
 
 TERM_COUNTS_SQL = _TERMS_SQL + """

@@ -10,6 +10,8 @@ CASES = [
     (quality.label_balance, quality.LABEL_BALANCE_SQL),
     (quality.batch_classes, quality.BATCH_CLASSES_SQL),
     (quality.late_posts, quality.LATE_POSTS_SQL),
+    (quality.validate_posts, quality.VALIDATE_POSTS_SQL),
+    (quality.batch_profile, quality.BATCH_PROFILE_SQL),
     (vocabulary.clean_text, vocabulary.CLEAN_TEXT_SQL),
     (vocabulary.term_counts, vocabulary.TERM_COUNTS_SQL),
     (vocabulary.top_terms_by_label, vocabulary.TOP_TERMS_BY_LABEL_SQL),
