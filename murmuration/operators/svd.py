@@ -105,7 +105,7 @@ def _seeded_uniform(seed: int, j: int):
 
 
 def truncated_svd(x: DataFrame, group: str, row: str, rank: int = 3, oversample: int = 10, max_iter: int = 60,
-                  tol: float = 1e-9, seed: int = 7):
+                  tol: float = 1e-9, seed: int = 7, cut_every: int = 5):
     """Top ``rank`` singular values and row coordinates of each group's matrix.
 
     ``x`` is the long form ``(group, row, idx, value)``. Returns
@@ -130,17 +130,29 @@ def truncated_svd(x: DataFrame, group: str, row: str, rank: int = 3, oversample:
 
     prev = None
     iterations = 0
+    cached = None
     for _ in range(max_iter):
         iterations += 1
         y = times_x(z, w)
-        z = cut_lineage(x.join(y, [group, row]).groupBy(group, "idx").agg(
-            *[F.sum(F.col("value") * F.col(c)).alias(o) for c, o in zip(yc, zc)]))
+        z = x.join(y, [group, row]).groupBy(group, "idx").agg(
+            *[F.sum(F.col("value") * F.col(c)).alias(o) for c, o in zip(yc, zc)])
+        if iterations % cut_every == 0:
+            z = cut_lineage(z)
+        else:
+            # kept in memory for the next iteration; a lost block is recomputed from the last written iterate
+            z = z.persist()
         g = grams(z, group, zc)
+        if cached is not None:
+            cached.unpersist()
+        cached = z
         w = {k: whitening(m) for k, m in g.items()}
         ritz = {k: np.sort(np.linalg.eigvalsh((m + m.T) / 2))[::-1][:rank] for k, m in g.items()}
         if prev is not None and all(np.all(np.abs(ritz[k] - prev.get(k, 0)) <= tol * max(ritz[k][0], EPS)) for k in ritz):
             break
         prev = ritz
+    z = cut_lineage(z)
+    if cached is not None:
+        cached.unpersist()
     # orthonormalise once more for accuracy, then Rayleigh-Ritz on y = X z W
     g2 = grams(times_small(z, group, zc, zc, w, [group, "idx"]), group, zc)
     w = {k: w[k] @ whitening(g2[k]) for k in w if k in g2}
