@@ -41,13 +41,22 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
     return r.parquet(path)
 
 
-def run_stream(df: DataFrame, handler, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"):
-    """Run ``handler(batch_df, epoch_id)`` on every micro-batch; with ``available_now`` stop when caught up."""
+def run_stream(df: DataFrame, handler, checkpoint: str, available_now: bool = True, interval: str = "5 seconds",
+               timeout_s: float | None = None):
+    """Run ``handler(batch_df, epoch_id)`` on every micro-batch.
+
+    With ``available_now`` the query processes what has landed and stops.
+    Otherwise it triggers every ``interval``; with ``timeout_s`` it is
+    stopped after that many seconds, else it keeps running and is returned.
+    """
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     q = w.start()
     if available_now:
         q.awaitTermination()
+    elif timeout_s is not None:
+        q.awaitTermination(timeout_s)
+        q.stop()
     return q
 
 
