@@ -243,3 +243,24 @@ def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = Non
         *[F.sum(F.coalesce(F.col(f"r{k}"), F.lit(0))).over(run).cast("bigint").alias(f"rows_{k}") for k in CLASSES],
         *[F.sum(F.coalesce(F.col(f"f{k}"), F.lit(0))).over(run).cast("bigint").alias(f"buckets_{k}") for k in CLASSES],
         *[F.sum(F.coalesce(F.col(f"t{k}"), F.lit(0.0))).over(run).alias(f"total_weight_{k}") for k in CLASSES])
+
+
+def nb_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of Naive Bayes posteriors on held-out batches.
+
+    The model of batches 1-120 scores the labelled posts of batches 121-152;
+    the posterior of the positive class, 1 / (1 + exp(score_0 - score_4)),
+    is cut into ``bins`` equal-width bins. One row per non-empty bin: posts,
+    mean predicted probability and observed share of positive posts. A
+    well-calibrated model has the two close in every bin.
+    """
+    model = trained_model(spark, data_dir, batches(*TRAIN_BATCHES), "nb_train")
+    vec = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(*TEST_BATCHES))
+    scored = nb.score(model, feature_rows(vec, ["post_id"]), vec.select("post_id", "label"), ["post_id"])
+    p4 = 1.0 / (1.0 + F.exp(F.col("score_0") - F.col("score_4")))
+    b = F.least(F.floor(p4 * bins), F.lit(bins - 1)).cast("int")
+    return (scored.select(b.alias("bin"), p4.alias("p4"), (F.col("label") == 4).cast("double").alias("pos"))
+            .groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.avg("p4").alias("mean_predicted"),
+                                F.avg("pos").alias("observed_positive"))
+            .select("bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+                    "n", "mean_predicted", "observed_positive"))

@@ -151,3 +151,31 @@ SELECT batch_no, count(*) AS n_posts, count(*) FILTER (WHERE label = 4) AS n_pos
        max(coalesce(length(text), 0)) AS max_chars, sum(copies) AS n_rows_delivered
 FROM t GROUP BY batch_no
 """
+
+
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: how concentrated the posts are on few authors.
+
+    One row per batch: posts with a non-null author, distinct authors, the
+    most active author (ties to the smaller handle) with its share, and the
+    Herfindahl index (sum of squared author shares; 1 means one author
+    wrote everything). A single author flooding the feed shows up here
+    before it skews the models.
+    """
+    p = read_posts(spark, data_dir, ["batch_no", "author"], F.col("author").isNotNull())
+    per = p.groupBy("batch_no", "author").agg(F.count(F.lit(1)).alias("n"))
+    g = per.groupBy("batch_no").agg(
+        F.sum("n").alias("n_posts"), F.count(F.lit(1)).alias("n_authors"),
+        F.min_by("author", F.struct((-F.col("n")).alias("neg"), "author")).alias("top_author"),
+        F.max("n").alias("top_n"), F.sum(F.col("n") * F.col("n")).alias("_sq"))
+    return g.select("batch_no", "n_posts", "n_authors", "top_author", (F.col("top_n") / F.col("n_posts")).alias("top_share"),
+                    (F.col("_sq") / (F.col("n_posts") * F.col("n_posts"))).alias("hhi"))
+
+
+AUTHOR_CONCENTRATION_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, batch_no, author FROM posts WHERE author IS NOT NULL),
+per AS (SELECT batch_no, author, count(*) AS n FROM p GROUP BY batch_no, author)
+SELECT batch_no, sum(n) AS n_posts, count(*) AS n_authors, arg_min(author, (-n, author)) AS top_author,
+       max(n) / sum(n) AS top_share, sum(n * n) / (sum(n) * sum(n)) AS hhi
+FROM per GROUP BY batch_no
+"""

@@ -184,3 +184,12 @@ def test_documents_slice_confusion(spark, sf001):
     assert (r.cm00, r.cm04, r.cm40, r.cm44) == (80, 4, 0, 116)
     n = vocabulary.documents_clean(spark, sf001).agg(F.sum("n_tokens")).first()[0]
     assert n == 261065
+
+
+def test_calibration_bins_partition_the_scored_posts(spark, sf0001):
+    rows = classify.nb_calibration(spark, sf0001).collect()
+    p = brute.distinct_posts(sf0001)
+    n_test = int((p.label.isin([0, 4]) & p.batch_no.between(121, 152)).sum())
+    assert sum(r.n for r in rows) == n_test
+    for r in rows:
+        assert r.lower - 1e-12 <= r.mean_predicted <= r.upper + 1e-12 and 0 <= r.observed_positive <= 1

@@ -12,6 +12,7 @@ CASES = [
     (quality.late_posts, quality.LATE_POSTS_SQL),
     (quality.validate_posts, quality.VALIDATE_POSTS_SQL),
     (quality.batch_profile, quality.BATCH_PROFILE_SQL),
+    (quality.author_concentration, quality.AUTHOR_CONCENTRATION_SQL),
     (vocabulary.clean_text, vocabulary.CLEAN_TEXT_SQL),
     (vocabulary.term_counts, vocabulary.TERM_COUNTS_SQL),
     (vocabulary.top_terms_by_label, vocabulary.TOP_TERMS_BY_LABEL_SQL),
