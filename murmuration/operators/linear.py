@@ -396,3 +396,97 @@ def predict(model: LinearModel, features: DataFrame, rows: DataFrame, key: list[
     spark = rows.sparkSession
     neg, pos = model.classes
     return margins(model.weights(spark), model.b, features, rows, key, model.n_features, pos, neg)
+
+
+def nb_sums(rows: DataFrame, key: str, n_features: int):
+    """Class sums (2 x D, flattened: negative then positive) and class row counts of ``rows`` (Spark aggregations)."""
+    from murmuration.operators.features import feature_rows
+
+    f = np.zeros(2 * n_features)
+    w = (feature_rows(rows, [key, "label"]).groupBy("label", "idx").agg(F.sum("value").alias("s")).toPandas())
+    if len(w):
+        f[np.where(w["label"].to_numpy() == 4, 1, 0) * n_features + w["idx"].to_numpy()] = w["s"].to_numpy()
+    c = {int(r.label): int(r.n) for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return f, np.array([float(c.get(0, 0)), float(c.get(4, 0))])
+
+
+def nb_confusion_distributed(f: np.ndarray, n: np.ndarray, rows: DataFrame, key: str, n_features: int, alpha: float = 1.0):
+    """Confusion counts of Naive Bayes with driver-held counts on ``rows``, scored by a broadcast join."""
+    from murmuration.functions.metrics import confusion_counts
+    from murmuration.operators import naive_bayes as nb
+    from murmuration.operators.features import feature_rows
+
+    spark = rows.sparkSession
+    cl, ix = np.nonzero(f.reshape(2, n_features))
+    weights = spark.createDataFrame(pd.DataFrame({"label": np.where(cl == 1, 4, 0).astype(np.int32), "idx": ix.astype(np.int32),
+                                                  "weight": f.reshape(2, n_features)[cl, ix]}), "label int, idx int, weight double")
+    class_rows = spark.createDataFrame([(0, int(n[0])), (4, int(n[1]))], "label int, class_rows bigint")
+    model = nb.NaiveBayesModel(weights, class_rows, n_features, (0, 4), alpha)
+    scored = nb.score(model, feature_rows(rows, [key]), rows.select(key, "label"), [key])
+    r = confusion_counts(scored.withColumn("_g", F.lit(1)), ["_g"]).first()
+    return [int(r.cm00), int(r.cm04), int(r.cm40), int(r.cm44)] if r else [0, 0, 0, 0]
+
+
+def large_batch_step(models: list, rows: DataFrame, key: str, phase_col: str, seed: int, max_task_rows: int,
+                     n_train: int, n_test: int):
+    """Learn / score / learn one batch too large for one task: sharded passes and Spark aggregations."""
+    train, test = rows.filter(~F.col(phase_col)), rows.filter(F.col(phase_col))
+    linear = [m for m in models if m.kind != "nb"]
+    lin_counts = []
+    if linear:
+        linear, _ = multi_pass(linear, train, key, None, seed, max_task_rows, n_train)
+        linear, lin_counts = multi_pass(linear, test, key, None, seed, max_task_rows, n_test, score_first=True)
+    out, counts, li = [], [], 0
+    for m in models:
+        if m.kind == "nb":
+            f0, n0 = nb_sums(train, key, m.n_features)
+            w1, b1 = m.w + f0, np.asarray(m.b, dtype=np.float64) + n0
+            cm = nb_confusion_distributed(w1, b1, test, key, m.n_features, m.alpha)
+            f1, n1 = nb_sums(test, key, m.n_features)
+            out.append(LinearModel("nb", m.n_features, w1 + f1, b1 + n1, m.t, m.alpha, m.c, 1, m.classes))
+            counts.append(cm)
+        else:
+            out.append(linear[li])
+            counts.append(lin_counts[li])
+            li += 1
+    return out, counts
+
+
+def plan_runs(sizes: dict, order: list, max_task_rows: int) -> list[list]:
+    """Group consecutive batches into runs of at most ``max_task_rows`` rows; a larger batch is a run of its own."""
+    runs, cur, cur_rows = [], [], 0
+    for b in order:
+        n = sizes.get(b, 0)
+        if cur and (cur_rows + n > max_task_rows or n > max_task_rows):
+            runs.append(cur)
+            cur, cur_rows = [], 0
+        cur.append(b)
+        cur_rows += n
+    if cur:
+        runs.append(cur)
+    return runs
+
+
+def sequential_learn(models: list, split: DataFrame, key: str, phase_col: str = "is_test", batch_col: str = "batch_no",
+                     seed: int = 42, max_task_rows: int = 100_000):
+    """Learn / score / learn every batch in order; returns the final models and per-batch steps.
+
+    Runs of consecutive batches that fit ``max_task_rows`` go through one
+    task; a larger batch is handled by ``large_batch_step``.
+    """
+    sizes2 = {(r[batch_col], r[phase_col]): r["n"] for r in
+              split.groupBy(batch_col, phase_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = sorted({k[0] for k in sizes2})
+    sizes = {b: sizes2.get((b, False), 0) + sizes2.get((b, True), 0) for b in order}
+    steps = []
+    for run in plan_runs(sizes, order, max_task_rows):
+        rows = split.filter(F.col(batch_col).isin(*run))
+        if len(run) == 1 and sizes[run[0]] > max_task_rows:
+            b = run[0]
+            models, counts = large_batch_step(models, rows, key, phase_col, seed, max_task_rows,
+                                              sizes2.get((b, False), 0), sizes2.get((b, True), 0))
+            steps.append((int(b), models, counts))
+        else:
+            models, st = learn_score_learn(models, rows, key, phase_col, seed, batch_col=batch_col)
+            steps += st
+    return models, steps
