@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality, with_metrics
+from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality
 from murmuration.operators import naive_bayes as nb
 from murmuration.operators.features import feature_rows, with_vectors
 from murmuration.plans.common import (CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.operators.features import DEFAULT_BITS, feature_rows, with_vectors
+from murmuration.operators.features import DEFAULT_BITS, with_vectors
 from murmuration.sources.tables import distinct_posts, read_table
 
 HASH_WIDTH = 2**DEFAULT_BITS
@@ -40,6 +40,3 @@ def post_vectors(spark: SparkSession, data_dir: str, columns: list[str], where:
     """Distinct posts with a sparse vector column ``vec`` (text is dropped)."""
     return with_vectors(posts(spark, data_dir, [*columns, "text"], where), "text", n_features).drop("text")
 
-
-def long_features(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    return feature_rows(vectors, keys)

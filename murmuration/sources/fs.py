@@ -54,13 +54,3 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     finally:
         out.close()
 
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """All files below ``path`` (recursive)."""
-    fs, p = _fs(spark, path)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        out.append(str(it.next().getPath().toString()))
-    return out
-

@@ -6,13 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.functions.text import char_length
 from murmuration.operators import naive_bayes as nb
 from murmuration.operators.features import feature_rows, with_vectors
 from murmuration.plans.feed import quarantine_lines
 from murmuration.session import fresh_path
 from murmuration.sources.envelopes import decode_records, is_blank, member_records
-from murmuration.sources.tables import read_table
 from murmuration.streaming.common import (table_stream_path, LINE_SCHEMA, file_stream, first_seen_lines, read_epochs, run_stream,
                                           window_no, write_epoch)
 

@@ -1,7 +1,6 @@
 """Plain-Python versions of the text and vector rules, for brute-force checks."""
 
 import math
-import re
 
 import duckdb
 import numpy as np

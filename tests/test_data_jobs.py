@@ -5,7 +5,6 @@ import math
 import re
 
 import duckdb
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

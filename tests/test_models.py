@@ -3,7 +3,6 @@
 import tempfile
 
 import duckdb
-import pyspark.sql.functions as F
 
 from murmuration.plans import classify, models
 from murmuration.sources import fs, model_store

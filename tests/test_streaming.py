@@ -7,7 +7,6 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from murmuration.plans import feed
 from murmuration.streaming import ingest, learn, posts
