@@ -142,7 +142,7 @@ def prequential_scores(vec: DataFrame, n_features: int = HASH_WIDTH, alpha: floa
         .groupBy("post_id", "batch_no")
         .agg(F.sum("value").alias("sx"), *[F.sum(F.col("value") * (F.log(F.col(f"F{c}") + alpha) - la)).alias(f"s{c}") for c in classes])
     )
-    rows = vec.select("post_id", "batch_no", "label").join(F.broadcast(hist), "batch_no").join(sums, ["post_id", "batch_no"], "left")
+    rows = vec.select("post_id", "batch_no", "label").join(hist, "batch_no").join(sums, ["post_id", "batch_no"], "left")
     n_all = F.col(f"N{c0}") + F.col(f"N{c1}")
     for c in classes:
         rows = rows.withColumn(
