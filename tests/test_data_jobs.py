@@ -5,9 +5,11 @@ import math
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from murmuration.functions.hashing import term_buckets
 from murmuration.operators.sampling import with_split
 from murmuration.plans import classify, cluster, feed, quality, vocabulary
 from murmuration.sources.envelopes import decode_records, line_status
@@ -192,3 +194,26 @@ def test_calibration_bins_partition_the_scored_posts(spark, sf0001):
     assert sum(r.n for r in rows) == n_test
     for r in rows:
         assert r.lower - 1e-12 <= r.mean_predicted <= r.upper + 1e-12 and 0 <= r.observed_positive <= 1
+
+
+def test_top_buckets_match_brute_force(spark, sf0001):
+    p = brute.distinct_posts(sf0001)
+    train = p[p.label.isin([0, 4]) & p.batch_no.between(1, 120)]
+    d = 2**18
+    f = {0: {}, 4: {}}
+    terms_of = {}
+    for t, y in zip(train.text, train.label.astype(int)):
+        for k, x in brute.vector(t).items():
+            f[y][k] = f[y].get(k, 0) + x
+        for term in brute.clean_tokens(t):
+            if len(term) >= 2:
+                terms_of.setdefault(int(term_buckets(pa.array([term]), d)[0]), set()).add(term)
+    tot = {c: sum(f[c].values()) for c in (0, 4)}
+    seen = set(f[0]) | set(f[4])
+    lw = lambda c, j: math.log(f[c].get(j, 0) + 1) - math.log(tot[c] + d)
+    got = {(r.label, r.rank): (r.idx, r.log_ratio, r.terms) for r in classify.nb_top_buckets(spark, sf0001).collect()}
+    for c, o in ((0, 4), (4, 0)):
+        ranked = sorted(seen, key=lambda j: (-(lw(c, j) - lw(o, j)), j))[:20]
+        for i, j in enumerate(ranked, start=1):
+            idx, ratio, terms = got[(c, i)]
+            assert idx == j and abs(ratio - (lw(c, j) - lw(o, j))) < 1e-9 and terms == sorted(terms_of[j])

@@ -43,3 +43,18 @@ def test_nb_versions_resume_and_sum_up(spark, sf0001):
     p = duckdb.sql(f"SELECT DISTINCT ON (post_id) post_id, label FROM '{sf0001}/posts.parquet' WHERE label IN (0, 4)").df()
     last = first[-1]
     assert (last[1], last[2]) == (int((p.label == 0).sum()), int((p.label == 4).sum()))
+
+
+def test_minibatch_run_resumes_from_committed_versions(spark, sf0001):
+    import numpy as np
+
+    from murmuration.plans import cluster
+
+    root = tempfile.mkdtemp(prefix="kmeans-")
+    m1, h1 = cluster.minibatch_run(spark, sf0001, "km", root)
+    versions = model_store.committed_versions(spark, root, "km")
+    m2, h2 = cluster.minibatch_run(spark, sf0001, "km", root)
+    assert model_store.committed_versions(spark, root, "km") == versions == list(range(len(h1) + 1))
+    assert np.array_equal(m1.centres, m2.centres) and m1.counts.tolist() == m2.counts.tolist()
+    assert [h["n"] for h in h1] == [h["n"] for h in h2]
+    assert sum(m1.counts) == duckdb.sql(f"SELECT count(DISTINCT post_id) FROM '{sf0001}/posts.parquet'").fetchall()[0][0]
