@@ -72,23 +72,34 @@ def read_epochs(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(base)
 
 
-def first_seen_lines(spark: SparkSession, lines: DataFrame, seen_base: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+def first_seen_lines(spark: SparkSession, lines: DataFrame, seen_base: str, epoch: int,
+                     horizon_s: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a micro-batch of lines into first deliveries and resent copies.
 
     A line is resent when a line with the same non-empty value arrived
     earlier (by arrival time, then line id), in this micro-batch or an
     earlier one. The digests of first deliveries are kept per micro-batch
-    under ``seen_base``; a replayed micro-batch reads only the state of
-    earlier ones, so replays give the same split.
+    under ``seen_base`` with their arrival time; a replayed micro-batch reads
+    only the state of earlier ones, so replays give the same split. With
+    ``horizon_s`` only digests first seen within that many seconds before
+    the micro-batch's earliest line are compared, which bounds the state a
+    long stream has to read (the filter reaches the Parquet row-group
+    statistics); without it every earlier line counts.
     """
     d = lines.withColumn("_d", F.when(F.col("value") != "", F.sha2("value", 256)))
     firsts = d.filter(F.col("_d").isNotNull()).groupBy("_d").agg(F.min(F.struct("arrived_at", "line_id")).alias("_f"))
     seen = None
     if fs.list_names(spark, seen_base):
-        seen = spark.read.schema("_d string, epoch bigint").parquet(seen_base).filter(F.col("epoch") < epoch).select("_d").distinct()
+        seen = spark.read.schema("_d string, first_at timestamp, epoch bigint").parquet(seen_base).filter(F.col("epoch") < epoch)
+        if horizon_s is not None:
+            start = lines.agg(F.min("arrived_at")).first()[0]
+            if start is not None:
+                seen = seen.filter(F.col("first_at") >= F.lit(start) - F.expr(f"INTERVAL {int(horizon_s)} SECONDS"))
+        seen = seen.select("_d").distinct()
     new_firsts = firsts if seen is None else firsts.join(seen, "_d", "left_anti")
     keep_ids = new_firsts.select(F.col("_f.line_id").alias("line_id"))
     fresh = d.join(keep_ids, "line_id", "left_semi").unionByName(d.filter(F.col("_d").isNull()))
     resent = d.filter(F.col("_d").isNotNull()).join(keep_ids, "line_id", "left_anti")
-    new_firsts.select("_d").write.mode("overwrite").parquet(f"{seen_base.rstrip('/')}/epoch={epoch}")
+    new_firsts.select("_d", F.col("_f.arrived_at").alias("first_at")).write.mode("overwrite").parquet(
+        f"{seen_base.rstrip('/')}/epoch={epoch}")
     return fresh.drop("_d"), resent.drop("_d")

@@ -18,13 +18,16 @@ RECORD_SCHEMA = "line_id bigint, pos int, batch_no bigint, label int, text strin
 QUARANTINE_SCHEMA = "line_id bigint, arrived_at timestamp, reason string, n_chars bigint, epoch int"
 
 
-def ingest_records(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def ingest_records(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True, horizon_s: int | None = None):
     """Decode a line stream into ``{out}/records`` once per line, skipping resent lines and
-    quarantining lines that yield no records to ``{out}/quarantine``."""
+    quarantining lines that yield no records to ``{out}/quarantine``.
+
+    ``horizon_s`` limits how far back resent lines are looked for (default: the whole stream).
+    """
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh, _ = first_seen_lines(spark, batch, f"{out}/seen", epoch)
+        fresh, _ = first_seen_lines(spark, batch, f"{out}/seen", epoch, horizon_s)
         fresh = fresh.persist()
         rec = decode_records(fresh.withColumn("batch_no", window_no(F.col("arrived_at"))), ["batch_no"])
         write_epoch(rec.select("line_id", "pos", "batch_no", "label", "text"), f"{out}/records", epoch)
