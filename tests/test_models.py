@@ -58,3 +58,30 @@ def test_minibatch_run_resumes_from_committed_versions(spark, sf0001):
     assert np.array_equal(m1.centres, m2.centres) and m1.counts.tolist() == m2.counts.tolist()
     assert [h["n"] for h in h1] == [h["n"] for h in h2]
     assert sum(m1.counts) == duckdb.sql(f"SELECT count(DISTINCT post_id) FROM '{sf0001}/posts.parquet'").fetchall()[0][0]
+
+
+def test_linear_model_round_trip(spark, sf0001):
+    import numpy as np
+
+    from murmuration.plans.linear import load_linear, save_linear, train_linear
+
+    root = tempfile.mkdtemp(prefix="linear-")
+    m = train_linear(spark, sf0001, "pa", save=False)
+    save_linear(spark, m, "pa_copy", root)
+    back = load_linear(spark, "pa_copy", root)
+    assert np.array_equal(back.w, m.w) and back.b == m.b and back.t == m.t and back.shards == m.shards
+    assert back.kind == "pa" and back.n_features == 2**18
+
+
+def test_log_csv_round_trip_keeps_undefined_f1(spark):
+    import os
+
+    from murmuration.sources.log_files import read_log_csv, write_log_csv
+
+    schema = "batch_no bigint, classifier string, accuracy double, f1_0 double, f1_4 double"
+    log = spark.createDataFrame([(1, "NB", 0.5, None, 0.666667), (2, "PA", 1.0, 1.0, None)], schema)
+    path = os.path.join(tempfile.mkdtemp(prefix="log-"), "training_log")
+    write_log_csv(log, path)
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert text.splitlines()[0] == "batch_no,classifier,accuracy,f1_0,f1_4" and "nan" in text
+    assert sorted(tuple(r) for r in read_log_csv(spark, path, schema).collect()) == sorted(tuple(r) for r in log.collect())
