@@ -34,7 +34,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     Row ``i`` owns ``codes[offsets[i]:offsets[i + 1]]``; ``words[code]`` is the
     word. Null texts have no words. ``lower`` folds A-Z only.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts, "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     flat = lists.flatten()
     filled = pc.greater(pc.binary_length(flat), 0)
@@ -47,7 +47,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 def hash_words(words: pa.Array) -> np.ndarray:
     """Unsigned 64-bit hash of each word's UTF-8 bytes."""
     digest = xxhash.xxh64_intdigest
-    return np.fromiter(map(digest, words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
+    return np.fromiter(map(digest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
