@@ -39,19 +39,15 @@ def components(links: DataFrame) -> DataFrame:
     return stars.unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def spanning_links(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links from each of ``n`` nodes to the first node that it reaches over the links ``a[i]``-``b[i]``."""
-    root = np.arange(n)
-    while True:
+def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Groups of nodes after linking ``a[i]`` with ``b[i]``; a node's group is its first node, as ``root`` says."""
+    while len(a):
         low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    own = np.flatnonzero(root != np.arange(n))
-    return own, root[own]
+        root = root.copy()
+        for end in (a, b):
+            np.minimum.at(root, root[end], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root

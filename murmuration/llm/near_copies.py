@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.components import components, spanning_links
+from murmuration.llm.components import components, join_groups
 from murmuration.llm.words import hash_words, mix, shingle_hashes, slices, split_words
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
@@ -165,9 +165,10 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.RecordBatch]:
             near = np.flatnonzero(100 * common[:at] >= percent * (sizes[:at] + sizes[at] - common[:at]))
             first.append(np.full(len(near), at))
             second.append(near)
-        a, b = spanning_links(len(sets), np.concatenate(first), np.concatenate(second))
+        root = join_groups(np.arange(len(sets)), np.concatenate(first), np.concatenate(second))
+        later = np.flatnonzero(root != np.arange(len(sets)))
         ids = rows.column("id").combine_chunks()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(later)), ids.take(pa.array(root[later]))], ["a", "b"])
 
     return compare
 
