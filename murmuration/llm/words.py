@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 8 << 20
+SPACES = " \t\n\v\f\r"
+IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -44,6 +46,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return coded.indices.to_numpy(zero_copy_only=False), before[starts], coded.dictionary
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """Words between ASCII white space in each text; null texts have none."""
+    texts = pc.fill_null(texts, "").cast(pa.binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    space = np.ones(offsets[-1] - offsets[0] + 1, bool)  # one before the first byte
+    if len(space) > 1:
+        space[1:] = IS_SPACE[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+    starts = ~space[1:] & space[:-1]
+    at = offsets - offsets[0]
+    first = at[:-1][np.diff(at) > 0]
+    starts[first] = ~space[1:][first]
+    return np.diff(np.concatenate([[0], np.cumsum(starts)])[at])
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """Unsigned 64-bit hash of each word's UTF-8 bytes."""
     digest = xxhash.xxh64_intdigest
