@@ -16,6 +16,7 @@ import xxhash
 
 SLICE_BYTES = 8 << 20
 SPACES = " \t\n\v\f\r"
+PUNCTUATION = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…"
 IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 
 
@@ -66,6 +67,18 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(digest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words in lower case, without the punctuation around them, and row offsets.
+
+    Words of punctuation alone don't count.
+    """
+    codes, offsets, words = split_words(texts)
+    plain = pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
+    filled = pc.greater(pc.utf8_length(plain), 0).to_numpy(zero_copy_only=False)[codes]
+    before = np.concatenate([[0], np.cumsum(filled)])
+    return hash_words(plain)[codes[filled]], before[offsets]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one (two multiply-and-shift steps)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
