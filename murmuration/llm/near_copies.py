@@ -82,13 +82,10 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, content binary, keys array<long>, sketch binary")
 
 
-def _in_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Rows of ``members`` (key, id, ...) once for each pair of blocks (``i`` <= ``j``) of their key that they belong to.
-
-    ``sizes`` has the rows (``n``) of each ``key`` with two or more; others are left out.
-    """
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Rows of ``members`` (key, id, n: members of the key, ...) once for each pair of blocks (``i`` <= ``j``) of their key that they belong to."""
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = members.join(sizes, "key").withColumns({"blocks": blocks, "own": F.pmod(F.hash("id"), blocks)})
+    own = members.withColumns({"blocks": blocks, "own": F.pmod(F.hash("id"), blocks)})
     return own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"i": F.least("own", "other"), "j": F.greatest("own", "other")}
     ).drop("blocks", "other", "n")
@@ -191,7 +188,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     filed = one_each.select("id", F.explode("keys").alias("key"))
     sizes = cut_lineage(filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    members = _in_blocks(one_each.select("id", "n_shingles", "sketch", "keys", F.explode("keys").alias("key")), sizes)
+    shared = cut_lineage(filed.join(sizes, "key"))  # few keys have two members, so the sketches travel only for these
+    members = _in_blocks(shared.join(one_each.drop("content"), "id"))
     kind = dict(one_each.dtypes)["id"]
     hopeful = cut_lineage(_compare(members, f"key long, i int, j int, own int, id {kind}", _plausible(percent / 100)))
 
