@@ -20,9 +20,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest as checksum
 
 from murmuration.llm.components import components, join_groups
 from murmuration.llm.words import hash_words, mix, shingle_hashes, slices, split_words
@@ -74,7 +74,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
             keys = [signature_keys(s).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 piece.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([checksum(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())), pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
             ], ["doc_id", "n_shingles", "content", "keys", "sketch"])
 
@@ -184,25 +184,26 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     ship_library(docs.sparkSession)
     described = cut_lineage(describe(docs, words))
     filled = described.where("doc_id IS NOT NULL AND content IS NOT NULL")
-    one_each = cut_lineage(filled.groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "sketch")).alias("d")).select("content", "d.*").withColumnRenamed("doc_id", "id"))
+    one_each = cut_lineage(filled.groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "sketch")).alias("d")).select(F.col("content").alias("id"), "d.*"))
 
     filed = one_each.select("id", F.explode("keys").alias("key"))
     sizes = cut_lineage(filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     shared = cut_lineage(filed.join(sizes, "key"))  # few keys have two members, so the sketches travel only for these
-    members = _in_blocks(shared.join(one_each.drop("content"), "id"))
-    kind = dict(one_each.dtypes)["id"]
-    hopeful = cut_lineage(_compare(members, f"key long, i int, j int, own int, id {kind}", _plausible(percent / 100)))
+    members = _in_blocks(shared.join(one_each.drop("doc_id"), "id"))
+    hopeful = cut_lineage(_compare(members, "key long, i int, j int, own int, id binary", _plausible(percent / 100)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece, words)], pa.binary())], ["id", "shingles"])
+            found = [s.tobytes() for s in shingle_sets(piece, words)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(checksum, found), pa.binary()), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    wanted = hopeful.select("id").distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
-    full = cut_lineage(texts.mapInArrow(sets, f"id {kind}, shingles binary"))
-    links = _compare(hopeful.join(full, "id"), f"a {kind}, b {kind}", _linked(percent))
+    wanted = one_each.join(hopeful.select("id").distinct(), "id", "left_semi").select("doc_id")
+    full = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id binary, shingles binary").dropDuplicates(["id"]))
+    alike = cut_lineage(_compare(hopeful.join(full, "id"), "a binary, b binary", _linked(percent)).distinct())
+    first, second = (one_each.select(F.col("id").alias(end), F.col("doc_id").alias(f"{end}_doc")) for end in "ab")
+    links = alike.join(first, "a").join(second, "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
 
-    copies = filled.join(one_each.select("content", "id"), "content").where("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    copies = filled.join(one_each.select(F.col("id").alias("content"), F.col("doc_id").alias("first")), "content").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = components(links.unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return described.join(found, F.col("doc_id") == F.col("node"), "left").select(

@@ -34,6 +34,7 @@ UNITS_AT_ONCE = 50_000
 SLOTS = 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.float32(-1e30)
+UNITS_OF_SCORE = 1 << 20
 
 Way = tuple[float, tuple[int, ...]]
 
@@ -175,22 +176,25 @@ class PieceModel:
         return ids, np.stack([np.cumsum(sizes) - sizes, sizes])[:, place], best[place], second[place]
 
     def _best_ways(self, unit: str, n: int) -> list[Way]:
-        """The ``n`` best ways through one unit, best first, by A* from its end."""
+        """The ``n`` best ways through one unit, best first, by A* from its end.
+
+        Scores are whole numbers here, so that equal ways are equal however they add up.
+        """
         text = unit.replace(SPACE, chr(0x10FFFF)).replace(" ", SPACE)
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
-        forward = [0.0] + [float("-inf")] * len(text)
+        into: list[list[tuple[int, int, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
+        forward = [0] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - self.longest), end):
                 if text[start:end] in self.known:
                     i, score = self.known[text[start:end]]
-                    into[end].append((start, score, (i,)))
+                    into[end].append((start, round(score * UNITS_OF_SCORE), (i,)))
             if text[end - 1] not in self.known:
                 spelt = tuple(self.byte_ids[b] for b in unit[end - 1].encode("utf-8", "surrogatepass"))
-                into[end].append((end - 1, self.byte_score * len(spelt), spelt))
+                into[end].append((end - 1, round(self.byte_score * len(spelt) * UNITS_OF_SCORE), spelt))
             forward[end] = max(forward[start] + score for start, score, _ in into[end])
         found: list[Way] = []
         turns = itertools.count(0, -1)  # among equal ways, go on with the latest
-        waiting: list[tuple] = [(-forward[-1], next(turns), len(text), 0.0, None)]
+        waiting: list[tuple] = [(-forward[-1], next(turns), len(text), 0, None)]
         while waiting and len(found) < n:
             total, _, at, behind, rest = heapq.heappop(waiting)
             if at == 0:
@@ -198,7 +202,7 @@ class PieceModel:
                 while rest:
                     own, rest = rest
                     ids += own
-                found.append((-total, tuple(ids)))
+                found.append((-total / UNITS_OF_SCORE, tuple(ids)))
             for start, score, own in into[at]:
                 heapq.heappush(waiting, (-(forward[start] + score + behind), next(turns), start, score + behind, (own, rest)))
         return found
@@ -245,7 +249,10 @@ def _encode_rows(model: PieceModel, texts: pa.Array, n_best: int) -> Iterator[di
     for text, (a, b) in zip(texts, itertools.pairwise(offsets.tolist()), strict=True):
         own, losses = codes[a:b], second[codes[a:b]]
         near = np.sort(np.argsort(losses, kind="stable")[: n_best - 1])
-        ways = [model.best_ways(units[own[k]], n_best) for k in near]
+        ways = []
+        for k in near:
+            taken = tuple(ids[starts[own[k]] : starts[own[k]] + sizes[own[k]]].tolist())
+            ways.append(sorted(model.best_ways(units[own[k]], n_best), key=lambda way: way[1] != taken))  # the one taken first
         score = totals[b] - totals[a]
         first = unit_ends[a]
         others = [

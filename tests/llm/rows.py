@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = "doc_id long, text string, source string, row string, key string, id long, n int, path string"
-WORDS = [a + b + c for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
+WORDS = [a + b + c for a in "bdfgklp" for b in "aeiou" for c in ("n", "r", "st", "l")]
 
 
 def sentence(rng: random.Random, n: int) -> str:
