@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.words import slices, split_words
+from murmuration.llm.words import PUNCTUATION, slices, split_words
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
 
@@ -35,7 +35,6 @@ IDENTITY_TERMS = (
 #: Copies made of a text that mentions groups.
 SWAPS = 3
 BEGINNINGS = (4, 5, 6)
-PUNCTUATION = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…"
 
 
 @dataclass(frozen=True)
@@ -141,18 +140,20 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, pairs: np.ndarray, n
     return w, float(b)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 12_000, features: int = 3_000, unevenness: float = 2.5, fairness: float = 1.0) -> ToxicityModel:
-    """Fit a model to ``labelled`` (doc_id, text, toxic 0 or 1); other rows and columns are ignored.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, features: int = 3_000, unevenness: float = 2.5, fairness: float = 1.0) -> ToxicityModel:
+    """Fit a model to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) cover.
 
-    At most ``sample`` rows are used, picked by a hash of doc_id. The
+    At most ``sample`` labels are used, picked by a hash of doc_id. The
     ``features`` most uneven words and beginnings count, if they are ``unevenness``
     standard deviations off an even spread. ``fairness`` weighs the penalty on
-    swapped identity terms. Without labelled rows every text scores
-    0.5; when all labels agree, all texts score near that label.
+    swapped identity terms. Null texts and other labels are left out. Without
+    labelled texts every text scores 0.5; when all labels agree, all texts score
+    near that label.
     """
-    ship_library(labelled.sparkSession)
-    usable = labelled.where("toxic IN (0, 1) AND text IS NOT NULL").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    picked = cut_lineage(usable.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample))
+    ship_library(docs.sparkSession)
+    chosen_labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    picked = cut_lineage(texts.join(F.broadcast(chosen_labels), "doc_id"))  # at most ``sample`` small rows
     total, toxic = picked.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
         return ToxicityModel((), np.empty(0), 0.0)
@@ -204,13 +205,13 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """doc_id, text and toxic of the documents whose labels may be learnt."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def learnable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id and toxic of the labels that are not held out."""
+    return read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model fitted to the labels that are not held out."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), fit_toxicity(labelled_documents(spark, data_dir)))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity(docs, learnable_labels(spark, data_dir)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
