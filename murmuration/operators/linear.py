@@ -5,8 +5,8 @@ Both rules are sequential. A pass is run as iterative parameter mixing:
 rows are assigned to ``shards`` by a seeded hash, each shard makes one
 ordered pass in its own task starting from the broadcast weights, and the
 shards' results are averaged. With one shard this is the exact sequential
-rule. The shard count grows with the data (``max_shard_rows``) so that no
-task holds an unbounded group, and it is stored with the model.
+rule. A shard's rows stream through its task, so it may be of any size; the
+number of shards is a parameter and is stored with the model.
 
 Labels map to y = -1 (negative class) and +1 (positive class); a row is
 predicted positive when ``w.x + b > 0``. Updates (``p`` taken before the step):
@@ -70,10 +70,8 @@ class LinearModel:
                 "alpha": self.alpha, "c": self.c, "shards": self.shards, "classes": list(self.classes)}
 
 
-def _one_pass(kind, w0, b0, t0, alpha, c, ys, idx_l, val_l):
-    """Sequential pass of one model; returns (scale, u, b, t) with weights scale * u."""
-    u = w0.copy()
-    scale, b, t = 1.0, float(b0), int(t0)
+def _steps(kind, scale, u, b, t, alpha, c, ys, idx_l, val_l):
+    """Learn rows in order, changing ``u`` in place; the weights are scale * u. Returns (scale, b, t)."""
     for y, idx, val in zip(ys, idx_l, val_l):
         p = scale * float(u[idx] @ val) + b if len(idx) else b
         if kind == "sgd":
@@ -92,6 +90,13 @@ def _one_pass(kind, w0, b0, t0, alpha, c, ys, idx_l, val_l):
             if tau > 0.0:
                 u[idx] += tau * y * val
                 b += INTERCEPT_DECAY * tau * y
+    return scale, b, t
+
+
+def _one_pass(kind, w0, b0, t0, alpha, c, ys, idx_l, val_l):
+    """Sequential pass of one model; returns (scale, u, b, t) with weights scale * u."""
+    u = w0.copy()
+    scale, b, t = _steps(kind, 1.0, u, float(b0), int(t0), alpha, c, ys, idx_l, val_l)
     return scale, u, b, t
 
 
@@ -249,63 +254,45 @@ def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, s
 
 
 def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):
-    """The per-shard pass of several models over the same rows, run by ``applyInPandas``.
+    """Passes of several models over the shards of a partition, for ``mapInPandas``.
 
-    With ``score_first`` every row is first scored by each model's starting
-    weights (the confusion counts are returned), then the pass is made.
+    Rows come sorted by shard and order and are learnt as they stream in, so a
+    shard never has to fit in memory. A shard's weights are ``scale * w0 +
+    delta``; only buckets that a row changed are returned. With ``score_first``
+    the rows are also scored by each model's starting weights.
     """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_ord", kind="stable")
-        shard = int(pdf["_shard"].iloc[0])
-        ys = pdf["_y"].to_numpy()
-        idx_l = [np.asarray(a, dtype=np.int64) for a in pdf["idx"]]
-        val_l = [np.asarray(a, dtype=np.float64) for a in pdf["val"]]
+    def start():
+        return [[1.0, w0s[mi].value.copy(), float(b0s[mi]), int(t0s[mi]), np.zeros(4, np.int64)] for mi in range(len(kinds))]
+
+    def result(shard, n, models):
         frames = []
-        for mi, kind in enumerate(kinds):
+        for mi, (scale, u, b, _, cm) in enumerate(models):
             w0 = w0s[mi].value
-            cm = [0, 0, 0, 0]
-            if score_first and len(ys):
-                lens = np.fromiter((len(a) for a in idx_l), dtype=np.int64, count=len(idx_l))
-                r = np.repeat(np.arange(len(idx_l)), lens)
-                flat_i = np.concatenate(idx_l) if lens.sum() else np.zeros(0, np.int64)
-                flat_v = np.concatenate(val_l) if lens.sum() else np.zeros(0)
-                p = np.bincount(r, weights=w0[flat_i] * flat_v, minlength=len(idx_l)) + b0s[mi]
-                pred_pos = p > 0
-                truth_pos = ys > 0
-                cm = [int(np.sum(~truth_pos & ~pred_pos)), int(np.sum(~truth_pos & pred_pos)),
-                      int(np.sum(truth_pos & ~pred_pos)), int(np.sum(truth_pos & pred_pos))]
-            u = w0.copy()
-            scale, b, t = 1.0, float(b0s[mi]), int(t0s[mi])
-            alpha, c = alphas[mi], cs[mi]
-            for y, idx, val in zip(ys, idx_l, val_l):
-                p = scale * float(u[idx] @ val) + b if len(idx) else b
-                if kind == "sgd":
-                    eta = 1.0 / (alpha * (SGD_T0 + t - 1))
-                    scale *= 1.0 - eta * alpha
-                    if y * p <= 1.0:
-                        if len(idx):
-                            u[idx] += (eta * y / scale) * val
-                        b += INTERCEPT_DECAY * eta * y
-                    t += 1
-                else:
-                    sq = float(val @ val)
-                    if sq == 0.0:
-                        continue
-                    tau = min(c, max(0.0, 1.0 - y * p) / sq)
-                    if tau > 0.0:
-                        u[idx] += tau * y * val
-                        b += INTERCEPT_DECAY * tau * y
-            w = scale * u
-            changed = np.flatnonzero(w != w0)
-            frames.append(pd.DataFrame({"model": mi, "shard": shard, "idx": changed.astype(np.int32),
-                                        "delta": (w - w0)[changed], "b": np.nan, "n": 0, "scale": np.nan,
-                                        "cm00": 0, "cm04": 0, "cm40": 0, "cm44": 0}))
-            frames.append(pd.DataFrame({"model": [mi], "shard": [shard], "idx": [-1], "delta": [0.0], "b": [b],
-                                        "n": [len(pdf)], "scale": [scale], "cm00": [cm[0]], "cm04": [cm[1]],
-                                        "cm40": [cm[2]], "cm44": [cm[3]]}))
+            changed = np.flatnonzero(u != w0)
+            frames.append(pd.DataFrame({"model": mi, "shard": shard, "idx": np.append(changed, -1).astype(np.int32),
+                                        "delta": np.append(scale * (u[changed] - w0[changed]), 0.0), "b": b, "n": n,
+                                        "scale": scale, "cm00": cm[0], "cm04": cm[1], "cm40": cm[2], "cm44": cm[3]}))
         return pd.concat(frames, ignore_index=True)
 
+    def run(batches):
+        shard, n, models = None, 0, []
+        for pdf in batches:
+            for s, part in pdf.groupby("_shard", sort=True):
+                if s != shard:
+                    if models:
+                        yield result(shard, n, models)
+                    shard, n, models = int(s), 0, start()
+                n += len(part)
+                rows = (part["_y"].to_numpy(), [np.asarray(a, dtype=np.int64) for a in part["idx"]],
+                        [np.asarray(a, dtype=np.float64) for a in part["val"]])
+                for mi, m in enumerate(models):
+                    if score_first:
+                        m[4] += _confusion(w0s[mi].value, b0s[mi], *rows)
+                    m[0], m[2], m[3] = _steps(kinds[mi], m[0], m[1], m[2], m[3], alphas[mi], cs[mi], *rows)
+        if models:
+            yield result(shard, n, models)
+
     return run
 
 
@@ -313,18 +300,14 @@ PASS_SCHEMA = ("model int, shard int, idx int, delta double, b double, n long, s
                "cm00 long, cm04 long, cm40 long, cm44 long")
 
 
-def shard_count(n_rows: int, shards: int | None, max_shard_rows: int) -> int:
-    need = max(1, math.ceil(n_rows / max_shard_rows))
-    return max(need, shards or 1)
-
-
 def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-               max_shard_rows: int = 100_000, n_rows: int | None = None, score_first: bool = False,
-               order: str | None = None):
+               score_first: bool = False, order: str | None = None):
     """One pass of each model over ``rows`` (key, label, vec), all in one job.
 
     Rows are visited in the order of a seeded hash of the key, or of the
-    ``order`` column when given.
+    ``order`` column when given. ``shards`` (by default what the models were
+    made with) sets how many passes run side by side, whatever the number of
+    rows, and is stored with the result.
 
     Returns the updated models and, per model, the confusion counts
     ``[cm00, cm04, cm40, cm44]`` of scoring the rows before the pass (zeros
@@ -333,11 +316,7 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     spark = rows.sparkSession
     neg, pos = models[0].classes
     rows = rows.filter(F.col("label").isin(neg, pos))
-    if n_rows is None:
-        n_rows = rows.count()
-    if n_rows == 0:
-        return list(models), [[0, 0, 0, 0] for _ in models]
-    s = shard_count(n_rows, shards, max_shard_rows)
+    s = shards or max(m.shards for m in models)
     prepared = rows.select(
         F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(s)).cast("int").alias("_shard"),
         (F.col(order).cast("long") if order else F.xxhash64(F.lit(seed + 1), F.col(key))).alias("_ord"),
@@ -348,7 +327,7 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     bcs = [spark.sparkContext.broadcast(m.w) for m in models]
     fn = _step_all([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
                    [m.alpha for m in models], [m.c for m in models], score_first)
-    res = prepared.groupBy("_shard").applyInPandas(fn, PASS_SCHEMA)
+    res = prepared.repartition(s, "_shard").sortWithinPartitions("_shard", "_ord").mapInPandas(fn, PASS_SCHEMA)
     # combine the shards in Spark, in one aggregation: per model one sum per changed bucket,
     # and (under idx -1) the shard totals
     comb = (res.groupBy("model", "idx")
@@ -359,6 +338,8 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     metas = comb[comb["idx"] == -1].set_index("model")
     for bc in bcs:
         bc.unpersist()
+    if metas.empty:
+        return list(models), [[0, 0, 0, 0] for _ in models]
     out, counts = [], []
     for mi, model in enumerate(models):
         meta = metas.loc[mi]
@@ -378,9 +359,9 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
 
 
 def fit_pass(model: LinearModel, rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-             max_shard_rows: int = 100_000, n_rows: int | None = None, order: str | None = None) -> LinearModel:
+             order: str | None = None) -> LinearModel:
     """One pass over ``rows`` (key, label, vec) from ``model``; returns the updated model."""
-    return multi_pass([model], rows, key, shards, seed, max_shard_rows, n_rows, order=order)[0][0]
+    return multi_pass([model], rows, key, shards, seed, order=order)[0][0]
 
 
 def margins(model_weights: DataFrame, intercept: float, features: DataFrame, rows: DataFrame, key: list[str],
@@ -427,15 +408,14 @@ def nb_confusion_distributed(f: np.ndarray, n: np.ndarray, rows: DataFrame, key:
     return [int(r.cm00), int(r.cm04), int(r.cm40), int(r.cm44)] if r else [0, 0, 0, 0]
 
 
-def large_batch_step(models: list, rows: DataFrame, key: str, phase_col: str, seed: int, max_task_rows: int,
-                     n_train: int, n_test: int):
+def large_batch_step(models: list, rows: DataFrame, key: str, phase_col: str, seed: int):
     """Learn / score / learn one batch too large for one task: sharded passes and Spark aggregations."""
     train, test = rows.filter(~F.col(phase_col)), rows.filter(F.col(phase_col))
     linear = [m for m in models if m.kind != "nb"]
     lin_counts = []
     if linear:
-        linear, _ = multi_pass(linear, train, key, None, seed, max_task_rows, n_train)
-        linear, lin_counts = multi_pass(linear, test, key, None, seed, max_task_rows, n_test, score_first=True)
+        linear, _ = multi_pass(linear, train, key, seed=seed)
+        linear, lin_counts = multi_pass(linear, test, key, seed=seed, score_first=True)
     out, counts, li = [], [], 0
     for m in models:
         if m.kind == "nb":
@@ -472,7 +452,9 @@ def sequential_learn(models: list, split: DataFrame, key: str, phase_col: str =
     """Learn / score / learn every batch in order; returns the final models and per-batch steps.
 
     Runs of consecutive batches that fit ``max_task_rows`` go through one
-    task; a larger batch is handled by ``large_batch_step``.
+    task; a larger batch is handled by ``large_batch_step``. Both visit the rows
+    in the same order and follow the same rule, so models of one shard come out
+    alike whichever way a batch takes.
     """
     sizes2 = {(r[batch_col], r[phase_col]): r["n"] for r in
               split.groupBy(batch_col, phase_col).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -483,8 +465,7 @@ def sequential_learn(models: list, split: DataFrame, key: str, phase_col: str =
         rows = split.filter(F.col(batch_col).isin(*run))
         if len(run) == 1 and sizes[run[0]] > max_task_rows:
             b = run[0]
-            models, counts = large_batch_step(models, rows, key, phase_col, seed, max_task_rows,
-                                              sizes2.get((b, False), 0), sizes2.get((b, True), 0))
+            models, counts = large_batch_step(models, rows, key, phase_col, seed)
             steps.append((int(b), models, counts))
         else:
             models, st = learn_score_learn(models, rows, key, phase_col, seed, batch_col=batch_col)

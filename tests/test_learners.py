@@ -108,3 +108,37 @@ def test_metrics(spark, truth, pred, counts, metrics):
     got = (r.accuracy, r.recall_0, r.recall_4, r.precision_0, r.precision_4, r.f1_0, r.f1_4)
     for g, e in zip(got, metrics):
         assert (g is None and e is None) or abs(g - e) < 1e-6
+
+
+def labelled_vectors(spark, rows):
+    return spark.createDataFrame(
+        [(i, y, (idx, val)) for i, (y, idx, val) in enumerate(rows)], "row_id long, label int, vec struct<idx: array<int>, val: array<double>>")
+
+
+def test_repeated_sgd_passes_match_a_plain_loop(spark):
+    rng = np.random.default_rng(3)
+    passes = [[(int(rng.choice([0, 4])), sorted(rng.choice(16, 3, replace=False).tolist()), rng.normal(size=3).tolist()) for _ in range(40)] for _ in range(3)]
+    w, b, t, alpha = np.zeros(16), 0.0, 1, 0.01
+    model = lin.LinearModel.blank("sgd", 16, alpha=alpha)
+    for rows in passes:
+        for label, idx, val in rows:
+            y, eta = (1 if label == 4 else -1), 1 / (alpha * (1000 + t - 1))
+            p = w[idx] @ np.array(val) + b
+            w *= 1 - eta * alpha
+            if y * p <= 1:
+                w[idx] += eta * y * np.array(val)
+                b += 0.01 * eta * y
+            t += 1
+        model = lin.fit_pass(model, labelled_vectors(spark, rows), "row_id", order="row_id")
+        assert np.allclose(model.w, w) and abs(model.b - b) < 1e-12 and model.t == t
+
+
+def test_models_do_not_depend_on_how_many_rows_fit_a_task(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(rng.choice([0, 4])), sorted(rng.choice(16, 3, replace=False).tolist()), rng.random(3).tolist()) for _ in range(90)]
+    split = labelled_vectors(spark, rows).selectExpr("*", "row_id div 30 AS batch_no", "row_id % 5 = 0 AS is_test")
+    models = [lin.LinearModel.blank("sgd", 16), lin.LinearModel.blank("pa", 16)]
+    one, steps = lin.sequential_learn(models, split, "row_id")
+    other, other_steps = lin.sequential_learn(models, split, "row_id", max_task_rows=10)
+    assert all(np.allclose(a.w, c.w) and abs(a.b - c.b) < 1e-12 and a.t == c.t for a, c in zip(one, other))
+    assert [s[2] for s in steps] == [s[2] for s in other_steps]
