@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 ENVELOPE_SCHEMA = "map<string, variant>"
 RECORD_COLUMNS = ["line_id", "pos", "key", "label", "text"]
 
+#: Single quotes are no JSON.
+_STRICT = {"allowSingleQuotes": "false"}
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -36,9 +38,11 @@ def parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_m`` (the member map, or null) and ``_obj`` (the line is exactly one JSON object)."""
     v = F.col(value)
     digest = F.md5(F.coalesce(v, F.lit("")))
-    check = F.from_json(F.concat(F.lit("["), v, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    check = F.from_json(F.concat(F.lit("["), v, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
     single = F.coalesce((F.size(check) == 2) & (check[1] == digest), F.lit(False))
-    m = F.from_json(v, ENVELOPE_SCHEMA)
+    # within a record, the last value of a repeated key wins
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    m = F.from_json(v, ENVELOPE_SCHEMA, _STRICT)
     return lines.withColumn("_m", m).withColumn("_obj", m.isNotNull() & single & ~is_blank(v))
 
 
@@ -85,27 +89,29 @@ def decode_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     return fast.unionByName(slow)
 
 
+def last_members() -> Column:
+    """Members of ``_m``; a repeated key counts with its last value."""
+    keys, entries = F.map_keys("_m"), F.map_entries("_m")
+    n = F.size(keys)
+    last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(1))),
+                                                          lambda k: (k == e["key"]) & (i + 1 < n)))
+    return F.when(F.size(F.array_distinct(keys)) < n, last_only).otherwise(entries)
+
+
 def member_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records of each line without positions, using only per-row expressions (usable in streaming
     aggregations). A repeated key keeps its last value."""
     keep = [c for c in (keep or []) if c != "line_id"]
     p = parsed_lines(lines).filter(F.col("_obj"))
-    keys = F.map_keys("_m")
-    n = F.size(keys)
-    entries = F.map_entries("_m")
-    last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(1))),
-                                                          lambda k: (k == e["key"]) & (i + 1 < n)))
-    dedup = F.when(F.size(F.array_distinct(keys)) < n, last_only).otherwise(entries)
-    objs = F.filter(dedup, lambda e: is_object(e["value"]))
+    objs = F.filter(last_members(), lambda e: is_object(e["value"]))
     return p.select("line_id", *keep, F.explode(objs).alias("_e")).select(
         "line_id", F.col("_e.key").alias("key"), *record_fields(F.col("_e.value")), *keep)
 
 
 def line_status(lines: DataFrame) -> DataFrame:
-    """Per line: ``reason`` it yields no records ('empty', 'invalid_json', 'no_records') or null,
-    and the number of object members before de-duplication of keys."""
+    """Per line: ``reason`` it yields no records ('empty', 'invalid_json', 'no_records') or null."""
     p = parsed_lines(lines)
-    n_obj = F.size(F.filter(F.map_values("_m"), is_object))
+    n_obj = F.size(F.filter(last_members(), lambda e: is_object(e["value"])))
     reason = (F.when(is_blank(F.col("value")), F.lit("empty"))
               .when(~F.col("_obj"), F.lit("invalid_json"))
               .when(n_obj == 0, F.lit("no_records")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from murmuration.functions.hashing import term_buckets
 from murmuration.operators.sampling import with_split
 from murmuration.plans import classify, cluster, feed, quality, vocabulary
+from murmuration.operators.ranking import row_number_within
 from murmuration.sources.envelopes import decode_records, line_status
 from tests import brute
 
@@ -66,6 +67,9 @@ ODD_LINES = [
     (9, '{"0": {"feature0": 4}} trailing'),
     (10, '[{"feature0": 4}]'),
     (11, '{"a": 1, "b": [1, 2]}'),
+    (12, "{'0': {'feature0': 4, 'feature1': 'single quotes'}}"),
+    (13, '{"0": {"feature0": 4, "feature1": "a", "feature0": 0}, "1": {"feature0": 4}}'),
+    (14, '{"0": {"feature0": 4}, "0": 5}'),
 ]
 
 
@@ -79,7 +83,8 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame([(i, None, v) for i, v in ODD_LINES], "line_id bigint, arrived_at timestamp, value string")
     got = {r.line_id: r.reason for r in line_status(df).collect()}
     assert got == {1: None, 2: None, 3: None, 4: None, 5: "invalid_json", 6: "no_records", 7: "empty", 8: "empty",
-                   9: "invalid_json", 10: "invalid_json", 11: "no_records"}
+                   9: "invalid_json", 10: "invalid_json", 11: "no_records",
+                   12: "invalid_json", 13: None, 14: "no_records"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -217,3 +222,13 @@ def test_top_buckets_match_brute_force(spark, sf0001):
         for i, j in enumerate(ranked, start=1):
             idx, ratio, terms = got[(c, i)]
             assert idx == j and abs(ratio - (lw(c, j) - lw(o, j))) < 1e-9 and terms == sorted(terms_of[j])
+
+
+def test_row_numbers_of_a_hot_group_are_gapless(spark):
+    n = 300_000
+    rows = spark.range(n, numPartitions=7).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.col("id").cast("string").alias("extra"))
+    got = row_number_within(rows, ["g"], ["o"]).groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("rn").alias("d"), F.min("rn").alias("lo"), F.max("rn").alias("hi")).collect()
+    assert sum(r["n"] for r in got) == n and all(r["n"] == r["d"] == r["hi"] and r["lo"] == 1 for r in got)
+    assert {r["g"] for r in got} == {None, 0, 1, 2}
