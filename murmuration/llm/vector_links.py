@@ -24,6 +24,8 @@ from murmuration.sources.tables import read_table
 #: Vectors of one cell that are compared in one place with as many others.
 BLOCK = 1 << 14
 ROWS_AT_ONCE = 128
+#: What 32-bit products may be off; 64-bit products decide on what passes them.
+ROUGH = 1e-4
 #: Rounding may not hide a visitor.
 SLACK = 1e-9
 
@@ -80,22 +82,23 @@ def _links_in_blocks(least: float):
         i, j = key[1].as_py(), key[2].as_py()
         x = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(rows.num_rows, -1)
         own, home = rows.column("own").to_numpy(), rows.column("home").to_numpy()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        rough = x.astype(np.float32)
         counts, root = np.zeros(len(x), np.int64), np.arange(len(x))
-        for at in range(0, len(left), ROWS_AT_ONCE):
-            some = left[at : at + ROWS_AT_ONCE]
-            a, b = np.nonzero(x[some] @ x[right].T >= least)
-            a, b = some[a], right[b]
-            useful = (a != b) & (home[a] | home[b])
-            a, b = a[useful], b[useful]
-            counts += np.bincount(a, minlength=len(x))
-            if i != j:
-                counts += np.bincount(b, minlength=len(x))
-            root = join_groups(root, a, b)
-        found = np.flatnonzero(counts)
+        for mine, theirs in {(i, j), (j, i)}:
+            left, right = np.flatnonzero((own == mine) & home), np.flatnonzero(own == theirs)
+            others = np.ascontiguousarray(rough[right].T)
+            for at in range(0, len(left), ROWS_AT_ONCE):
+                some = left[at : at + ROWS_AT_ONCE]
+                a, b = np.nonzero(rough[some] @ others >= least - ROUGH)
+                a, b = some[a], right[b]
+                sure = (a != b) & (np.einsum("ij,ij->i", x[a], x[b]) >= least)
+                a, b = a[sure], b[sure]
+                counts += np.bincount(a, minlength=len(x))
+                root = join_groups(root, a, b)
+        found = np.flatnonzero((counts > 0) | (root != np.arange(len(x))))
         ids = rows.column("id").combine_chunks()
         yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(found)), ids.take(pa.array(root[found])), pa.array(np.where(home[found], counts[found], 0))], ["id", "first", "n"],
+            [ids.take(pa.array(found)), ids.take(pa.array(root[found])), pa.array(counts[found])], ["id", "first", "n"],
         )
 
     return compare
