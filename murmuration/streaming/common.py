@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.session import cut_lineage
 from murmuration.sources import fs
 
 STREAM_START = "2026-03-02 10:00:00"
@@ -103,3 +104,42 @@ def first_seen_lines(spark: SparkSession, lines: DataFrame, seen_base: str, epoc
     new_firsts.select("_d", F.col("_f.arrived_at").alias("first_at")).write.mode("overwrite").parquet(
         f"{seen_base.rstrip('/')}/epoch={epoch}")
     return fresh.drop("_d"), resent.drop("_d")
+
+
+#: Micro-batch number under which the last window of a closed stream is written.
+CLOSING = 2**31 - 1
+
+
+def _held_before(spark: SparkSession, state: str, epoch: int) -> DataFrame | None:
+    """Records that were waiting after the last micro-batch before ``epoch``."""
+    epochs = [int(n.removeprefix("epoch=")) for n in fs.list_names(spark, f"{state}/waiting") if n.startswith("epoch=")]
+    earlier = [e for e in epochs if e < epoch]
+    return spark.read.parquet(f"{state}/waiting/epoch={max(earlier)}") if earlier else None
+
+
+def run_whole_windows(lines: DataFrame, read, process, state: str, checkpoint: str, available_now: bool = True, close: bool = False):
+    """Run a stream so that ``process(records, epoch)`` sees every arrival window (``batch_no``) once and whole.
+
+    A window may arrive in several micro-batches, so the newest one waits under
+    ``{state}/waiting`` until a later one begins. ``read(batch, epoch)`` gives a
+    micro-batch's records. Where ``process`` returns False, its records wait on.
+    With ``close`` the last window is processed too when an ``available_now`` run
+    ends; if input goes on later, closing again replaces what this wrote.
+    """
+    spark = lines.sparkSession
+
+    def advance(new: DataFrame | None, epoch: int) -> None:
+        parts = [p for p in (_held_before(spark, state, epoch), new) if p is not None]
+        if not parts:
+            return
+        records = cut_lineage(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+        newest = records.agg(F.max("batch_no")).first()[0]
+        whole = F.lit(True) if epoch == CLOSING else F.col("batch_no") < F.lit(newest)
+        if process(records.filter(whole), epoch) is False:
+            whole = F.lit(False)
+        write_epoch(records.filter(~whole), f"{state}/waiting", epoch)
+
+    query = run_stream(lines, lambda batch, epoch: advance(read(batch, epoch), epoch), checkpoint, available_now)
+    if close and available_now:
+        advance(None, CLOSING)
+    return query

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from murmuration.plans import feed
+from murmuration.sources import model_store
+from murmuration.sources.envelopes import decode_records
 from murmuration.streaming import ingest, learn, posts
-from murmuration.streaming.common import LINE_SCHEMA, POST_SCHEMA, file_stream
+from murmuration.streaming.common import LINE_SCHEMA, POST_SCHEMA, file_stream, read_epochs
 
 
 def land(pdf: pd.DataFrame, folder: str, name: str) -> None:
@@ -75,3 +77,30 @@ def test_dedupe_stream_equals_batch(spark, odd):
     s = posts.stream_dedupe_posts(spark, odd)
     b = spark.read.parquet(f"{odd}/posts.parquet").dropDuplicates(["post_id"])
     assert s.count() == b.count() == s.select("post_id").distinct().count()
+
+def landed_lines(sf, n):
+    lines = duckdb.sql(f"SELECT line_id, arrived_at, value FROM '{sf}/feed_lines.parquet' ORDER BY arrived_at, line_id LIMIT {n}").df()
+    lines["arrived_at"] = pd.to_datetime(lines["arrived_at"]).dt.tz_convert("UTC").dt.tz_localize(None)
+    return lines
+
+
+def test_windows_cut_by_files_and_a_restart_count_once(spark, sf0001):
+    """The same lines as one file, and as four files (cut inside windows) with a restart between."""
+    lines = landed_lines(sf0001, 40)
+    root = tempfile.mkdtemp(prefix="windows-")
+    results = []
+    for name, cuts in (("one", [0, len(lines)]), ("four", [0, 1, 11, 23, len(lines)])):
+        landing = os.path.join(root, name)
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            land(lines.iloc[a:b], landing, f"part{k}")
+            if k in (1, len(cuts) - 2):
+                stream = file_stream(spark, landing, LINE_SCHEMA, max_files=1)
+                learn.train_stream(stream, f"{landing}-train", f"{landing}-train-ckpt", close=b == len(lines))
+                learn.cluster_stream(stream, f"{landing}-cluster", f"{landing}-cluster-ckpt", close=b == len(lines))
+        log = read_epochs(spark, f"{landing}-train/train_log", learn.TRAIN_LOG_SCHEMA).drop("epoch").orderBy("batch_no", "classifier")
+        _, meta = model_store.load(spark, f"{landing}-cluster/models", "stream_kmeans")
+        results.append(([tuple(map(str, r)) for r in log.collect()], meta["n"]))
+    assert results[0] == results[1]
+    raw = spark.read.schema(LINE_SCHEMA).parquet(os.path.join(root, "one"))
+    fresh = raw.join(feed.resent_lines(raw).select("line_id"), "line_id", "left_anti")
+    assert sum(results[0][1]) == decode_records(fresh).count()
