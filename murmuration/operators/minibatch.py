@@ -186,15 +186,11 @@ class MiniBatchKMeans:
 
 
 class VersionWriter:
-    """Commits model versions on background threads.
+    """Commits model versions in order on a background thread, so a stop leaves no gap; ``close`` waits for them."""
 
-    Each version is complete once its own metadata is written, so versions
-    may finish in any order; ``close`` waits for all of them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str, threads: int = 4):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.root, self.name = spark, root, name
-        self.pool = ThreadPoolExecutor(max_workers=threads)
+        self.pool = ThreadPoolExecutor(max_workers=1)
         self.pending = []
 
     def submit(self, version: int, parts: dict, meta: dict) -> None:

@@ -19,8 +19,8 @@ from murmuration.plans.common import (CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_B
                                       post_vectors)
 from murmuration.plans.common import posts as read_posts
 from murmuration.session import work_path
-from murmuration.sources import model_store
-from murmuration.sources.tables import read_table
+from murmuration.sources import fs, model_store
+from murmuration.sources.tables import read_table, table_path
 
 MODEL_COLUMNS = ["label", "idx", "weight", "class_rows"]
 
@@ -207,13 +207,12 @@ def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = Non
     Versions are stored as per-batch additive deltas, written in one job
     partitioned by version (dynamic overwrite, so a retried version is
     replaced, not duplicated) and then committed in batch order by marker
-    files. A rerun skips committed batches and resumes after the last one.
+    files. A rerun on the same input skips committed batches and resumes after the
+    last one; other input starts a run of its own.
     Reading version b adds the deltas of versions <= b.
     """
-    from murmuration.sources import fs
-
     root = root or model_store.default_root(spark)
-    base = f"{root.rstrip('/')}/{name}"
+    base = f"{root.rstrip('/')}/{name}-{fs.fingerprint(spark, table_path(data_dir, 'posts'))}"
     all_batches = [r[0] for r in read_posts(spark, data_dir, ["batch_no"]).select("batch_no").distinct().orderBy("batch_no").collect()]
     done = {int(n[1:]) for n in fs.list_names(spark, f"{base}/_commits") if n[1:].isdigit()}
     pending = [b for b in all_batches if b not in done]
@@ -224,10 +223,8 @@ def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = Non
         c = vec.groupBy(F.col("batch_no").alias("version"), "label").agg(F.count(F.lit(1)).alias("class_rows"))
         w.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/weights")
         c.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/class_rows")
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda b: fs.write_text(spark, f"{base}/_commits/v{b}", "{}"), pending))
+        for b in pending:
+            fs.write_text(spark, f"{base}/_commits/v{b}", "{}")
     committed = sorted(done | set(pending))
     versions = spark.createDataFrame([(int(b),) for b in committed], "version bigint")
     w = spark.read.parquet(f"{base}/weights").filter(F.col("version").isin(*committed))

@@ -3,6 +3,8 @@ HDFS or object stores alike."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Twelve hex digits that change when files under ``path`` are added, removed or rewritten."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), [path]
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a commit marker), replacing any previous one."""
     fs, p = _fs(spark, path)

@@ -22,12 +22,35 @@ from murmuration.session import work_path
 from murmuration.sources import fs
 
 META = "_model.json"
+GENERATION = "_generation"
+
+
+ROOT_SETTING = "spark.murmuration.models.dir"
 
 
 def default_root(spark: SparkSession) -> str:
+    """Where models live from one application to the next.
+
+    The setting ``spark.murmuration.models.dir`` if given, else a fixed folder
+    under ``spark.checkpoint.dir``; without either, the session's own folder.
+    """
+    own, shared = spark.conf.get(ROOT_SETTING, None), spark.conf.get("spark.checkpoint.dir", None)
+    if own or shared:
+        return own or f"{shared.rstrip('/')}/murmuration-models"
     return work_path(spark, "models")
 
 
+def _generation(spark: SparkSession, root: str, name: str) -> int:
+    """How often the model was reset."""
+    path = f"{root.rstrip('/')}/{name}/{GENERATION}"
+    return int(fs.read_text(spark, path)) if fs.exists(spark, path) else 0
+
+
+def reset(spark: SparkSession, root: str, name: str) -> None:
+    """Start the model anew: versions committed so far no longer count (their files stay)."""
+    fs.write_text(spark, f"{root.rstrip('/')}/{name}/{GENERATION}", str(_generation(spark, root, name) + 1))
+
+
 def version_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}/v{version:08d}"
 
@@ -38,6 +61,8 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
         if entry.startswith("v") and entry[1:].isdigit():
             if fs.exists(spark, f"{version_path(root, name, int(entry[1:]))}/{META}"):
                 out.append(int(entry[1:]))
+    if generation := _generation(spark, root, name):
+        out = [v for v in out if read_meta(spark, root, name, v).get("generation", 0) == generation]
     return sorted(out)
 
 
@@ -46,12 +71,17 @@ def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
     return v[-1] if v else None
 
 
+def _committed(spark: SparkSession, root: str, name: str, version: int, parts: dict, meta: dict) -> str:
+    own = {"name": name, "version": version, "parts": sorted(parts), "generation": _generation(spark, root, name)}
+    return json.dumps({**meta, **own})
+
+
 def save(spark: SparkSession, root: str, name: str, version: int, parts: dict[str, DataFrame], meta: dict) -> str:
     """Write the parts of one version, then commit it by writing its metadata."""
     path = version_path(root, name, version)
     for part, df in parts.items():
         df.write.mode("overwrite").parquet(f"{path}/{part}")
-    fs.write_text(spark, f"{path}/{META}", json.dumps({**meta, "name": name, "version": version, "parts": sorted(parts)}))
+    fs.write_text(spark, f"{path}/{META}", _committed(spark, root, name, version, parts, meta))
     return path
 
 
@@ -68,7 +98,7 @@ def save_frames(spark: SparkSession, root: str, name: str, version: int, parts:
         buf = io.BytesIO()
         pq.write_table(table, buf)
         fs.write_bytes(spark, f"{path}/{part}/part-00000.parquet", buf.getvalue())
-    fs.write_text(spark, f"{path}/{META}", json.dumps({**meta, "name": name, "version": version, "parts": sorted(parts)}))
+    fs.write_text(spark, f"{path}/{META}", _committed(spark, root, name, version, parts, meta))
     return path
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 POST_COLUMNS = ["post_id", "batch_no", "arrived_at", "posted_at", "author", "label", "text"]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def distinct_posts(posts: DataFrame, copies: bool = False) -> DataFrame:

@@ -36,7 +36,8 @@ def test_blank_models_follow_the_requests(spark, sf001):
 def test_nb_versions_resume_and_sum_up(spark, sf0001):
     root = tempfile.mkdtemp(prefix="versions-")
     first = sorted(tuple(r) for r in classify.nb_model_versions(spark, sf0001, root).collect())
-    commits = fs.list_names(spark, f"{root}/nb_versions/_commits")
+    (run,) = fs.list_names(spark, root)
+    commits = fs.list_names(spark, f"{root}/{run}/_commits")
     again = sorted(tuple(r) for r in classify.nb_model_versions(spark, sf0001, root).collect())
     assert len(commits) == len(first) and [r[0] for r in first] == sorted(r[0] for r in first)
     assert [r[:5] for r in first] == [r[:5] for r in again]
@@ -45,6 +46,25 @@ def test_nb_versions_resume_and_sum_up(spark, sf0001):
     assert (last[1], last[2]) == (int((p.label == 0).sum()), int((p.label == 4).sum()))
 
 
+def test_other_input_gets_a_run_of_its_own(spark, sf0001, sf001):
+    root = tempfile.mkdtemp(prefix="two-inputs-")
+    small, large = (max(tuple(r) for r in classify.nb_model_versions(spark, d, root).collect()) for d in (sf0001, sf001))
+    assert large[1] > 5 * small[1] and len(fs.list_names(spark, root)) == 2
+
+
+def test_a_reset_model_starts_at_version_0(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="reset-")
+    name = next(f"{r.model}_spec{r.spec_id}" for r in models.create_blank_models(spark, sf0001, root).collect() if r.model == "pa")
+    weights = {"weights": spark.createDataFrame([(1, 0.5)], "idx int, weight double")}
+    for version in (1, 2):
+        model_store.save(spark, root, name, version, weights, {"kind": "pa"})
+    assert model_store.committed_versions(spark, root, name) == [0, 1, 2]
+    models.create_blank_models(spark, sf0001, root)
+    assert model_store.committed_versions(spark, root, name) == [0]
+    model_store.save(spark, root, name, model_store.next_version(spark, root, name), weights, {"kind": "pa"})
+    assert model_store.committed_versions(spark, root, name) == [0, 1]
+
+
 def test_minibatch_run_resumes_from_committed_versions(spark, sf0001):
     import numpy as np
 
@@ -52,9 +72,10 @@ def test_minibatch_run_resumes_from_committed_versions(spark, sf0001):
 
     root = tempfile.mkdtemp(prefix="kmeans-")
     m1, h1 = cluster.minibatch_run(spark, sf0001, "km", root)
-    versions = model_store.committed_versions(spark, root, "km")
+    (run,) = fs.list_names(spark, root)
+    versions = model_store.committed_versions(spark, root, run)
     m2, h2 = cluster.minibatch_run(spark, sf0001, "km", root)
-    assert model_store.committed_versions(spark, root, "km") == versions == list(range(len(h1) + 1))
+    assert model_store.committed_versions(spark, root, run) == versions == list(range(len(h1) + 1))
     assert np.array_equal(m1.centres, m2.centres) and m1.counts.tolist() == m2.counts.tolist()
     assert [h["n"] for h in h1] == [h["n"] for h in h2]
     assert sum(m1.counts) == duckdb.sql(f"SELECT count(DISTINCT post_id) FROM '{sf0001}/posts.parquet'").fetchall()[0][0]
