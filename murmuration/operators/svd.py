@@ -16,6 +16,8 @@ partitioning.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -150,6 +152,8 @@ def truncated_svd(x: DataFrame, group: str, row: str, rank: int = 3, oversample:
         if prev is not None and all(np.all(np.abs(ritz[k] - prev.get(k, 0)) <= tol * max(ritz[k][0], EPS)) for k in ritz):
             break
         prev = ritz
+    else:
+        warnings.warn(f"truncated SVD has not settled after {max_iter} iterations", stacklevel=2)
     z = cut_lineage(z)
     if cached is not None:
         cached.unpersist()

@@ -96,14 +96,16 @@ def documents_clean(spark: SparkSession, data_dir: str, n_features: int = HASH_W
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct terms per batch."""
+    """HyperLogLog estimate of distinct terms per batch (0 for a batch without terms)."""
     occ = term_occurrences(spark, data_dir, ["batch_no"])
-    return occ.groupBy("batch_no").agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", 14)).alias("n_terms_est"))
+    found = occ.groupBy("batch_no").agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", 14)).alias("n_terms_est"))
+    every = read_table(spark, data_dir, "posts").select("batch_no").distinct()
+    return every.join(found, "batch_no", "left").fillna(0, ["n_terms_est"])
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct authors per batch and, from the merged sketches, overall."""
-    p = read_posts(spark, data_dir, ["batch_no", "author"], F.col("author").isNotNull())
+    p = read_posts(spark, data_dir, ["batch_no", "author"])  # null authors add nothing to a sketch
     per_batch = p.groupBy("batch_no").agg(F.hll_sketch_agg("author", 14).alias("sk"))
     overall = per_batch.agg(F.hll_union_agg("sk").alias("sk")).select(F.lit(None).cast("bigint").alias("batch_no"), "sk")
     return per_batch.unionByName(overall).select("batch_no", F.hll_sketch_estimate("sk").alias("n_authors_est"))

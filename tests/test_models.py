@@ -94,6 +94,21 @@ def test_linear_model_round_trip(spark, sf0001):
     assert back.kind == "pa" and back.n_features == 2**18
 
 
+def test_a_requested_model_is_trained_and_scored_at_its_own_width(spark, sf0001):
+    import numpy as np
+
+    from murmuration.operators.linear import LinearModel
+    from murmuration.plans.linear import evaluate_stored, load_linear, save_linear, train_stored
+
+    root = tempfile.mkdtemp(prefix="requested-")
+    save_linear(spark, LinearModel("pa", 2**16, np.zeros(2**16), c=0.5, shards=3), "narrow", root)
+    assert train_stored(spark, sf0001, "narrow", root).meta["version"] == 2
+    back = load_linear(spark, "narrow", root)
+    assert (back.n_features, back.c, back.shards) == (2**16, 0.5, 3) and np.count_nonzero(back.w) > 100
+    trained, blank = (evaluate_stored(spark, sf0001, "narrow", root, v).first()["accuracy"] for v in (2, 1))
+    assert trained > blank
+
+
 def test_log_csv_round_trip_keeps_undefined_f1(spark):
     import os
 
