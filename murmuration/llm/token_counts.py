@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from murmuration.llm.token_ids import encoder, tokenizer_text
 from murmuration.llm.words import slices
-from murmuration.session import ship_library
+from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
 
 #: Lengths of one band are summed in one task; whole bands are summed from their totals.
@@ -45,7 +45,8 @@ def length_table(lengths: DataFrame) -> DataFrame:
     documents_within   share of documents not longer than this: the length is that quantile
     ================== =====================================================================
     """
-    counts = lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # stored, as both sides of the join below read it
+    counts = cut_lineage(lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count("*").alias("documents")))
     counts = counts.withColumns({"band": F.expr(f"n_tokens DIV {BAND}"), "tokens": F.col("n_tokens") * F.col("documents")})
     later_bands = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
