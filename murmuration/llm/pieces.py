@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from murmuration.llm.words import mix, slices
@@ -30,7 +29,9 @@ from murmuration.sources.tables import read_table
 SPACE = "▁"  # how pieces write a space
 #: A text's own U+2581 is kept apart, so that decoding gives it back.
 OWN_MARK = 0x110000
-UNITS_AT_ONCE = 50_000
+UNITS_AT_ONCE = 10_000
+#: A text's lattice takes many times its size, so fewer texts are held at once.
+TEXT_BYTES = 2 << 20
 SLOTS = 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.float32(-1e30)
@@ -72,7 +73,7 @@ class PieceModel:
         self.scores = np.zeros(size, np.float32)
         self.scores[normal] = scores
         self._index_prefixes()
-        self.best_ways = functools.lru_cache(100_000)(self._best_ways)
+        self.best_ways = functools.lru_cache(20_000)(self._best_ways)
 
     def _index_prefixes(self) -> None:
         """Hash tables of all beginnings of pieces; each next table holds what found its slot taken."""
@@ -285,7 +286,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, n_best: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
         other = pa.struct({"score": pa.float64(), "changes": pa.list_(change)})
-        for piece in slices(batches):
+        for piece in slices(batches, TEXT_BYTES):
             rows = list(_encode_rows(piece_model(model), piece.column("text"), n_best))
             ends = np.cumsum([0, *(len(r["ids"]) for r in rows)])
             yield pa.RecordBatch.from_arrays([

@@ -14,17 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SPACES = " \t\n\v\f\r"
 PUNCTUATION = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…"
 IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``SLICE_BYTES`` of text (one row at least)."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``size`` bytes of text (one row at least)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = np.flatnonzero(np.diff(piece)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
