@@ -137,7 +137,7 @@ def _plausible(similarity: float) -> Callable[[pa.Table], pa.RecordBatch]:
                 near = near[equal >= similarity * filled - MARGIN * np.sqrt(similarity * (1 - similarity) * filled)]
                 found[near] = True
                 found[at] |= len(near) > 0
-        return rows.select(["key", "i", "j", "own", "id"]).filter(pa.array(found)).combine_chunks().to_batches()[0] if found.any() else pa.RecordBatch.from_pylist([], rows.select(["key", "i", "j", "own", "id"]).schema)
+        return rows.to_batches()[0].select(["key", "i", "j", "own", "id"]).filter(pa.array(found))
 
     return compare
 

@@ -56,7 +56,7 @@ def _cells(units: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> Da
             for width in set(map(len, batch.column("unit").to_pylist())):
                 own = batch.filter(pa.array([len(u) == width for u in batch.column("unit").to_pylist()]))
                 x = np.frombuffer(b"".join(own.column("unit").to_pylist())).reshape(own.num_rows, -1)
-                p = pivots.get(width, x[:0] if len(x) == 0 else np.eye(1, x.shape[1]))
+                p = pivots.get(width, np.eye(1, x.shape[1]))  # any pivot will do where the sample had none of this width
                 near = x @ p.T
                 home = near.argmax(axis=1)
                 gaps = np.sqrt(np.maximum(2 - 2 * p @ p.T, 0))[home]
