@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmuration.llm.token_ids import encoder, tokenizer_text
+from murmuration.llm.token_ids import TEXT_BYTES, encoder, tokenizer_text
 from murmuration.llm.words import slices
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
@@ -27,7 +27,7 @@ def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     model = tokenizer_text(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([pa.array(np.diff(encoder(model).encode(rows.column("text"))[1]))], ["n_tokens"])
 
     return docs.select("text").mapInArrow(count, "n_tokens long")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm import simple8b
-from murmuration.llm.token_ids import encoder, tokenizer_text
+from murmuration.llm.token_ids import TEXT_BYTES, encoder, tokenizer_text
 from murmuration.llm.words import slices
 from murmuration.session import cut_lineage, fresh_path, ship_library
 from murmuration.sources.tables import read_table
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
     model = tokenizer_text(tokenizer)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, TEXT_BYTES):
             ids, offsets = encoder(model).encode(rows.column("text"))
             sizes = np.diff(offsets)
             ended = np.insert(ids, offsets[1:], end_id)

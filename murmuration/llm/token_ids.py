@@ -20,6 +20,8 @@ from murmuration.llm.words import split_words
 #: Words remembered per Python worker; beyond that the memory starts afresh.
 REMEMBERED = 400_000
 JOINED = 500
+#: Texts encoded at once: the more there are, the more of their words repeat.
+TEXT_BYTES = 8 << 20
 
 
 class WordEncoder:
