@@ -55,6 +55,24 @@ def trained_model(spark: SparkSession, data_dir: str, where=None, name: str = "n
     return save_model(spark, train_from_vectors(vec, "post_id", n_features), name)
 
 
+def train_stored(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> nb.NaiveBayesModel:
+    """Go on training the latest version of a stored Naive Bayes model with its own hash width, classes and alpha.
+
+    The sums of the labelled posts of batches 1-120 are added and committed as the next version.
+    """
+    model = load_model(spark, name, root)
+    vec = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(*TRAIN_BATCHES), model.n_features)
+    return save_model(spark, model.merge(train_from_vectors(vec, "post_id", model.n_features, model.classes)), name, root)
+
+
+def evaluate_stored(spark: SparkSession, data_dir: str, name: str, root: str | None = None, version: int | None = None) -> DataFrame:
+    """Held-out quality (batches 121-152) of a committed Naive Bayes model, without training."""
+    model = load_model(spark, name, root, version)
+    test = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(*TEST_BATCHES), model.n_features)
+    scored = nb.score(model, feature_rows(test, ["post_id"]), test.select("post_id", "label"), ["post_id"])
+    return quality(scored.withColumn("model", F.lit(name)), ["model"])
+
+
 def nb_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes trained on labelled posts of batches 1-120, as stored."""
     return trained_model(spark, data_dir, batches(*TRAIN_BATCHES), "nb_train").table()

@@ -109,6 +109,31 @@ def test_a_requested_model_is_trained_and_scored_at_its_own_width(spark, sf0001)
     assert trained > blank
 
 
+def test_every_requested_classifier_is_trained_and_scored(spark, sf0001):
+    from murmuration.functions.metrics import COUNT_COLUMNS
+    from murmuration.plans.linear import train_requested_models
+    from tests import brute
+
+    root = tempfile.mkdtemp(prefix="all-requested-")
+    got = {(r.spec_id, r.model): r for r in train_requested_models(spark, sf0001, root).collect()}
+    wanted = models.create_blank_models(spark, sf0001, tempfile.mkdtemp(prefix="wanted-")).where("model != 'kmeans'").collect()
+    assert set(got) == {(r.spec_id, r.model) for r in wanted} and "nb" in {r.model for r in wanted}
+    p = brute.distinct_posts(sf0001)
+    p = p[p.label.isin([0, 4])]
+    train, test = p[p.batch_no <= 120], p[p.batch_no.between(121, 152)]
+    for w in wanted:
+        r, d = got[(w.spec_id, w.model)], 2**w.hash_bits
+        assert (r.hash_bits, r.n_train, r.n_test) == (w.hash_bits, len(train), len(test))
+        assert sum(r[c] for c in COUNT_COLUMNS) == r.n_test and r.accuracy == (r.cm00 + r.cm44) / r.n_test
+        if w.model == "nb":
+            scores = brute.nb_scores([brute.vector(t, d) for t in train.text], list(train.label.astype(int)),
+                                     [brute.vector(t, d) for t in test.text], d, w.alpha)
+            pairs = list(zip(test.label.astype(int), [s[2] for s in scores]))
+            assert [r[c] for c in COUNT_COLUMNS] == [pairs.count(k) for k in ((0, 0), (0, 4), (4, 0), (4, 4))]
+            back = classify.load_model(spark, f"nb_spec{w.spec_id}", root)
+            assert (back.n_features, back.alpha, back.meta["version"]) == (d, w.alpha, 1)
+
+
 def test_log_csv_round_trip_keeps_undefined_f1(spark):
     import os
 
