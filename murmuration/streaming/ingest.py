@@ -74,26 +74,32 @@ def stream_score(spark: SparkSession, data_dir: str, out: str | None = None, che
                                                "model_version bigint, epoch int").drop("epoch", "model_version")
 
 
-def label_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Running record counts per raw label value (a streaming aggregation, complete output mode).
+def label_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Count the records of a line stream per raw label value under ``{out}/counts``, skipping resent lines.
 
-    Resent lines carry the same value as their first copy, so dropping
-    duplicate values within the watermark keeps exactly one copy of each.
+    Each micro-batch adds the counts of the lines that it brings first, however late a copy or
+    a line arrives; ``label_totals`` sums them.
     """
-    d = lines.withColumn("_d", F.sha2("value", 256)).withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["_d"])
-    rec = member_records(d.select("line_id", "value"))
-    return rec.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.count_if(is_blank(F.col("text"))).alias("n_empty"))
+    spark = lines.sparkSession
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fresh, _ = first_seen_lines(spark, batch, f"{out}/seen", epoch)
+        counts = member_records(fresh.select("line_id", "value")).groupBy("label").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(is_blank(F.col("text"))).alias("n_empty"))
+        write_epoch(counts, f"{out}/counts", epoch)
+
+    return run_stream(lines, handle, checkpoint, available_now)
+
+
+def label_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Records per raw label value after the micro-batches that ``label_counts`` has finished."""
+    counts = read_epochs(spark, f"{out}/counts", "label int, n bigint, n_empty bigint, epoch int")
+    return counts.groupBy("label").agg(F.sum("n").alias("n"), F.sum("n_empty").alias("n_empty"))
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None, out: str | None = None) -> DataFrame:
-    """Counts of streamed records per raw label value, updated in complete mode each micro-batch."""
+    """Counts of streamed records per raw label value over all micro-batches."""
     checkpoint = checkpoint or fresh_path(spark, "stream-label-counts-ckpt")
     out = out or fresh_path(spark, "stream-label-counts")
-    counts = label_counts(file_stream(spark, table_stream_path(data_dir, "feed_lines"), LINE_SCHEMA))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    q = counts.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    q.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(out)
+    label_counts(file_stream(spark, table_stream_path(data_dir, "feed_lines"), LINE_SCHEMA), out, checkpoint)
+    return label_totals(spark, out)

@@ -73,6 +73,17 @@ def test_label_counts_match_records(spark, sf001):
     assert {k: v[0] for k, v in counts.items()} == exp
 
 
+def test_label_counts_know_late_lines_and_late_copies(spark):
+    """Made-up lines in three files: a copy an hour after its line, then a new line from before both."""
+    root = tempfile.mkdtemp(prefix="label-counts-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    first, late = ('{"0": {"feature0": %d, "feature1": "%s"}}' % r for r in ((4, "made up"), (0, " ")))
+    for k, (at, value) in enumerate([("10:00", first), ("11:00", first), ("09:00", late)]):
+        land(pd.DataFrame({"line_id": [k], "arrived_at": [pd.Timestamp(f"2026-03-02 {at}")], "value": [value]}), landing, f"part{k}")
+        ingest.label_counts(file_stream(spark, landing, LINE_SCHEMA, max_files=1), out, ckpt)
+    assert sorted(map(tuple, ingest.label_totals(spark, out).collect())) == [(0, 1, 1), (4, 1, 0)]
+
+
 def test_dedupe_stream_equals_batch(spark, odd):
     s = posts.stream_dedupe_posts(spark, odd)
     b = spark.read.parquet(f"{odd}/posts.parquet").dropDuplicates(["post_id"])
