@@ -25,7 +25,9 @@ SEED = 3
 EXPECTED = 0.05
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 PASS_BYTES = 32 << 20
-MATCH, MISMATCH, GAP = 2, -1, -1
+MATCH, EDIT = 2, -1
+#: Cost of a missing, added or changed word within a quote: at least two thirds of its words match.
+QUOTE_EDIT = -4
 CELLS_AT_ONCE = 1 << 20
 FILTER = np.uint64((1 << 22) - 1)
 
@@ -52,7 +54,18 @@ class Items:
     possible: np.ndarray
 
 
-def choose_seeds(ids: list, words: np.ndarray, offsets: np.ndarray, frequency: dict[int, float]) -> Items:
+def _rarest_quarter(chance: np.ndarray, quote: int) -> np.ndarray:
+    """For each run of an item, the chance up to which it is among the rarest quarter.
+
+    In items of which a quote can be less than half, that is the rarest quarter of each
+    stretch so short that every quote of ``quote`` words holds a whole one.
+    """
+    stretch = max(1, (quote - SEED + 2) // 2)
+    parts = -(-len(chance) // stretch) if len(chance) + SEED - 1 > 2 * quote else 1
+    return np.concatenate([np.full(len(p), np.quantile(p, 0.25)) for p in np.array_split(chance, parts)])
+
+
+def choose_seeds(ids: list, words: np.ndarray, offsets: np.ndarray, frequency: dict[int, float], quote: int) -> Items:
     """Items with their rare runs; ``frequency`` is each word's share of all words of the documents."""
     shares = np.array([frequency.get(int(w), 0.0) for w in words])
     hashes, item, place, expected = [], [], [], []
@@ -60,7 +73,7 @@ def choose_seeds(ids: list, words: np.ndarray, offsets: np.ndarray, frequency: d
         if b - a < SEED:
             continue
         chance = 1e6 * np.prod([shares[a + k : b - SEED + 1 + k] for k in range(SEED)], axis=0)
-        rare = chance <= max(EXPECTED, np.quantile(chance, 0.25))
+        rare = chance <= np.maximum(max(EXPECTED, np.quantile(chance, 0.25)), _rarest_quarter(chance, quote))
         hashes.append(_runs(words[a:b])[rare])
         place.append(np.flatnonzero(rare))
         item.append(np.full(rare.sum(), i))
@@ -71,17 +84,18 @@ def choose_seeds(ids: list, words: np.ndarray, offsets: np.ndarray, frequency: d
     return Items(ids, words, offsets, hashes[order], item[order], place[order], possible)
 
 
-def align(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def align(texts: np.ndarray, items: np.ndarray, edit: int = EDIT) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of each row of ``texts`` with the same row of ``items``, and where in the text it ends.
 
-    Rows are word hashes; 0 fills a text's row up and 1 an item's.
+    Rows are word hashes; 0 fills a text's row up and 1 an item's. ``edit`` is the score of each
+    missing, added or changed word.
     """
-    slope = (np.arange(texts.shape[1]) * GAP).astype(np.int32)
+    slope = (np.arange(texts.shape[1]) * edit).astype(np.int32)
     before = np.zeros((len(texts), texts.shape[1] + 1), np.int32)
     best, end = np.zeros(len(texts), np.int32), np.zeros(len(texts), np.int64)
     for k in range(items.shape[1]):
-        here = np.where(texts == items[:, k : k + 1], np.int32(MATCH), np.int32(MISMATCH)) + before[:, :-1]
-        np.maximum(here, before[:, 1:] + GAP, out=here)
+        here = np.where(texts == items[:, k : k + 1], np.int32(MATCH), np.int32(edit)) + before[:, :-1]
+        np.maximum(here, before[:, 1:] + np.int32(edit), out=here)
         np.maximum(here, 0, out=here)
         here = np.maximum.accumulate(here - slope, axis=1) + slope  # gaps along the text
         at = here.argmax(axis=1)
@@ -98,8 +112,8 @@ def _fill(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: int)
     return np.where(place < ends[:, None], words[np.minimum(place, len(words) - 1)], np.uint64(filler))
 
 
-def find_items(words: np.ndarray, offsets: np.ndarray, items: Items, least: float) -> list[tuple[int, int, float, int, int]]:
-    """Row, item, similarity, first word and end word of each item that a row of texts holds."""
+def find_items(words: np.ndarray, offsets: np.ndarray, items: Items, least: float, quote: int) -> list[tuple[int, int, float, int, int]]:
+    """Row, item, similarity, first word and end word of each item that a row of texts holds or quotes."""
     runs = _runs(words)
     hits = np.flatnonzero(items.possible[(runs & FILTER).astype(np.int64)])
     first = np.searchsorted(items.seeds, runs[hits])
@@ -125,15 +139,20 @@ def find_items(words: np.ndarray, offsets: np.ndarray, items: Items, least: floa
         texts, wanted = _fill(words, starts[some], ends[some], 0), _fill(items.words, items.offsets[own], items.offsets[own + 1], 1)
         score, end = align(texts, wanted)
         near = score >= least * MATCH * sizes[some]
-        some, score, end = some[near], score[near], end[near] + 1
-        if not len(some):
-            continue
-        backward = _fill(words, starts[some], starts[some] + end, 0)[:, ::-1]
-        _, length = align(backward, _fill(items.words, items.offsets[item[some]], items.offsets[item[some] + 1], 1)[:, ::-1])
-        begin = starts[some] + backward.shape[1] - 1 - length
-        for i, s, a, b in zip(some.tolist(), (score / (MATCH * sizes[some])).tolist(), begin.tolist(), (starts[some] + end).tolist(), strict=True):
-            key, shift = (int(row[i]), int(item[i])), int(offsets[row[i]])
-            found[key] = max(found.get(key, (0.0, 0, 0)), (s, a - shift, b - shift))
+        quoted = ~near & (score >= MATCH * quote)
+        if quoted.any():
+            own_score, end[quoted] = align(texts[quoted], wanted[quoted], QUOTE_EDIT)
+            quoted[quoted] = own_score >= MATCH * quote
+        for kept, edit in ((near, EDIT), (quoted, QUOTE_EDIT)):
+            if not kept.any():
+                continue
+            which, upto = some[kept], end[kept] + 1
+            backward = _fill(words, starts[which], starts[which] + upto, 0)[:, ::-1]
+            _, length = align(backward, _fill(items.words, items.offsets[item[which]], items.offsets[item[which] + 1], 1)[:, ::-1], edit)
+            begin = starts[which] + backward.shape[1] - 1 - length
+            for i, s, a, b in zip(which.tolist(), (score[kept] / (MATCH * sizes[which])).tolist(), begin.tolist(), (starts[which] + upto).tolist(), strict=True):
+                key, shift = (int(row[i]), int(item[i])), int(offsets[row[i]])
+                found[key] = max(found.get(key, (0.0, 0, 0)), (s, a - shift, b - shift))
     return [(*key, *value) for key, value in sorted(found.items())]
 
 
@@ -159,13 +178,15 @@ def _word_shares(docs: DataFrame, wanted: np.ndarray) -> dict[int, float]:
     return {int(wanted[w]): n / total for w, n in sums.items()}
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """Items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold, one row per document and item.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, quote: int = 30) -> DataFrame:
+    """Items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold or quote, one row per document and item.
 
     ``similarity`` is the alignment's score as a share of the item's own: each
-    missing, added or changed word costs. Pairs of ``least`` or more are returned, with
-    the passage's ``first_word`` and ``end_word`` in the document, counting words
-    that hold more than punctuation. Null and empty texts match nothing, nor do items of
+    missing, added or changed word costs. Pairs of ``least`` or more are returned, and those
+    where the document quotes ``quote`` words of an item of any length; in an edited quote two
+    more words must match for each edit. The passage is given by its ``first_word`` and
+    ``end_word`` in the document, counting words that hold more than punctuation, and by
+    their number, ``n_words``. Null and empty texts match nothing, nor do items of
     fewer than three words. Repeated rows of ``docs`` give repeated results;
     other columns are ignored. A benchmark of any size is searched in passes.
     """
@@ -173,17 +194,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     ship_library(spark)
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, similarity double, first_word int, end_word int"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, similarity double, first_word int, end_word int, n_words int"
     found = spark.createDataFrame([], schema)
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
         words, offsets = plain_words(pa.array([r["text"] for r in some], pa.string()))
-        wanted = choose_seeds([r["item_id"] for r in some], words, offsets, _word_shares(docs, words))
-        found = found.unionByName(_search(docs.select("doc_id", "text"), wanted, least, schema))
+        wanted = choose_seeds([r["item_id"] for r in some], words, offsets, _word_shares(docs, words), quote)
+        found = found.unionByName(_search(docs.select("doc_id", "text"), wanted, least, quote, schema))
     return found
 
 
-def _search(docs: DataFrame, items: Items, least: float, schema: str) -> DataFrame:
+def _search(docs: DataFrame, items: Items, least: float, quote: int, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +212,12 @@ def _search(docs: DataFrame, items: Items, least: float, schema: str) -> DataFra
             words, offsets = plain_words(piece.column("text"))
             if len(shared.value.seeds) and len(words) >= SEED:
                 ids = piece.column("doc_id").to_pylist()
-                rows = [(ids[row], shared.value.ids[item], *rest) for row, item, *rest in find_items(words, offsets, shared.value, least)]
+                found = find_items(words, offsets, shared.value, least, quote)
+                rows = [(ids[row], shared.value.ids[item], similarity, first, end, end - first) for row, item, similarity, first, end in found]
                 if rows:
                     columns = zip(*rows, strict=True)
-                    kinds = (piece.schema.field("doc_id").type, None, pa.float64(), pa.int32(), pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "similarity", "first_word", "end_word"])
+                    kinds = (piece.schema.field("doc_id").type, None, pa.float64(), pa.int32(), pa.int32(), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "similarity", "first_word", "end_word", "n_words"])
 
     return docs.mapInArrow(search, schema)
 

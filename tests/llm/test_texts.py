@@ -78,6 +78,30 @@ def test_leaks_are_found_when_edited(spark):
     assert find_leaks(documents(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_quotes_of_long_items_are_leaks(spark):
+    rng = random.Random(6)
+    items = [(i, sentence(rng, 400)) for i in range(4)]
+    rows, planted = [(i, sentence(rng, 500)) for i in range(20)], {}
+    for i, (start, n) in enumerate([(0, 150), (130, 150), (250, 150), (77, 40), (360, 40), (200, 20), (10, 12)]):
+        words = items[i % 4][1].split()[start : start + n]
+        if i == 1:
+            words[50:100:10] = ["edit"] * 5
+        before = rng.randint(0, 90)
+        rows.append((100 + i, f"{sentence(rng, before)} {' '.join(words)} {sentence(rng, 90)}"))
+        if n >= 30:
+            planted[100 + i, i % 4] = (before, n)
+    # two quotes with other words between them: the passage is one of them, not the words between
+    apart = items[0][1].split()
+    rows.append((200, " ".join(apart[:40] + sentence(rng, 60).split() + apart[100:150])))
+    planted[200, 0] = (100, 50)
+    got = {(r["doc_id"], r["item_id"]): r for r in find_leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert set(got) == set(planted)
+    for key, (first, n) in planted.items():
+        r = got[key]
+        assert r["similarity"] < 0.5 and r["n_words"] == r["end_word"] - r["first_word"]
+        assert abs(r["first_word"] - first) <= 3 and abs(r["n_words"] - n) <= 4
+
+
 def test_toxicity_ignores_groups_and_learns_insults(spark):
     """Insults are made-up words; groups are mentioned more often in toxic texts, which must not count."""
     rng = random.Random(2)
