@@ -18,6 +18,8 @@ SLICE_BYTES = 4 << 20
 SPACES = " \t\n\v\f\r"
 PUNCTUATION = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…"
 IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -47,6 +49,31 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return coded.indices.to_numpy(zero_copy_only=False), before[starts], coded.dictionary
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after another, and where each begins; null texts have none."""
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]] if offsets[-1] > offsets[0] else np.empty(0, np.uint8)
+    return data, (offsets - offsets[0])[:-1]
+
+
+def byte_words(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Words made of the bytes that ``inside`` (256 booleans) marks, with A-Z in lower case.
+
+    Takes what ``text_bytes`` gives. Returns the words in order, as numbers, the
+    rows and bytes where they begin, and the distinct words. ``words[number]`` is the word.
+    """
+    held = inside[data]
+    starts = held.copy()
+    starts[1:] &= ~held[:-1]
+    first = at[at < len(data)]
+    starts[first] = held[first]
+    places = np.flatnonzero(starts)
+    offsets = np.append(np.flatnonzero(starts[held]), np.count_nonzero(held)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[held]])]).dictionary_encode()
+    return words.indices.to_numpy(zero_copy_only=False), np.searchsorted(at, places, "right") - 1, places, words.dictionary
+
+
 def count_words(texts: pa.Array) -> np.ndarray:
     """Words between ASCII white space in each text; null texts have none."""
     texts = pc.fill_null(texts, "").cast(pa.binary())
