@@ -31,7 +31,8 @@ def components(links: DataFrame) -> DataFrame:
     now, before = cut_lineage(pairs), None
     while True:
         now = _lowest_neighbours(_lowest_neighbours(now, smaller_only=False), smaller_only=True)
-        state = now.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.sum("b")).first()
+        # checksums that hold for ids of any kind and size
+        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1)))).first()
         if state == before:
             break
         before = state

@@ -36,6 +36,13 @@ def test_components(spark, links):
     assert got == groups(linked, [(a, b) for a, b in links if a != b])
 
 
+@pytest.mark.parametrize("name", [lambda i: 2**62 + i, lambda i: f"page-{i:03}"])
+def test_components_of_ids_of_any_kind(spark, name):
+    links = [(name(i), name(i + k)) for i in range(0, 60, 3) for k in (1, 2)]
+    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, ["a", "b"])).collect()}
+    assert got == {name(i + k): name(i) for i in range(0, 60, 3) for k in range(3)}
+
+
 def edited(rng, text, share):
     return " ".join(rng.choice(WORDS) if rng.random() < share else w for w in text.split())
 
