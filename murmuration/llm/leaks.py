@@ -28,6 +28,8 @@ PASS_BYTES = 32 << 20
 MATCH, EDIT = 2, -1
 #: Cost of a missing, added or changed word within a quote: at least two thirds of its words match.
 QUOTE_EDIT = -4
+#: Words that must match in any case: fewer in a row also meet by chance. Shorter items must occur whole.
+EVIDENCE = 8
 CELLS_AT_ONCE = 1 << 20
 FILTER = np.uint64((1 << 22) - 1)
 
@@ -138,7 +140,7 @@ def find_items(words: np.ndarray, offsets: np.ndarray, items: Items, least: floa
         own = item[some]
         texts, wanted = _fill(words, starts[some], ends[some], 0), _fill(items.words, items.offsets[own], items.offsets[own + 1], 1)
         score, end = align(texts, wanted)
-        near = score >= least * MATCH * sizes[some]
+        near = score >= MATCH * np.maximum(least * sizes[some], np.minimum(sizes[some], EVIDENCE))
         quoted = ~near & (score >= MATCH * quote)
         if quoted.any():
             own_score, end[quoted] = align(texts[quoted], wanted[quoted], QUOTE_EDIT)
@@ -182,7 +184,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, quote:
     """Items of ``benchmark`` (item_id, text) that ``docs`` (doc_id, text) hold or quote, one row per document and item.
 
     ``similarity`` is the alignment's score as a share of the item's own: each
-    missing, added or changed word costs. Pairs of ``least`` or more are returned, and those
+    missing, added or changed word costs. Pairs of ``least`` or more are returned if at least eight
+    words match or the item, when shorter, occurs whole; and those
     where the document quotes ``quote`` words of an item of any length; in an edited quote two
     more words must match for each edit. The passage is given by its ``first_word`` and
     ``end_word`` in the document, counting words that hold more than punctuation, and by

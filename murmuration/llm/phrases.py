@@ -231,8 +231,11 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, top: in
     inside = candidates.where("words > 2").select("lang", "a", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     apart = scored.join(inside, ["lang", "phrase"], "left").where("longer IS NULL OR CAST(longer AS DECIMAL(19)) * 100 < CAST(a AS DECIMAL(19)) * 80")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    listed = apart.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = apart.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.expr(f"pmod(hash(phrase), {parts})").alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # a language's phrases are first thinned out in parts
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        listed = listed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     totals = found.where("words = 0").select("lang", "n")
     return listed.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.words import SPACES, count_words, slices
+from murmuration.llm.words import SPACES, count_words, slices, text_spans
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
 
@@ -140,8 +140,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joined = packed.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash")), "left")
 
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        done = [without_runs(t, [(r["line"], r["lines"]) for r in own or []]) for t, own in zip(texts.to_pylist(), runs.to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays([pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int32())], ["text", "removed"])
+        left, removed = [pa.array([], pa.string())], [pa.array([], pa.int32())]
+        for span in text_spans(texts):
+            some = zip(texts.slice(*span).to_pylist(), runs.slice(*span).to_pylist(), strict=True)
+            done = [without_runs(t, [(r["line"], r["lines"]) for r in own or []]) for t, own in some]
+            left.append(pa.array([t for t, _ in done], pa.string()))
+            removed.append(pa.array([n for _, n in done], pa.int32()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(left), pa.concat_arrays(removed)], ["text", "removed"])
 
     done = joined.withColumn("cut", F.arrow_udf(cut, "text string, removed int")("row.text", "runs"))
     return done.select(*(F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in kept), F.col("cut.removed").alias("lines_removed"))

@@ -139,7 +139,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
         return [pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], pa.int64())]
 
     found = cut_lineage(_read(spark, path, {"ids_crc32": "long"}, checksums))
-    number = [F.regexp_extract("path", pattern, 1).cast("int") for pattern in (r"part-(\d+)", r"-c(\d+)\D*$")]
+    number = [F.regexp_extract("path", pattern, 1).cast("int") for pattern in (r"part-(\d+)[^/]*$", r"-c(\d+)[^\d/]*$")]
     earlier = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     files = found.groupBy("path").agg(F.sum("n_tokens").alias("n")).select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return found.join(files, "path").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.words import PUNCTUATION, slices, split_words
+from murmuration.llm.words import PUNCTUATION, slices, split_words, text_spans
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
 
@@ -171,15 +171,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, featu
             rows, found = text_features(pa.array([*given, *itertools.chain(*copies)], pa.string()), names)
             lists = [x.tolist() for x in np.split(found, np.searchsorted(rows, np.arange(1, len(owner))))]
             yield pa.RecordBatch.from_arrays([
-                piece.column("doc_id").take(owner), pa.array(lists, pa.list_(pa.int32())), piece.column("toxic").take(owner),
+                piece.column("row").take(owner), pa.array(lists, pa.list_(pa.int32())), piece.column("toxic").take(owner),
                 pa.array(np.arange(len(owner)) >= len(given)),
-            ], ["doc_id", "found", "toxic", "swapped"])
+            ], ["row", "found", "toxic", "swapped"])
 
-    kind = dict(picked.dtypes)["doc_id"]
-    rows = picked.mapInArrow(chosen, f"doc_id {kind}, found array<int>, toxic int, swapped boolean").collect()
-    rows.sort(key=lambda r: (r["swapped"], str(r["doc_id"]), r["found"]))
-    original = {r["doc_id"]: i for i, r in enumerate(rows) if not r["swapped"]}
-    pairs = np.array([(original[r["doc_id"]], i) for i, r in enumerate(rows) if r["swapped"]], np.int64).reshape(-1, 2)
+    rows = picked.withColumn("row", F.monotonically_increasing_id()).mapInArrow(chosen, "row long, found array<int>, toxic int, swapped boolean").collect()
+    rows.sort(key=lambda r: (r["swapped"], r["found"], r["toxic"], r["row"]))
+    original = {r["row"]: i for i, r in enumerate(rows) if not r["swapped"]}
+    pairs = np.array([(original[r["row"]], i) for i, r in enumerate(rows) if r["swapped"]], np.int64).reshape(-1, 2)
     labels = np.array([np.nan if r["swapped"] else r["toxic"] for r in rows], float)
     weights, intercept = fit_weights([np.array(r["found"], np.int64) for r in rows], labels, pairs, len(names), fairness)
     used = np.flatnonzero(weights)
@@ -194,7 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ship_library(docs.sparkSession)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+        return pa.array(np.concatenate([np.empty(0), *(model.scores(texts.slice(*span)) for span in text_spans(texts))]))
 
     scored = docs.drop("score", "predicted").withColumn("score", F.arrow_udf(score, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

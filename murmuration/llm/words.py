@@ -22,15 +22,20 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def text_spans(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of pieces of about ``size`` bytes (one row at least) that make up a column."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+        if b > a:
+            yield a, b - a
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``size`` bytes of text (one row at least)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // size
-        cuts = np.flatnonzero(np.diff(piece)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if b > a:
-                yield batch.slice(a, b - a)
+        for span in text_spans(batch.column("text"), size):
+            yield batch.slice(*span)
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:

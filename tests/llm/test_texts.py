@@ -5,14 +5,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from murmuration.llm.leaks import find_leaks
+from murmuration.llm.leaks import align, find_leaks
 from murmuration.llm.mixture_shards import mixture_shards
 from murmuration.llm.pieces import PieceModel, encode_pieces
-from murmuration.llm.toxicity import fit_toxicity, score_toxicity, swap_groups
-from tests.llm.rows import documents, odd_rows, sentence
+from murmuration.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, swap_groups
+from murmuration.llm.words import plain_words
+from tests.llm.rows import WORDS, documents, odd_rows, sentence
 
 
 def test_segmentations_match_trying_all(spark):
@@ -78,6 +80,34 @@ def test_leaks_are_found_when_edited(spark):
     assert find_leaks(documents(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_short_items_must_occur_whole(spark):
+    docs = documents(spark, [(1, "A note on the capital of France and its parks."), (2, "They ask: what is the capital of France?")])
+    benchmark = spark.createDataFrame([(1, "What is the capital of France")], "item_id long, text string")
+    assert [r["doc_id"] for r in find_leaks(docs, benchmark).collect()] == [2]
+
+
+def test_seeds_miss_few_of_all_alignments(spark):
+    """Copies with up to every third word changed, against aligning every item with every text."""
+    rng = random.Random(12)
+    items = [sentence(rng, rng.randint(15, 50)) for _ in range(30)]
+    rows = []
+    for i in range(150):
+        share = rng.choice([0, 0.05, 0.1, 0.2, 0.3])
+        copy = [w if rng.random() >= share else rng.choice(WORDS) for w in items[i % 30].split()]
+        rows.append((i, " ".join([sentence(rng, 40), *copy, sentence(rng, 40)])))
+    texts, wanted = ([plain_words(pa.array([t]))[0] for t in some] for some in ([t for _, t in rows], items))
+    held = set()
+    for i, own in enumerate(texts):
+        filled = np.ones((len(items), max(map(len, wanted))), np.uint64)
+        for k, words in enumerate(wanted):
+            filled[k, : len(words)] = words
+        score, _ = align(np.repeat(own[None], len(items), axis=0), filled)
+        held |= {(i, k) for k, words in enumerate(wanted) if score[k] >= len(words)}
+    found = find_leaks(documents(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert len(held) > 100 and got <= held and len(got) >= 0.95 * len(held)
+
+
 def test_quotes_of_long_items_are_leaks(spark):
     rng = random.Random(6)
     items = [(i, sentence(rng, 400)) for i in range(4)]
@@ -130,6 +160,28 @@ def test_toxicity_ignores_groups_and_learns_insults(spark):
     assert agreed.agg({"score": "max"}).first()[0] < 0.1
 
 
+def test_toxicity_of_documents_that_share_an_id(spark):
+    """They count like documents of their own, each swapped copy held against its own text. The insult is a made-up word."""
+    rng = random.Random(4)
+    texts = [f"{sentence(rng, 10)} {'muslims' if i % 3 else 'people'} {'grumpf' if i % 2 else 'fine'}" for i in range(200)]
+    models = []
+    for shared in (True, False):
+        ids = [i % 2 if shared else i for i in range(200)]
+        labels = spark.createDataFrame(sorted({(k, k % 2) for k in ids}), "doc_id long, toxic int")
+        docs = documents(spark, list(zip(ids, texts, strict=True)))
+        models.append(fit_toxicity(docs, labels))
+    scores = [m.scores(pa.array(texts)) for m in models]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
+def test_large_batches_are_scored_in_pieces(spark):
+    """Scores are those of each text alone, however many a batch holds."""
+    model = ToxicityModel(("bad", "ba*"), np.array([1.0, 0.5]), -1.0)
+    texts = ["bad " * 300_000, "good", None, "", *["so bad"] * 5] * 4
+    got = {r["doc_id"]: r["score"] for r in score_toxicity(documents(spark, list(enumerate(texts))), model).collect()}
+    assert [got[i] for i in range(len(texts))] == [model.scores(pa.array([t], pa.string()))[0] for t in texts]
+
+
 def test_groups_are_swapped_within_their_list():
     assert swap_groups("no group") == []
     copies = swap_groups("Some Women, and jews.")

@@ -58,6 +58,13 @@ def test_files_hold_every_document_in_order(spark, tokenizer):
     assert {r["doc_id"]: r["ids"] for r in token_files.read_token_files(spark, path).collect()} == ids
 
 
+def test_files_keep_their_order_in_a_numbered_folder(spark, tokenizer):
+    path = f"{fresh_path(spark, 'run')}/part-7-c9"
+    token_files.write_token_files(documents(spark, [(i, "a few words " * i) for i in range(300)]), path, end_id=2)
+    got = {r["doc_id"]: r["start"] for r in token_files.token_file_index(spark, path).collect()}
+    assert sorted(got, key=got.get) == list(range(300))
+
+
 def test_no_documents_give_empty_results(spark):
     none = documents(spark, [])
     path = fresh_path(spark, "tokens")
