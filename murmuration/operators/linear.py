@@ -309,7 +309,8 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
     made with) sets how many passes run side by side, whatever the number of
     rows, and is stored with the result.
 
-    Returns the updated models and, per model, the confusion counts
+    Returns the updated models (``meta["shrink"]``: the factor by which the pass
+    shrank all earlier weights) and, per model, the confusion counts
     ``[cm00, cm04, cm40, cm44]`` of scoring the rows before the pass (zeros
     unless ``score_first``).
     """
@@ -345,15 +346,17 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
         meta = metas.loc[mi]
         k = int(meta["k"])
         w = model.w.copy()
+        shrink = 1.0
         if model.kind == "sgd":
             # each shard's weights are scale_s * w0 + delta_s; average over the shards that saw rows
-            w *= float(meta["scale"]) / k
+            shrink = float(meta["scale"]) / k
+            w *= shrink
         d = deltas[deltas["model"] == mi]
         if len(d):
             w += np.bincount(d["idx"].to_numpy(), weights=d["delta"].to_numpy(), minlength=model.n_features) / k
         b = float(meta["b"]) / k
         t = model.t + (int(meta["n"]) if model.kind == "sgd" else 0)
-        out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, s, model.classes))
+        out.append(LinearModel(model.kind, model.n_features, w, b, t, model.alpha, model.c, s, model.classes, {"shrink": shrink}))
         counts.append([int(meta[c]) for c in ("cm00", "cm04", "cm40", "cm44")])
     return out, counts
 

@@ -219,19 +219,17 @@ def documents_nb_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality(scored.withColumn("g", F.lit(1)), ["g"]).select("n_rows", *COUNT_COLUMNS, "accuracy", "f1_0", "f1_4")
 
 
-def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "nb_versions") -> DataFrame:
-    """Naive Bayes committed batch by batch; version b holds the sums over batches 1..b.
+def commit_nb_batches(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "nb_versions") -> tuple[str, list[int]]:
+    """Learn every batch that the store lacks; returns the store's folder and its versions in order.
 
-    Versions are stored as per-batch additive deltas, written in one job
-    partitioned by version (dynamic overwrite, so a retried version is
-    replaced, not duplicated) and then committed in batch order by marker
-    files. A rerun on the same input skips committed batches and resumes after the
-    last one; other input starts a run of its own.
-    Reading version b adds the deltas of versions <= b.
+    Version b holds the sums over batches 1..b. Versions are stored as per-batch
+    additive deltas, written in one job partitioned by version (dynamic
+    overwrite, so a retried version is replaced, not duplicated) and then
+    committed in batch order by marker files. Other input starts a store of its own.
     """
     root = root or model_store.default_root(spark)
     base = f"{root.rstrip('/')}/{name}-{fs.fingerprint(spark, table_path(data_dir, 'posts'))}"
-    all_batches = [r[0] for r in read_posts(spark, data_dir, ["batch_no"]).select("batch_no").distinct().orderBy("batch_no").collect()]
+    all_batches = [r[0] for r in read_table(spark, data_dir, "posts").select("batch_no").distinct().orderBy("batch_no").collect()]
     done = {int(n[1:]) for n in fs.list_names(spark, f"{base}/_commits") if n[1:].isdigit()}
     pending = [b for b in all_batches if b not in done]
     if pending:
@@ -243,7 +241,15 @@ def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = Non
         c.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/class_rows")
         for b in pending:
             fs.write_text(spark, f"{base}/_commits/v{b}", "{}")
-    committed = sorted(done | set(pending))
+    return base, sorted(done | set(pending))
+
+
+def nb_model_versions(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "nb_versions") -> DataFrame:
+    """Naive Bayes committed batch by batch; version b holds the sums over batches 1..b.
+
+    A rerun on the same input skips committed batches and resumes after the last one.
+    """
+    base, committed = commit_nb_batches(spark, data_dir, root, name)
     versions = spark.createDataFrame([(int(b),) for b in committed], "version bigint")
     w = spark.read.parquet(f"{base}/weights").filter(F.col("version").isin(*committed))
     c = spark.read.parquet(f"{base}/class_rows").filter(F.col("version").isin(*committed))

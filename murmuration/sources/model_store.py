@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmuration.session import work_path
 from murmuration.sources import fs
@@ -85,6 +86,13 @@ def save(spark: SparkSession, root: str, name: str, version: int, parts: dict[st
     return path
 
 
+def parquet_bytes(frame: pd.DataFrame, schema: pa.Schema | None = None) -> bytes:
+    """A model-sized table as the content of one Parquet file."""
+    buf = io.BytesIO()
+    pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False), buf)
+    return buf.getvalue()
+
+
 def save_frames(spark: SparkSession, root: str, name: str, version: int, parts: dict[str, pd.DataFrame], meta: dict,
                 schemas: dict[str, pa.Schema] | None = None) -> str:
     """Commit a version whose parts are model-sized tables already held by the driver.
@@ -94,14 +102,31 @@ def save_frames(spark: SparkSession, root: str, name: str, version: int, parts:
     """
     path = version_path(root, name, version)
     for part, pdf in parts.items():
-        table = pa.Table.from_pandas(pdf, schema=(schemas or {}).get(part), preserve_index=False)
-        buf = io.BytesIO()
-        pq.write_table(table, buf)
-        fs.write_bytes(spark, f"{path}/{part}/part-00000.parquet", buf.getvalue())
+        fs.write_bytes(spark, f"{path}/{part}/part-00000.parquet", parquet_bytes(pdf, (schemas or {}).get(part)))
     fs.write_text(spark, f"{path}/{META}", _committed(spark, root, name, version, parts, meta))
     return path
 
 
+def save_changes(spark: SparkSession, root: str, name: str, versions: list[int], parts: dict[str, DataFrame], meta: dict) -> None:
+    """Commit several versions in order, each stored as what it adds to the one before.
+
+    The last column of a part holds amounts; rows equal in the columns before it
+    add up. ``version`` tells which version a row belongs to. Reading a version
+    sums the rows up to it, so each batch is written once, whatever follows.
+    """
+    base = f"{root.rstrip('/')}/{name}/changes-{_generation(spark, root, name)}"
+    for part, df in parts.items():
+        df.repartition("version").write.mode("overwrite").partitionBy("version").parquet(f"{base}/{part}")
+    for version in sorted(versions):
+        text = _committed(spark, root, name, version, parts, {**meta, "changes": base})
+        fs.write_text(spark, f"{version_path(root, name, version)}/{META}", text)
+
+
+def _summed(changes: DataFrame, version: int) -> DataFrame:
+    *keys, amount = [c for c in changes.columns if c != "version"]
+    return changes.where(F.col("version") <= version).groupBy(*keys).agg(F.sum(amount).alias(amount))
+
+
 def read_meta(spark: SparkSession, root: str, name: str, version: int) -> dict:
     return json.loads(fs.read_text(spark, f"{version_path(root, name, version)}/{META}"))
 
@@ -114,6 +139,8 @@ def load(spark: SparkSession, root: str, name: str, version: int | None = None)
             raise FileNotFoundError(f"no committed version of model {name!r} under {root}")
     path = version_path(root, name, version)
     meta = json.loads(fs.read_text(spark, f"{path}/{META}"))
+    if "changes" in meta:
+        return {p: _summed(spark.read.parquet(f"{meta['changes']}/{p}"), version) for p in meta["parts"]}, meta
     parts = {p: spark.read.parquet(f"{path}/{p}") for p in meta["parts"]}
     return parts, meta
 

@@ -35,8 +35,8 @@ def vector(text, d=2**18):
     return {k: c / norm for k, c in counts.items()}
 
 
-def distinct_posts(data_dir):
-    return duckdb.sql(f"SELECT DISTINCT ON (post_id) * FROM '{data_dir}/posts.parquet'").df()
+def distinct_posts(data_dir, files="posts.parquet"):
+    return duckdb.sql(f"SELECT DISTINCT ON (post_id) * FROM '{data_dir}/{files}'").df()
 
 
 def nb_scores(train_vecs, train_labels, test_vecs, d=2**18, alpha=1.0):
