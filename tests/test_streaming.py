@@ -7,12 +7,14 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from murmuration.plans import feed
 from murmuration.sources import model_store
 from murmuration.sources.envelopes import decode_records
 from murmuration.streaming import ingest, learn, posts
-from murmuration.streaming.common import LINE_SCHEMA, POST_SCHEMA, file_stream, read_epochs
+from murmuration.streaming.common import LINE_SCHEMA, POST_SCHEMA, file_stream, read_epochs, window_no
+from tests import brute
 
 
 def land(pdf: pd.DataFrame, folder: str, name: str) -> None:
@@ -89,6 +91,7 @@ def test_dedupe_stream_equals_batch(spark, odd):
     b = spark.read.parquet(f"{odd}/posts.parquet").dropDuplicates(["post_id"])
     assert s.count() == b.count() == s.select("post_id").distinct().count()
 
+
 def landed_lines(sf, n):
     lines = duckdb.sql(f"SELECT line_id, arrived_at, value FROM '{sf}/feed_lines.parquet' ORDER BY arrived_at, line_id LIMIT {n}").df()
     lines["arrived_at"] = pd.to_datetime(lines["arrived_at"]).dt.tz_convert("UTC").dt.tz_localize(None)
@@ -115,3 +118,33 @@ def test_windows_cut_by_files_and_a_restart_count_once(spark, sf0001):
     raw = spark.read.schema(LINE_SCHEMA).parquet(os.path.join(root, "one"))
     fresh = raw.join(feed.resent_lines(raw).select("line_id"), "line_id", "left_anti")
     assert sum(results[0][1]) == decode_records(fresh).count()
+
+
+def test_drift_scores_each_window_before_learning_it(spark, sf001, sf0001):
+    """Over three files with a restart between; Naive Bayes against training anew before every window."""
+    lines = landed_lines(sf001, 30)
+    root = tempfile.mkdtemp(prefix="drift-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    frozen = learn.frozen_models(spark, sf0001)
+    for k, (a, b) in enumerate([(0, 7), (7, 16), (16, len(lines))]):
+        land(lines.iloc[a:b], landing, f"part{k}")
+        if k:
+            learn.compare_stream(file_stream(spark, landing, LINE_SCHEMA, max_files=1), *frozen, out, f"{root}/ckpt", close=k == 2)
+    got = {(r.batch_no, r.classifier): r for r in read_epochs(spark, f"{out}/drift_log", learn.DRIFT_SCHEMA).collect()}
+
+    raw = spark.read.schema(LINE_SCHEMA).parquet(landing)
+    fresh = raw.join(feed.resent_lines(raw).select("line_id"), "line_id", "left_anti").withColumn("batch_no", window_no(F.col("arrived_at")))
+    records = decode_records(fresh, ["batch_no"]).where("label IN (0, 4)").toPandas()
+    p = brute.distinct_posts(sf0001)
+    p = p[p.label.isin([0, 4]) & (p.batch_no <= 120)]
+    posted = [brute.vector(t) for t in p.text]
+    expected = {}
+    for b, own in records.groupby("batch_no"):
+        before = records[records.batch_no < b]
+        if before.label.nunique() == 2:
+            vectors, labels = [brute.vector(t) for t in own.text], list(own.label)
+            models = (([brute.vector(t) for t in before.text], list(before.label)), (posted, list(p.label.astype(int))))
+            right = [sum(s[2] == y for s, y in zip(brute.nb_scores(*m, vectors), labels)) for m in models]
+            expected[b] = (len(own), *(n / len(own) for n in right))
+    assert {b: (r.n_rows, r.stream_accuracy, r.frozen_accuracy) for (b, c), r in got.items() if c == "NB"} == expected and len(expected) > 3
+    assert len(got) == 3 * len(expected) and all(r.difference == r.stream_accuracy - r.frozen_accuracy for r in got.values())
