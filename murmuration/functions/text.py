@@ -33,7 +33,8 @@ STOP_WORDS = (
 
 # Unicode white space as Python's str.split() sees it: separators (Zs, Zl, Zp),
 # TAB..CR, the information separators U+001C..U+001F and NEL (U+0085).
-WHITESPACE_SPLIT = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+"
+WHITESPACE = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
+WHITESPACE_SPLIT = WHITESPACE + "+"
 
 # A token survives only when it consists of letters and numbers.
 ALNUM_TOKEN = r"^[\p{L}\p{N}]+$"

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmuration.functions.text import WHITESPACE
+
 ENVELOPE_SCHEMA = "map<string, variant>"
 RECORD_COLUMNS = ["line_id", "pos", "key", "label", "text"]
 
@@ -31,7 +33,7 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 def is_blank(value: Column) -> Column:
     """Empty or only white space (null counts as empty)."""
-    return F.coalesce(value, F.lit("")).rlike(r"^[\s\p{Z}]*$")
+    return F.coalesce(value, F.lit("")).rlike(f"^{WHITESPACE}*$")
 
 
 def parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:

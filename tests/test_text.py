@@ -37,3 +37,11 @@ def test_cleaning_cases(spark):
 def test_terms_drop_single_characters(spark):
     df = spark.createDataFrame([("x 2 b4 2009 ab",)], "t string")
     assert df.select(terms(F.col("t")).alias("t")).first().t == ["b4", "2009", "ab"]
+
+
+def test_blank_texts_are_those_without_words(spark):
+    from murmuration.sources.envelopes import is_blank
+
+    texts = [None, "", " \t\r\n", "\x1c\x1d\x1e\x1f\x85", "\u2028\u3000\xa0", "a", " . ", "\u200b"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(is_blank(F.col("t")).alias("b")).collect()
+    assert [r.b for r in got] == [not (t or "").split() for t in texts]
