@@ -10,6 +10,11 @@ lines, numbered from 1 at the stream's start; a micro-batch may hold several.
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
+from threading import Event
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +47,63 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
     return r.parquet(path)
 
 
-def run_stream(df: DataFrame, handler, checkpoint: str, available_now: bool = True, interval: str = "5 seconds",
-               timeout_s: float | None = None):
+def run_stream(df: DataFrame, handler, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"):
     """Run ``handler(batch_df, epoch_id)`` on every micro-batch.
 
     With ``available_now`` the query processes what has landed and stops.
-    Otherwise it triggers every ``interval``; with ``timeout_s`` it is
-    stopped after that many seconds, else it keeps running and is returned.
+    Otherwise it triggers every ``interval``, keeps running and is returned.
     """
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     q = w.start()
     if available_now:
         q.awaitTermination()
-    elif timeout_s is not None:
-        q.awaitTermination(timeout_s)
-        q.stop()
     return q
 
 
+@dataclass(frozen=True)
+class TimeLimit:
+    """How long a run lasts, how often it looks for input, and whether it ends early once none is left."""
+
+    seconds: float = 820
+    interval: str = "1 second"
+    until_idle: bool = False
+
+
+def run_for(df: DataFrame, handler, checkpoint: str, limit: TimeLimit) -> bool:
+    """Run ``handler(batch_df, epoch_id)`` on every micro-batch until the time limit; return whether no input was left.
+
+    The micro-batch in hand at the limit is finished and committed. A later one is
+    turned away before it does anything, and the next run on the same checkpoint
+    begins with it. Every run lets one micro-batch through, however short the limit.
+    """
+    ends = time.monotonic() + limit.seconds
+    let_through, turned_away = Event(), Event()
+
+    def in_time(batch: DataFrame, epoch: int) -> None:
+        if let_through.is_set() and time.monotonic() >= ends:
+            turned_away.set()
+            raise TimeoutError("the run has reached its time limit")
+        let_through.set()
+        handler(batch, epoch)
+
+    query = run_stream(df, in_time, checkpoint, available_now=False, interval=limit.interval)
+    try:
+        while not query.awaitTermination(0.1):
+            status = query.status
+            resting = status["message"].startswith("Waiting") and not status["isTriggerActive"]
+            idle = resting and not status["isDataAvailable"]
+            if (resting and time.monotonic() >= ends) or (idle and limit.until_idle):
+                query.stop()
+                return idle
+    except StreamingQueryException:
+        if not turned_away.is_set():
+            raise
+    finally:
+        query.stop()
+    return False
+
+
 def write_epoch(df: DataFrame, base: str, epoch: int, fmt: str = "parquet") -> None:
     """Replace the output of one micro-batch."""
     df.write.mode("overwrite").format(fmt).save(f"{base.rstrip('/')}/epoch={epoch}")
@@ -117,7 +160,8 @@ def _held_before(spark: SparkSession, state: str, epoch: int) -> DataFrame | Non
     return spark.read.parquet(f"{state}/waiting/epoch={max(earlier)}") if earlier else None
 
 
-def run_whole_windows(lines: DataFrame, read, process, state: str, checkpoint: str, available_now: bool = True, close: bool = False):
+def run_whole_windows(lines: DataFrame, read, process, state: str, checkpoint: str, available_now: bool = True, close: bool = False,
+                      limit: TimeLimit | None = None):
     """Run a stream so that ``process(records, epoch)`` sees every arrival window (``batch_no``) once and whole.
 
     A window may arrive in several micro-batches, so the newest one waits under
@@ -125,6 +169,8 @@ def run_whole_windows(lines: DataFrame, read, process, state: str, checkpoint: s
     micro-batch's records. Where ``process`` returns False, its records wait on.
     With ``close`` the last window is processed too when an ``available_now`` run
     ends; if input goes on later, closing again replaces what this wrote.
+    With ``limit`` the run ends by itself and returns whether no input was left;
+    only then is it closed.
     """
     spark = lines.sparkSession
 
@@ -139,7 +185,11 @@ def run_whole_windows(lines: DataFrame, read, process, state: str, checkpoint: s
             whole = F.lit(False)
         write_epoch(records.filter(~whole), f"{state}/waiting", epoch)
 
-    query = run_stream(lines, lambda batch, epoch: advance(read(batch, epoch), epoch), checkpoint, available_now)
-    if close and available_now:
+    handle = lambda batch, epoch: advance(read(batch, epoch), epoch)
+    if limit is not None:
+        result = ended = run_for(lines, handle, checkpoint, limit)
+    else:
+        result, ended = run_stream(lines, handle, checkpoint, available_now), available_now
+    if close and ended:
         advance(None, CLOSING)
-    return query
+    return result
