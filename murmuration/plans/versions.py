@@ -12,30 +12,26 @@ from __future__ import annotations
 import json
 import math
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality
 from murmuration.operators import linear as lin
-from murmuration.operators.features import VECTOR_TYPE, feature_rows
+from murmuration.operators.batch_pass import BatchState, learn_batches
+from murmuration.operators.features import feature_rows
 from murmuration.operators.naive_bayes import MAX_BROADCAST_ROWS, argmax_class
 from murmuration.plans.classify import commit_nb_batches
 from murmuration.plans.common import CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled, post_vectors
 from murmuration.plans.linear import TRAIN_SHARDS
-from murmuration.session import fresh_path
 from murmuration.sources import fs, model_store
 from murmuration.sources.tables import read_table, table_path
 
 LINEAR = ("pa", "sgd")
-CHANGE_SCHEMA = pa.schema([("kind", pa.string()), ("idx", pa.int32()), ("change", pa.float64())])
 
 
 def _linear_store(spark: SparkSession, data_dir: str, root: str) -> tuple[str, dict[int, dict]]:
     """Folder of the linear classifiers' versions for this input, and each committed version's settings."""
-    base = f"{root.rstrip('/')}/linear_versions-{fs.fingerprint(spark, table_path(data_dir, 'posts'))}"
+    base = f"{root.rstrip('/')}/linear_batches-{fs.fingerprint(spark, table_path(data_dir, 'posts'))}"
     names = [n for n in fs.list_names(spark, f"{base}/_commits") if n[1:].isdigit()]
     return base, {int(n[1:]): json.loads(fs.read_text(spark, f"{base}/_commits/{n}")) for n in names}
 
@@ -60,9 +56,8 @@ def _last_models(spark: SparkSession, base: str, done: dict[int, dict]) -> list[
 def commit_linear_batches(spark: SparkSession, data_dir: str, root: str | None = None, upto: int | None = None) -> tuple[str, dict[int, dict]]:
     """Learn, in order, the batches that the store lacks (up to number ``upto``), committing one version after each.
 
-    Goes on from the last committed version, whichever application made it. Each
-    batch is one distributed pass of both linear classifiers; only the present
-    weights are in memory. Returns the store's folder and its versions.
+    Goes on from the last committed version, whichever application made it. All
+    missing batches take one distributed pass. Returns the store's folder and its versions.
     """
     root = root or model_store.default_root(spark)
     base, done = _linear_store(spark, data_dir, root)
@@ -70,33 +65,19 @@ def commit_linear_batches(spark: SparkSession, data_dir: str, root: str | None =
     pending = sorted(r[0] for r in present.collect() if r[0] > max(done, default=-1) and (upto is None or r[0] <= upto))
     if not pending:
         return base, done
-    path = fresh_path(spark, "batch-vectors")
     rows = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(pending[0], pending[-1]))
-    rows.repartition("batch_no").write.partitionBy("batch_no").parquet(path)
-    models, scales = _last_models(spark, base, done), {k: done[max(done)][k]["scale"] if done else 1.0 for k in LINEAR}
-    for b in pending:
-        before = [m.w for m in models]
-        if fs.exists(spark, f"{path}/batch_no={b}"):  # a batch may hold no labelled post
-            batch = spark.read.schema(f"post_id long, label int, vec {VECTOR_TYPE.simpleString()}").parquet(f"{path}/batch_no={b}")
-            models, _ = lin.multi_pass(models, batch, "post_id", TRAIN_SHARDS)
-        frames = []
-        for m, old in zip(models, before, strict=True):
-            shrink = m.meta.get("shrink", 1.0) if m.w is not old else 1.0
-            scales[m.kind] *= shrink
-            change = (m.w - shrink * old) / scales[m.kind]
-            idx = np.flatnonzero(change)
-            frames.append(pd.DataFrame({"kind": m.kind, "idx": idx.astype(np.int32), "change": change[idx]}))
-        _commit(spark, base, b, pd.concat(frames), {m.kind: {"scale": scales[m.kind], "intercept": m.b, "t": m.t} for m in models})
-        done[b] = {m.kind: {"scale": scales[m.kind], "intercept": m.b, "t": m.t} for m in models}
+    last = done[max(done)] if done else {k: BatchState(1.0 / TRAIN_SHARDS, 0.0, 1).params() for k in LINEAR}
+    changes, states = learn_batches(_last_models(spark, base, done), rows, "post_id", TRAIN_SHARDS, scales=[last[k]["scale"] for k in LINEAR])
+    kind = F.element_at(F.lit(list(LINEAR)), F.col("model") + 1).alias("kind")
+    summed = changes.groupBy("version", kind, "idx").agg(F.sum("change").alias("change"))
+    summed.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{base}/changes")
+    for b in pending:  # a batch may hold no labelled post
+        last = {k: own[b].params() if b in own else last[k] for k, own in zip(LINEAR, states, strict=True)}
+        fs.write_text(spark, f"{base}/_commits/v{b}", json.dumps(last))
+        done[b] = last
     return base, done
 
 
-def _commit(spark: SparkSession, base: str, version: int, changes: pd.DataFrame, state: dict) -> None:
-    """Write one version's changes, then the marker that makes it count."""
-    fs.write_bytes(spark, f"{base}/changes/version={version}/part-0.parquet", model_store.parquet_bytes(changes, CHANGE_SCHEMA))
-    fs.write_text(spark, f"{base}/_commits/v{version}", json.dumps(state))
-
-
 def _naive_bayes_changes(spark: SparkSession, base: str, versions: list[int], alpha: float) -> tuple[DataFrame, DataFrame]:
     """Changes of the log weights, (version, idx, nb_<c>), and per version the part of the score that all rows share or scale."""
     sums = spark.read.parquet(f"{base}/weights").where(F.col("version").isin(*versions))

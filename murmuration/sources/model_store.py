@@ -107,24 +107,27 @@ def save_frames(spark: SparkSession, root: str, name: str, version: int, parts:
     return path
 
 
-def save_changes(spark: SparkSession, root: str, name: str, versions: list[int], parts: dict[str, DataFrame], meta: dict) -> None:
+def save_changes(spark: SparkSession, root: str, name: str, versions: list[int], parts: dict[str, DataFrame], meta: dict,
+                 own: dict[int, dict] | None = None) -> None:
     """Commit several versions in order, each stored as what it adds to the one before.
 
     The last column of a part holds amounts; rows equal in the columns before it
     add up. ``version`` tells which version a row belongs to. Reading a version
     sums the rows up to it, so each batch is written once, whatever follows.
+    ``own`` adds metadata of single versions; a ``scale`` there multiplies the sums.
     """
     base = f"{root.rstrip('/')}/{name}/changes-{_generation(spark, root, name)}"
     for part, df in parts.items():
         df.repartition("version").write.mode("overwrite").partitionBy("version").parquet(f"{base}/{part}")
     for version in sorted(versions):
-        text = _committed(spark, root, name, version, parts, {**meta, "changes": base})
+        text = _committed(spark, root, name, version, parts, {**meta, **(own or {}).get(version, {}), "changes": base})
         fs.write_text(spark, f"{version_path(root, name, version)}/{META}", text)
 
 
-def _summed(changes: DataFrame, version: int) -> DataFrame:
+def _summed(changes: DataFrame, version: int, scale: float | None) -> DataFrame:
     *keys, amount = [c for c in changes.columns if c != "version"]
-    return changes.where(F.col("version") <= version).groupBy(*keys).agg(F.sum(amount).alias(amount))
+    total = F.sum(amount) if scale is None else F.sum(amount) * scale
+    return changes.where(F.col("version") <= version).groupBy(*keys).agg(total.alias(amount))
 
 
 def read_meta(spark: SparkSession, root: str, name: str, version: int) -> dict:
@@ -140,7 +143,7 @@ def load(spark: SparkSession, root: str, name: str, version: int | None = None)
     path = version_path(root, name, version)
     meta = json.loads(fs.read_text(spark, f"{path}/{META}"))
     if "changes" in meta:
-        return {p: _summed(spark.read.parquet(f"{meta['changes']}/{p}"), version) for p in meta["parts"]}, meta
+        return {p: _summed(spark.read.parquet(f"{meta['changes']}/{p}"), version, meta.get("scale")) for p in meta["parts"]}, meta
     parts = {p: spark.read.parquet(f"{path}/{p}") for p in meta["parts"]}
     return parts, meta
 
