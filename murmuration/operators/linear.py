@@ -382,6 +382,24 @@ def predict(model: LinearModel, features: DataFrame, rows: DataFrame, key: list[
     return margins(model.weights(spark), model.b, features, rows, key, model.n_features, pos, neg)
 
 
+def confusion(models: list[LinearModel], rows: DataFrame) -> list[list[int]]:
+    """Per model, ``[cm00, cm04, cm40, cm44]`` on ``rows`` (label, vec), all in one job without a shuffle of rows."""
+    spark, (neg, pos) = rows.sparkSession, models[0].classes
+    weights, intercepts = [spark.sparkContext.broadcast(m.w) for m in models], [m.b for m in models]
+
+    def count(frames):
+        for f in frames:
+            part = (f["_y"].to_numpy(), [np.asarray(a, np.int64) for a in f["idx"]], [np.asarray(a, np.float64) for a in f["val"]])
+            counts = np.array([_confusion(w.value, b, *part) for w, b in zip(weights, intercepts)])
+            yield pd.DataFrame(counts, columns=["cm00", "cm04", "cm40", "cm44"]).assign(model=range(len(counts)))
+
+    ship_library(spark)
+    signed = rows.where(F.col("label").isin(neg, pos)).select(F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"), "vec.idx", "vec.val")
+    sums = signed.mapInPandas(count, "cm00 long, cm04 long, cm40 long, cm44 long, model int").groupBy("model").sum("cm00", "cm04", "cm40", "cm44")
+    found = {r[0]: list(r[1:]) for r in sums.collect()}
+    return [found.get(i, [0, 0, 0, 0]) for i in range(len(models))]
+
+
 def nb_sums(rows: DataFrame, key: str, n_features: int):
     """Class sums (2 x D, flattened: negative then positive) and class row counts of ``rows`` (Spark aggregations)."""
     from murmuration.operators.features import feature_rows

@@ -94,36 +94,47 @@ def _naive_bayes_changes(spark: SparkSession, base: str, versions: list[int], al
     return changes, per.select("version", *(F.coalesce(F.sum(x).over(running), F.lit(0)).alias(x) for c in CLASSES for x in (f"n_{c}", f"t_{c}")))
 
 
-def score_all_versions(rows: DataFrame, nb_base: str, linear_base: str, states: dict[int, dict], alpha: float = 1.0) -> DataFrame:
+def score_all_versions(rows: DataFrame, nb_base: str, linear_base: str, states: dict[int, dict], alpha: float = 1.0,
+                       wanted: list[int] | None = None, newest: str | None = None) -> DataFrame:
     """Predictions of all versions in ``states`` for ``rows`` (post_id, label, vec): classifier, version, post_id, label, prediction.
 
-    Versions that have not learned both labels are left out.
+    Versions that have not learned both labels are left out. ``wanted`` names the
+    versions to score, if not all. The column ``newest`` of ``rows``, where given, holds
+    the last version that scores the row; it is returned too.
     """
     spark = rows.sparkSession
     versions = sorted(states)
+    limit = [newest] if newest else []
     nb_changes, shared = _naive_bayes_changes(spark, nb_base, versions, alpha)
     linear = _changes(spark, linear_base, versions).groupBy("version", "idx").agg(*(F.sum(F.when(F.col("kind") == k, F.col("change"))).alias(k) for k in LINEAR))
     parts = [*(f"nb_{c}" for c in CLASSES), *LINEAR]
     changes = nb_changes.join(linear, ["version", "idx"], "full")
+    if wanted is not None:  # what happened between two wanted versions counts as one change
+        reached = F.get(F.filter(F.lit(sorted(wanted)).cast("array<long>"), lambda v: v >= F.col("version")), F.lit(0))
+        changes = changes.withColumn("version", reached).where("version IS NOT NULL").groupBy("version", "idx").agg(*(F.sum(p).alias(p) for p in parts))
+        versions = sorted(wanted)
     if HASH_WIDTH * len(versions) <= MAX_BROADCAST_ROWS:
         changes = F.broadcast(changes)
-    moved = feature_rows(rows, ["post_id"]).join(changes, "idx").select("post_id", "version", *((F.col("value") * F.coalesce(p, F.lit(0.0))).alias(p) for p in parts))
+    moved = feature_rows(rows, ["post_id", *limit]).join(changes, "idx").where(F.col("version") <= F.col(newest) if newest else F.lit(True)).select("post_id", "version", *((F.col("value") * F.coalesce(p, F.lit(0.0))).alias(p) for p in parts))
     # every row has a score under every version, also where none of its terms changed
-    grid = rows.select("post_id", F.explode(F.lit(versions).cast("array<long>")).alias("version"), *(F.lit(0.0).alias(p) for p in parts))
+    scoring = F.lit(versions).cast("array<long>")
+    if newest:
+        scoring = F.filter(scoring, lambda v: v <= F.col(newest))
+    grid = rows.select("post_id", F.explode(scoring).alias("version"), *(F.lit(0.0).alias(p) for p in parts))
     running = Window.partitionBy("post_id").orderBy("version")
     summed = moved.unionByName(grid).groupBy("post_id", "version").agg(*(F.sum(p).alias(p) for p in parts))
     summed = summed.select("post_id", "version", *(F.sum(p).over(running).alias(p) for p in parts))
 
-    state = spark.createDataFrame([(v, *(s[k][x] for k in LINEAR for x in ("scale", "intercept"))) for v, s in states.items()], "version long, " + ", ".join(f"{k}_scale double, {k}_b double" for k in LINEAR))
+    state = spark.createDataFrame([(v, *(s[k][x] for k in LINEAR for x in ("scale", "intercept"))) for v, s in states.items() if v in versions], "version long, " + ", ".join(f"{k}_scale double, {k}_b double" for k in LINEAR))
     known = shared.join(state, "version").where(" AND ".join(f"n_{c} > 0" for c in CLASSES))
     size = F.aggregate("vec.val", F.lit(0.0), lambda total, x: total + x)
-    scored = summed.join(F.broadcast(known), "version").join(rows.select("post_id", "label", size.alias("size")), "post_id")
+    scored = summed.join(F.broadcast(known), "version").join(rows.select("post_id", "label", *limit, size.alias("size")), "post_id")
     n = sum(F.col(f"n_{c}") for c in CLASSES)
     for c in CLASSES:
         scored = scored.withColumn(f"score_{c}", F.log(F.col(f"n_{c}") / n) + F.col("size") * (math.log(alpha) - F.log(F.col(f"t_{c}") + alpha * HASH_WIDTH)) + F.col(f"nb_{c}"))
     linear_predictions = [(k.upper(), F.when(F.col(k) * F.col(f"{k}_scale") + F.col(f"{k}_b") > 0, CLASSES[1]).otherwise(CLASSES[0])) for k in LINEAR]
     predictions = [F.struct(F.lit(name).alias("classifier"), p.cast("int").alias("prediction")) for name, p in [("NB", argmax_class(CLASSES)), *linear_predictions]]
-    return scored.select("version", "post_id", "label", F.inline(F.array(*predictions))).select("classifier", "version", "post_id", "label", "prediction")
+    return scored.select("version", "post_id", "label", *limit, F.inline(F.array(*predictions))).select("classifier", "version", "post_id", "label", "prediction", *limit)
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -56,24 +57,26 @@ def version_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}/v{version:08d}"
 
 
+def _newest_first(spark: SparkSession, root: str, name: str) -> Iterator[int]:
+    """Committed versions, looked up one at a time: the latest costs the same however many there are."""
+    generation = _generation(spark, root, name)
+    entries = [int(e[1:]) for e in fs.list_names(spark, f"{root.rstrip('/')}/{name}") if e.startswith("v") and e[1:].isdigit()]
+    for v in sorted(entries, reverse=True):
+        if fs.exists(spark, f"{version_path(root, name, v)}/{META}"):
+            if not generation or read_meta(spark, root, name, v).get("generation", 0) == generation:
+                yield v
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    out = []
-    for entry in fs.list_names(spark, f"{root.rstrip('/')}/{name}"):
-        if entry.startswith("v") and entry[1:].isdigit():
-            if fs.exists(spark, f"{version_path(root, name, int(entry[1:]))}/{META}"):
-                out.append(int(entry[1:]))
-    if generation := _generation(spark, root, name):
-        out = [v for v in out if read_meta(spark, root, name, v).get("generation", 0) == generation]
-    return sorted(out)
+    return sorted(_newest_first(spark, root, name))
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
-    v = committed_versions(spark, root, name)
-    return v[-1] if v else None
+    return next(_newest_first(spark, root, name), None)
 
 
-def _committed(spark: SparkSession, root: str, name: str, version: int, parts: dict, meta: dict) -> str:
-    own = {"name": name, "version": version, "parts": sorted(parts), "generation": _generation(spark, root, name)}
+def _committed(name: str, version: int, parts: dict, meta: dict, generation: int) -> str:
+    own = {"name": name, "version": version, "parts": sorted(parts), "generation": generation}
     return json.dumps({**meta, **own})
 
 
@@ -82,7 +85,7 @@ def save(spark: SparkSession, root: str, name: str, version: int, parts: dict[st
     path = version_path(root, name, version)
     for part, df in parts.items():
         df.write.mode("overwrite").parquet(f"{path}/{part}")
-    fs.write_text(spark, f"{path}/{META}", _committed(spark, root, name, version, parts, meta))
+    fs.write_text(spark, f"{path}/{META}", _committed(name, version, parts, meta, _generation(spark, root, name)))
     return path
 
 
@@ -103,7 +106,7 @@ def save_frames(spark: SparkSession, root: str, name: str, version: int, parts:
     path = version_path(root, name, version)
     for part, pdf in parts.items():
         fs.write_bytes(spark, f"{path}/{part}/part-00000.parquet", parquet_bytes(pdf, (schemas or {}).get(part)))
-    fs.write_text(spark, f"{path}/{META}", _committed(spark, root, name, version, parts, meta))
+    fs.write_text(spark, f"{path}/{META}", _committed(name, version, parts, meta, _generation(spark, root, name)))
     return path
 
 
@@ -116,11 +119,12 @@ def save_changes(spark: SparkSession, root: str, name: str, versions: list[int],
     sums the rows up to it, so each batch is written once, whatever follows.
     ``own`` adds metadata of single versions; a ``scale`` there multiplies the sums.
     """
-    base = f"{root.rstrip('/')}/{name}/changes-{_generation(spark, root, name)}"
+    generation = _generation(spark, root, name)
+    base = f"{root.rstrip('/')}/{name}/changes-{generation}"
     for part, df in parts.items():
         df.repartition("version").write.mode("overwrite").partitionBy("version").parquet(f"{base}/{part}")
     for version in sorted(versions):
-        text = _committed(spark, root, name, version, parts, {**meta, **(own or {}).get(version, {}), "changes": base})
+        text = _committed(name, version, parts, {**meta, **(own or {}).get(version, {}), "changes": base}, generation)
         fs.write_text(spark, f"{version_path(root, name, version)}/{META}", text)
 
 

@@ -1,10 +1,11 @@
 """Model creation from requests and resumable batch-by-batch versions."""
 
+import math
 import tempfile
 
 import duckdb
 
-from murmuration.plans import classify, models
+from murmuration.plans import classify, linear, models
 from murmuration.sources import fs, model_store
 
 
@@ -111,11 +112,11 @@ def test_a_requested_model_is_trained_and_scored_at_its_own_width(spark, sf0001)
 
 def test_every_requested_classifier_is_trained_and_scored(spark, sf0001):
     from murmuration.functions.metrics import COUNT_COLUMNS
-    from murmuration.plans.linear import train_requested_models
+    from murmuration.plans.requested import LOG_COLUMNS, train_requested_models
     from tests import brute
 
     root = tempfile.mkdtemp(prefix="all-requested-")
-    got = {(r.spec_id, r.model): r for r in train_requested_models(spark, sf0001, root).collect()}
+    got = {(r.spec_id, r.model): r for r in train_requested_models(spark, sf0001, root, f"{root}/log").collect()}
     wanted = models.create_blank_models(spark, sf0001, tempfile.mkdtemp(prefix="wanted-")).where("model != 'kmeans'").collect()
     assert set(got) == {(r.spec_id, r.model) for r in wanted} and "nb" in {r.model for r in wanted}
     p = brute.distinct_posts(sf0001)
@@ -131,7 +132,17 @@ def test_every_requested_classifier_is_trained_and_scored(spark, sf0001):
             pairs = list(zip(test.label.astype(int), [s[2] for s in scores]))
             assert [r[c] for c in COUNT_COLUMNS] == [pairs.count(k) for k in ((0, 0), (0, 4), (4, 0), (4, 4))]
             back = classify.load_model(spark, f"nb_spec{w.spec_id}", root)
-            assert (back.n_features, back.alpha, back.meta["version"]) == (d, w.alpha, 1)
+            assert (back.n_features, back.alpha, back.meta["version"]) == (d, w.alpha, train.batch_no.max())
+        else:
+            back = linear.load_linear(spark, f"{w.model}_spec{w.spec_id}", root)
+            assert (back.n_features, back.shards, back.meta["version"]) == (d, w.shards, train.batch_no.max())
+            assert (back.alpha if w.model == "sgd" else back.c) == (w.alpha if w.model == "sgd" else w.c)
+    # the log holds each request's own share of every batch
+    log = spark.read.csv(f"{root}/log", header=True, inferSchema=True).toPandas()
+    assert list(log.columns) == LOG_COLUMNS and len(log) == len(wanted) * train.batch_no.nunique()
+    shares = {r.spec_id: 0.2 if r.holdout is None else r.holdout for r in spark.read.parquet(f"{sf0001}/model_specs.parquet").collect()}
+    sizes = train.groupby("batch_no").size()
+    assert all(r.n_rows == math.ceil(round(shares[r.spec_id] * sizes[r.batch_no], 9)) for r in log.itertuples())
 
 
 def test_log_csv_round_trip_keeps_undefined_f1(spark):
