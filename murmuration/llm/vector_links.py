@@ -1,105 +1,80 @@
 """All pairs of vectors within an angle of each other, found exactly.
 
-Every vector belongs to the cell of its nearest pivot. By the triangle inequality,
-a vector within distance r of another one lies in the other's cell or at most r
-beyond the plane between the two pivots; so it visits those cells too, and each
-cell finds all links of its own vectors alone. Large cells are split into blocks,
-and each pair of blocks is compared in its own place.
+Vectors are dealt to blocks, and each pair of blocks is compared in its own place by
+matrix products. Blocks are as large as a task can hold: a vector is sent once per
+block, so larger blocks mean fewer copies of the table on their way.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmuration.llm.components import components, join_groups
 from murmuration.session import cut_lineage, ship_library
 from murmuration.sources.tables import read_table
 
-#: Vectors of one cell that are compared in one place with as many others.
-BLOCK = 1 << 14
-ROWS_AT_ONCE = 128
-#: What 32-bit products may be off; 64-bit products decide on what passes them.
+#: Numbers in the vectors of one block; two blocks are held at a time.
+BLOCK = 1 << 22
+#: With fewer blocks a small table would leave cores idle.
+FEWEST_BLOCKS = 4
+#: Vectors of either block that are multiplied at once.
+TILE = (256, 2048)
+#: What 32-bit products may be off; 64-bit products decide on what lies closer to the limit.
 ROUGH = 1e-4
-#: Rounding may not hide a visitor.
-SLACK = 1e-9
-
-
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """id and unit vector (64-bit floats); vectors without a direction are left out."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, units = [], []
-            for i, vector in zip(batch.column("id").to_pylist(), batch.column("vector"), strict=True):
-                values = np.array(vector.values.to_numpy(zero_copy_only=False), float) if vector.is_valid else np.empty(0)
-                largest = np.abs(values).max(initial=0)
-                if i is not None and 0 < largest < math.inf:
-                    values = values / largest
-                    ids.append(i)
-                    units.append((values / np.linalg.norm(values)).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column("id").type), pa.array(units, pa.binary())], ["id", "unit"])
-
-    return vectors.mapInArrow(rows, f"id {dict(vectors.dtypes)['id']}, unit binary")
-
-
-def _cells(units: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
-    """Each vector in its own cell (``home``) and in those where it may be linked; cells are named by width and pivot."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for width in set(map(len, batch.column("unit").to_pylist())):
-                own = batch.filter(pa.array([len(u) == width for u in batch.column("unit").to_pylist()]))
-                x = np.frombuffer(b"".join(own.column("unit").to_pylist())).reshape(own.num_rows, -1)
-                p = pivots.get(width, np.eye(1, x.shape[1]))  # any pivot will do where the sample had none of this width
-                near = x @ p.T
-                home = near.argmax(axis=1)
-                gaps = np.sqrt(np.maximum(2 - 2 * p @ p.T, 0))[home]
-                # distance to the plane between two pivots of unit length
-                visits = near.max(axis=1)[:, None] - near <= (radius + SLACK) * gaps
-                visits[np.arange(len(x)), home] = True
-                at, cell = np.nonzero(visits)
-                picked = own.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays(
-                    [picked.column("id"), picked.column("unit"), pa.array(width * 1_000_000 + cell, pa.int64()), pa.array(home[at] == cell)], ["id", "unit", "cell", "home"],
-                )
-
-    return units.mapInArrow(rows, f"{', '.join(f'{n} {t}' for n, t in units.dtypes)}, cell long, home boolean")
-
-
-def _links_in_blocks(least: float):
-    """Links of the home vectors of one cell that two blocks show: how many, and one to the group's first vector."""
+
+
+def _unit_vectors(batches: list[pa.RecordBatch]) -> np.ndarray:
+    """The vectors of the batches, all of one length, scaled to length 1 in 64-bit floats."""
+    x = np.concatenate([b.column("vector").flatten().to_numpy(zero_copy_only=False) for b in batches]).astype(float)
+    x = x.reshape(sum(b.num_rows for b in batches), -1)
+    x /= np.maximum(x.max(axis=1), -x.min(axis=1))[:, None]  # so that no square overflows
+    x /= np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
+    return x
+
+
+def _links_of_blocks(least: float):
+    """Links between the vectors of two blocks: how many each has, and one to the first vector of its group."""
+
+    def linked(x: np.ndarray, rough: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        products = rough[a] @ rough[b].T
+        links = products >= least + ROUGH
+        close = np.flatnonzero((products >= least - ROUGH) & ~links)
+        for some in np.array_split(close, len(close) // 50_000 + 1):
+            i, j = np.divmod(some, len(b))
+            links[i, j] = np.einsum("ij,ij->i", x[a[i]], x[b[j]]) >= least
+        return links
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)).sort_by("id").combine_chunks()
-        if not rows.num_rows:
+        held = [b for b in batches if b.num_rows]
+        if not held:
             return
-        i, j = key[1].as_py(), key[2].as_py()
-        x = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(rows.num_rows, -1)
-        own, home = rows.column("own").to_numpy(), rows.column("home").to_numpy()
+        same = key[1] == key[2]
+        x, own = _unit_vectors(held), np.concatenate([b.column("own").to_numpy() for b in held])
         rough = x.astype(np.float32)
+        left, right = (np.flatnonzero(own == k.as_py()) for k in key[1:])
         counts, root = np.zeros(len(x), np.int64), np.arange(len(x))
-        for mine, theirs in {(i, j), (j, i)}:
-            left, right = np.flatnonzero((own == mine) & home), np.flatnonzero(own == theirs)
-            others = np.ascontiguousarray(rough[right].T)
-            for at in range(0, len(left), ROWS_AT_ONCE):
-                some = left[at : at + ROWS_AT_ONCE]
-                a, b = np.nonzero(rough[some] @ others >= least - ROUGH)
-                a, b = some[a], right[b]
-                sure = (a != b) & (np.einsum("ij,ij->i", x[a], x[b]) >= least)
-                a, b = a[sure], b[sure]
-                counts += np.bincount(a, minlength=len(x))
-                root = join_groups(root, a, b)
-        found = np.flatnonzero((counts > 0) | (root != np.arange(len(x))))
-        ids = rows.column("id").combine_chunks()
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(found)), ids.take(pa.array(root[found])), pa.array(counts[found])], ["id", "first", "n"],
-        )
+        for i in range(0, len(left), TILE[0]):
+            for j in range(0, len(right), TILE[1]):
+                a, b = left[i : i + TILE[0]], right[j : j + TILE[1]]
+                links = linked(x, rough, a, b)
+                if same:
+                    links &= a[:, None] != b
+                if not links.any():
+                    continue
+                counts[a] += links.sum(axis=1)
+                if not same:
+                    counts[b] += links.sum(axis=0)
+                apart, to = np.nonzero(links & (root[a][:, None] != root[b]))
+                root = join_groups(root, a[apart], b[to])
+        found = np.flatnonzero(counts)
+        ids = pa.chunked_array([b.column("id") for b in held]).combine_chunks()
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(found)), ids.take(pa.array(root[found])), pa.array(counts[found])], ["id", "first", "n"])
 
     return compare
 
@@ -114,24 +89,19 @@ def vector_links(vectors: DataFrame, least_cosine: float = 0.95, id_column: str
     lengths, or those without id, which are kept. Rows that share an id count as
     separate vectors, whose links are summed.
     """
-    spark = vectors.sparkSession
-    ship_library(spark)
-    given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    units = cut_lineage(_unit_vectors(given))
-    wanted = max(1, math.isqrt(units.count()) // 32)
-    pivots: dict[int, list] = {}
-    for row in units.orderBy(F.xxhash64("id"), "id").limit(wanted).collect():
-        pivots.setdefault(len(row["unit"]), []).append(np.frombuffer(row["unit"]))
-    radius = math.sqrt(2 - 2 * least_cosine)
-    placed = cut_lineage(_cells(units, {w: np.unique(p, axis=0) for w, p in pivots.items()}, radius))
-
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("n")).select("cell", blocks.alias("blocks"))  # a row per pivot
-    spread = placed.join(F.broadcast(sizes), "cell").withColumn("own", F.pmod(F.hash("id"), "blocks"))
+    ship_library(vectors.sparkSession)
+    narrow = vectors.schema[vector_column].dataType == T.ArrayType(T.FloatType(), vectors.schema[vector_column].dataType.containsNull)
+    given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast(f"array<{'float' if narrow else 'double'}>").alias("vector"))
+    finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))  # NaN is the largest number here
+    usable = given.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0)).withColumn("width", F.size("vector"))
+
+    blocks = F.greatest(F.lit(FEWEST_BLOCKS), F.ceil(F.count("*") * F.col("width") / BLOCK)).cast("int")
+    sizes = usable.groupBy("width").agg(blocks.alias("blocks"))  # a row per length of vectors
+    spread = usable.join(F.broadcast(sizes), "width").withColumn("own", F.pmod(F.hash("id", "vector"), "blocks"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = spread.select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "unit", "own", "home")
-    kind = dict(units.dtypes)["id"]
-    found = cut_lineage(paired.groupBy("cell", "i", "j").applyInArrow(_links_in_blocks(least_cosine), f"id {kind}, first {kind}, n long"))
+    paired = spread.select("width", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "vector", "own")
+    kind = dict(given.dtypes)["id"]
+    found = cut_lineage(paired.groupBy("width", "i", "j").applyInArrow(_links_of_blocks(least_cosine), f"id {kind}, first {kind}, n long"))
 
     counts = found.groupBy("id").agg(F.sum("n").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))

@@ -3,9 +3,12 @@
 import math
 import random
 from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 
+from murmuration.llm import vector_links as links_module
 from murmuration.llm.components import components
 from murmuration.llm.near_copies import near_copies
 from murmuration.llm.repeated_lines import drop_repeated_lines
@@ -118,6 +121,24 @@ def test_linked_vectors_match_comparing_all_pairs(spark):
         assert (r["n_links"], r["component_id"], r["kept"]) == (count[i], lowest.get(i), i is None or lowest[i] == i)
 
 
+def test_vectors_are_sent_once_per_block(spark, monkeypatch):
+    rng = random.Random(6)
+    frame = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(3000)], "vec_id long, embedding array<float>")
+    plain = sorted(vector_links(frame).collect())
+    sent = spark.sparkContext.accumulator(0)
+    compare = links_module._links_of_blocks(0.95)
+
+    def counted(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        sent.add(sum(b.num_rows for b in held))
+        yield from compare(key, iter(held))
+
+    monkeypatch.setattr(links_module, "BLOCK", 8 * 500)
+    monkeypatch.setattr(links_module, "_links_of_blocks", lambda least: counted)
+    assert sorted(vector_links(frame).collect()) == plain
+    assert sent.value == 3000 * 6
+
+
 def test_empty_tables(spark):
     assert near_copies(documents(spark, [])).count() == 0
     assert drop_repeated_lines(documents(spark, [])).count() == 0
