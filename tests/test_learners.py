@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from murmuration.functions.metrics import quality
 from murmuration.operators import linear as lin
 from murmuration.operators import naive_bayes as nb
+from murmuration.operators import svd
 from murmuration.operators.features import feature_rows
 from murmuration.operators.minibatch import MiniBatchKMeans
 from murmuration.operators.svd import truncated_svd
@@ -95,6 +96,30 @@ def test_svd_values_and_projection(vec):
     assert 4 not in got  # a row without terms projects to the origin
 
 
+def test_svd_sends_small_matrices_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    dense = {g: rng.normal(size=(30, 12)) * (rng.random((30, 12)) < 0.4) * 2.0 ** -np.arange(12) for g in (1, 2)}
+    entries = [(g, 100 * g + int(i), int(j), float(m[i, j])) for g, m in dense.items() for i, j in zip(*np.nonzero(m))]
+    x = spark.createDataFrame(entries, "g long, row_id long, idx int, value double")
+
+    def check(result):
+        coords, sigmas = result
+        got = {r.row_id: r for r in coords.collect()}
+        for g, m in dense.items():
+            u, s, v = np.linalg.svd(m)
+            assert np.allclose(sigmas[g], s[:3], atol=1e-6)
+            signs = np.where(v[np.arange(3), np.abs(v[:3]).argmax(axis=1)] >= 0, 1, -1)
+            for i in np.flatnonzero(m.any(axis=1)):
+                r = got[100 * g + i]
+                assert r.g == g and np.allclose(r[2:], m[i] @ v[:3].T * signs, atol=1e-5)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(svd, "grams", lambda *_: pytest.fail("a small matrix was spread over the cluster"))
+        check(truncated_svd(x, "g", "row_id"))
+    monkeypatch.setattr(svd, "MOST_ENTRIES", sum(e[0] == 1 for e in entries) - 1)  # now at least one is large
+    check(truncated_svd(x, "g", "row_id"))
+
+
 @pytest.mark.parametrize("truth,pred,counts,metrics", [
     ([0, 0, 0, 0, 4, 4, 4, 4], [0, 0, 0, 4, 0, 0, 4, 4], (3, 1, 2, 2),
      (0.625, 0.75, 0.5, 0.6, 0.666667, 0.666667, 0.571429)),
