@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmuration.functions.metrics import quality
+from murmuration.operators import kmeans
 from murmuration.operators import linear as lin
 from murmuration.operators import naive_bayes as nb
 from murmuration.operators import svd
 from murmuration.operators.features import feature_rows
 from murmuration.operators.minibatch import MiniBatchKMeans
 from murmuration.operators.svd import truncated_svd
+from murmuration.plans.cluster import lloyd
 
 ROWS = [
     (1, 4, [0], [1.0]),
@@ -85,6 +87,28 @@ def test_minibatch_kmeans_update(vec):
     assert st["m"] == [3, 1]
 
 
+def test_lloyd_joins_rows_once_whatever_the_iterations(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(200, 5)), 3) * (rng.random((200, 5)) < 0.7)
+    x[:2] = [[1, 0, 0, 0, 0], [0, 1, 0, 0, 0]]
+    features = spark.createDataFrame([(int(i), int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))], "row_id long, idx int, value double")
+    rows = spark.range(200).select(F.col("id").alias("row_id")).repartition(3)
+    starts = spark.createDataFrame([(0, 0, 1.0), (1, 1, 1.0)], "cluster int, idx int, value double")
+    centres, before, iterations = x[:2].copy(), None, 0
+    while True:
+        now = np.round(((x[:, None] - centres) ** 2).sum(axis=2), 12).argmin(axis=1)
+        centres, iterations = np.array([x[now == c].mean(axis=0) for c in (0, 1)]), iterations + 1
+        if before is not None and (now == before).all():
+            break
+        before = now
+    calls, assign = [], kmeans.assign
+    monkeypatch.setattr(kmeans, "assign", lambda *a: calls.append(1) or assign(*a))
+    final, centre_table, took = lloyd(features, rows, ["row_id"], starts, 2, 5)
+    assert {r.row_id: r.cluster for r in final.collect()} == dict(enumerate(now.tolist()))
+    assert np.allclose([r.value for r in centre_table.orderBy("cluster", "idx").collect()], centres[centres != 0])
+    assert took == iterations > 2 and len(calls) == 1
+
+
 def test_svd_values_and_projection(vec):
     x = feature_rows(vec.withColumn("g", F.lit(1)), ["g", "row_id"])
     coords, sig = truncated_svd(x, "g", "row_id", 3, oversample=1)
