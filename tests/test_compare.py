@@ -101,6 +101,17 @@ def test_clusters_are_described_by_the_words_the_other_lacks(spark, sf0001, trut
             (k, w, found[w][c], *shares[w]) for k, w in enumerate(best, 1)]
 
 
+def test_posts_are_clustered_where_they_are(spark, capsys):
+    rows = spark.createDataFrame([(1, ["up", "up"], ([0], [1.0])), (2, ["up"], ([0], [1.0])), (3, ["down"], ([1], [1.0])), (4, [], ([], []))],
+                                 "post_id long, terms array<string>, vec struct<idx: array<int>, val: array<double>>")
+    starts = spark.createDataFrame([(0, 0, 1.0), (1, 1, 0.5)], "cluster int, idx int, value double")
+    final, _ = cluster.lloyd_vectors(rows, starts, 2, 4)
+    final.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [(r.cluster, round(r.d2, 9)) for r in final.orderBy("post_id").collect()] == [(0, 0.0), (0, 0.0), (1, 0.25), (1, 0.25)]
+    assert [tuple(r) for r in cluster.distinctive_terms(final).collect()] == [(0, 1, "up", 2, 1.0, 0.0), (1, 1, "down", 1, 0.5, 0.0)]
+
+
 def test_an_empty_cluster_has_no_words(spark):
     assigned = spark.createDataFrame([(1, 0), (2, 0)], "post_id long, cluster int")
     words = spark.createDataFrame([(1, "made"), (1, "made"), (1, "up"), (2, "up")], "post_id long, term string")
