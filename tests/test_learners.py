@@ -120,6 +120,16 @@ def test_svd_values_and_projection(vec):
     assert 4 not in got  # a row without terms projects to the origin
 
 
+def test_svd_of_rows_shuffles_each_row_once(vec, capsys):
+    found = svd.svd_of_rows(vec.withColumn("g", F.lit(1)), "g", "row_id")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") <= 1 and "Join" not in plan
+    got = {r.row_id: r for r in found.collect()}
+    assert np.allclose(got[1][2:], (0.894427, 0, -0.447214, 1.264911, 1.0, 0.632456), atol=1e-6)
+    assert got[4][2:5] == (0, 0, 0)  # a row without terms
+
+
 def test_svd_sends_small_matrices_once(spark, monkeypatch):
     rng = np.random.default_rng(3)
     dense = {g: rng.normal(size=(30, 12)) * (rng.random((30, 12)) < 0.4) * 2.0 ** -np.arange(12) for g in (1, 2)}
