@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from murmuration.plans.classify import commit_nb_batches
 from murmuration.plans.common import batches, is_labelled, post_vectors, posts
-from murmuration.plans.versions import commit_linear_batches, score_all_versions
+from murmuration.plans.versions import commit_linear_batches, count_all_versions
 from murmuration.sources import fs, model_store
 from murmuration.sources.tables import table_path
 
@@ -81,10 +81,9 @@ def _decide_rounds(spark: SparkSession, data_dir: str, root: str, base: str, rou
     number = F.ceil(F.col("batch_no") / ROUND_BATCHES).cast("int")
     newest = F.element_at(F.lit([version[r] for r in rounds]).cast("array<long>"), number - rounds[0] + 1)
     upto = max(version.values())
-    scored = score_all_versions(vec.select("post_id", "label", "vec", newest.alias("newest")), nb_base, linear_base,
+    counts = count_all_versions(vec.select("label", "vec", newest.alias("newest")), nb_base, linear_base,
                                 {v: s for v, s in states.items() if v <= upto}, wanted=sorted(set(version.values())), newest="newest")
-    counts = scored.groupBy("classifier", "version", "newest").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("right"))
-    found = {(r.classifier, r.version, r.newest): (r.n, r.right) for r in counts.collect()}
+    found = {(r.classifier, r.version, r.newest): (r.cm00 + r.cm04 + r.cm40 + r.cm44, r.cm00 + r.cm44) for r in counts.collect()}
     made = {}
     for r in rounds:
         # rounds without posts share their candidate with the next one, which alone has counts

@@ -1,8 +1,8 @@
 """Every version of the classifiers in one store, scored together.
 
-After each batch the classifiers are committed as what that batch changed. A row's score
-under a version is then the sum of its terms' changes up to that version, so one join with
-the table of changes scores all versions at once and none is loaded by itself. The SVM
+After each batch the classifiers are committed as what that batch changed, so the weights of
+consecutive versions are running sums. Some versions at a time are sent to the rows, which
+are scored where they are. The SVM
 shrinks all weights at every step; its changes are stored before shrinking, and each
 version holds the factor.
 """
@@ -11,22 +11,26 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality
+from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, with_metrics
 from murmuration.operators import linear as lin
 from murmuration.operators.batch_pass import BatchState, learn_batches
-from murmuration.operators.features import feature_rows
-from murmuration.operators.naive_bayes import MAX_BROADCAST_ROWS, argmax_class
 from murmuration.plans.classify import commit_nb_batches
 from murmuration.plans.common import CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled, post_vectors
 from murmuration.plans.linear import TRAIN_SHARDS
+from murmuration.session import cut_lineage, ship_library
 from murmuration.sources import fs, model_store
 from murmuration.sources.tables import read_table, table_path
 
 LINEAR = ("pa", "sgd")
+#: Versions sent to the rows together (at most 8 MB each).
+VERSIONS_AT_ONCE = 8
 
 
 def _linear_store(spark: SparkSession, data_dir: str, root: str) -> tuple[str, dict[int, dict]]:
@@ -78,63 +82,104 @@ def commit_linear_batches(spark: SparkSession, data_dir: str, root: str | None =
     return base, done
 
 
-def _naive_bayes_changes(spark: SparkSession, base: str, versions: list[int], alpha: float) -> tuple[DataFrame, DataFrame]:
-    """Changes of the log weights, (version, idx, nb_<c>), and per version the part of the score that all rows share or scale."""
-    sums = spark.read.parquet(f"{base}/weights").where(F.col("version").isin(*versions))
-    rows = spark.read.parquet(f"{base}/class_rows").where(F.col("version").isin(*versions))
-    so_far = Window.partitionBy("label", "idx").orderBy("version")
-    total = F.sum("weight").over(so_far)
-    steps = sums.select("version", "label", "idx", (F.log(total + alpha) - F.log(total - F.col("weight") + alpha)).alias("change"))
-    changes = steps.groupBy("version", "idx").agg(*(F.sum(F.when(F.col("label") == c, F.col("change"))).alias(f"nb_{c}") for c in CLASSES))
-    of = lambda c, value: F.coalesce(F.sum(F.when(F.col("label") == c, F.col(value))), F.lit(0))
-    every = spark.createDataFrame([(v,) for v in versions], "version long")
-    running = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # a row per version
-    per = every.join(rows.groupBy("version").agg(*(of(c, "class_rows").alias(f"n_{c}") for c in CLASSES)), "version", "left")
-    per = per.join(sums.groupBy("version").agg(*(of(c, "weight").alias(f"t_{c}") for c in CLASSES)), "version", "left")
-    return changes, per.select("version", *(F.coalesce(F.sum(x).over(running), F.lit(0)).alias(x) for c in CLASSES for x in (f"n_{c}", f"t_{c}")))
-
-
-def score_all_versions(rows: DataFrame, nb_base: str, linear_base: str, states: dict[int, dict], alpha: float = 1.0,
+def _class_totals(spark: SparkSession, base: str, versions: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """What Naive Bayes has learned up to each version: rows and summed weights per class."""
+    rows = spark.read.parquet(f"{base}/class_rows").withColumnRenamed("class_rows", "n").withColumn("part", F.lit(0))
+    sums = spark.read.parquet(f"{base}/weights").select(F.col("weight").alias("n"), "label", "version", F.lit(1).alias("part"))
+    added = rows.unionByName(sums).where(F.col("version").isin(*versions)).groupBy("version", "part", "label").agg(F.sum("n").alias("n")).collect()
+    total, out = np.zeros((2, len(CLASSES))), {}
+    for v in versions:
+        for r in added:
+            if r.version == v:
+                total[r.part, CLASSES.index(r.label)] += r.n
+        out[v] = tuple(total.copy())
+    return out
+
+
+def _weights(spark: SparkSession, nb_base: str, linear_base: str, versions: list[int], wanted: list[int], alpha: float) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Some of the ``wanted`` versions at a time with their weights: buckets x versions x (log weight per class, PA, SGD)."""
+    kinds = [*map(str, CLASSES), *LINEAR]
+    # what happened between two wanted versions counts as one change
+    reached = F.get(F.filter(F.lit(wanted).cast("array<long>"), lambda v: v >= F.col("version")), F.lit(0)).alias("version")
+    learned = spark.read.parquet(f"{nb_base}/weights").where(F.col("version").isin(*versions)).select("version", F.col("label").cast("string").alias("kind"), "idx", F.col("weight").alias("change"))
+    every = learned.unionByName(_changes(spark, linear_base, versions)).select(reached, "kind", "idx", "change")
+    every = cut_lineage(every.where("version IS NOT NULL").groupBy("version", "kind", "idx").agg(F.sum("change").alias("change")))
+    now = np.zeros((HASH_WIDTH, len(kinds)))
+    for i in range(0, len(wanted), VERSIONS_AT_ONCE):
+        some = wanted[i:i + VERSIONS_AT_ONCE]
+        changes = every.where(F.col("version").isin(*some)).toPandas()
+        weights = np.empty((HASH_WIDTH, len(some), len(kinds)))
+        for j, v in enumerate(some):
+            for k, kind in enumerate(kinds):
+                own = changes[(changes["version"] == v) & (changes["kind"] == kind)]
+                now[own["idx"], k] += own["change"]
+            weights[:, j] = now
+        weights[:, :, :len(CLASSES)] = np.log1p(weights[:, :, :len(CLASSES)] / alpha)
+        yield some, weights
+
+
+def _count_versions(spark: SparkSession, weights: np.ndarray, versions: list[int], base: np.ndarray, per_term: np.ndarray, states: np.ndarray):
+    """Confusion counts of some versions on the rows of a task (newest, positive, idx, val), for ``mapInArrow``.
+
+    ``base`` and ``per_term`` (versions x classes) are the part of a Naive Bayes score that all
+    rows share and the part that grows with a row's values, ``states`` scale and intercept of PA and SGD.
+    """
+    used = np.flatnonzero(weights.any(axis=(1, 2)))
+    place = np.zeros(len(weights), np.int32)  # place 0 holds the weights of all unused buckets
+    place[used] = np.arange(1, len(used) + 1)
+    table = np.vstack([np.zeros((1, weights[0].size)), weights[used].reshape(len(used), weights[0].size)])
+    sent, order = spark.sparkContext.broadcast((place, table)), np.array(versions)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (place, table), found = sent.value, {}
+        for batch in batches:
+            n, lengths = batch.num_rows, batch.column("idx").value_lengths().to_numpy()
+            idx, value = batch.column("idx").flatten().to_numpy(), batch.column("val").flatten().to_numpy()
+            filled, sums = np.flatnonzero(lengths), np.zeros((n, table.shape[1]))
+            if len(filled):
+                sums[filled] = np.add.reduceat(table[place[idx]] * value[:, None], (np.cumsum(lengths) - lengths)[filled])
+            sums = sums.reshape(n, len(order), -1)
+            size = np.bincount(np.repeat(np.arange(n), lengths), value, n)
+            scores = np.round(base + size[:, None, None] * per_term + sums[:, :, :len(CLASSES)], 9)
+            margins = sums[:, :, len(CLASSES):] * states[:, :, 0] + states[:, :, 1]
+            positive = np.concatenate([scores[:, :, 1:] > scores[:, :, :1], margins > 0], axis=2)
+            newest, truth = batch.column("newest").to_numpy(), batch.column("positive").to_numpy(zero_copy_only=False)
+            for limit in np.unique(newest):
+                counts = []
+                for side in (False, True):
+                    own = positive[(newest == limit) & (truth == side)]
+                    counts += [len(own) - own.sum(axis=0), own.sum(axis=0)]
+                found[limit] = found.get(limit, 0) + np.stack(counts, axis=-1)
+        rows = [(limit, int(v), k, *map(int, c)) for limit, counts in found.items() for v, per in zip(order, counts) if v <= limit for k, c in enumerate(per)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 7)], ["newest", "version", "k", *COUNT_COLUMNS])
+
+    return run
+
+
+def count_all_versions(rows: DataFrame, nb_base: str, linear_base: str, states: dict[int, dict], alpha: float = 1.0,
                        wanted: list[int] | None = None, newest: str | None = None) -> DataFrame:
-    """Predictions of all versions in ``states`` for ``rows`` (post_id, label, vec): classifier, version, post_id, label, prediction.
+    """Confusion counts of all versions in ``states`` on ``rows`` (label, vec): classifier, version, newest, cm00, cm04, cm40, cm44.
 
     Versions that have not learned both labels are left out. ``wanted`` names the
     versions to score, if not all. The column ``newest`` of ``rows``, where given, holds
-    the last version that scores the row; it is returned too.
+    the last version that scores the row; counts are kept apart by it. Rows are scored where
+    they are, by some versions at a time, so only counts are shuffled.
     """
-    spark = rows.sparkSession
-    versions = sorted(states)
-    limit = [newest] if newest else []
-    nb_changes, shared = _naive_bayes_changes(spark, nb_base, versions, alpha)
-    linear = _changes(spark, linear_base, versions).groupBy("version", "idx").agg(*(F.sum(F.when(F.col("kind") == k, F.col("change"))).alias(k) for k in LINEAR))
-    parts = [*(f"nb_{c}" for c in CLASSES), *LINEAR]
-    changes = nb_changes.join(linear, ["version", "idx"], "full")
-    if wanted is not None:  # what happened between two wanted versions counts as one change
-        reached = F.get(F.filter(F.lit(sorted(wanted)).cast("array<long>"), lambda v: v >= F.col("version")), F.lit(0))
-        changes = changes.withColumn("version", reached).where("version IS NOT NULL").groupBy("version", "idx").agg(*(F.sum(p).alias(p) for p in parts))
-        versions = sorted(wanted)
-    if HASH_WIDTH * len(versions) <= MAX_BROADCAST_ROWS:
-        changes = F.broadcast(changes)
-    moved = feature_rows(rows, ["post_id", *limit]).join(changes, "idx").where(F.col("version") <= F.col(newest) if newest else F.lit(True)).select("post_id", "version", *((F.col("value") * F.coalesce(p, F.lit(0.0))).alias(p) for p in parts))
-    # every row has a score under every version, also where none of its terms changed
-    scoring = F.lit(versions).cast("array<long>")
-    if newest:
-        scoring = F.filter(scoring, lambda v: v <= F.col(newest))
-    grid = rows.select("post_id", F.explode(scoring).alias("version"), *(F.lit(0.0).alias(p) for p in parts))
-    running = Window.partitionBy("post_id").orderBy("version")
-    summed = moved.unionByName(grid).groupBy("post_id", "version").agg(*(F.sum(p).alias(p) for p in parts))
-    summed = summed.select("post_id", "version", *(F.sum(p).over(running).alias(p) for p in parts))
-
-    state = spark.createDataFrame([(v, *(s[k][x] for k in LINEAR for x in ("scale", "intercept"))) for v, s in states.items() if v in versions], "version long, " + ", ".join(f"{k}_scale double, {k}_b double" for k in LINEAR))
-    known = shared.join(state, "version").where(" AND ".join(f"n_{c} > 0" for c in CLASSES))
-    size = F.aggregate("vec.val", F.lit(0.0), lambda total, x: total + x)
-    scored = summed.join(F.broadcast(known), "version").join(rows.select("post_id", "label", *limit, size.alias("size")), "post_id")
-    n = sum(F.col(f"n_{c}") for c in CLASSES)
-    for c in CLASSES:
-        scored = scored.withColumn(f"score_{c}", F.log(F.col(f"n_{c}") / n) + F.col("size") * (math.log(alpha) - F.log(F.col(f"t_{c}") + alpha * HASH_WIDTH)) + F.col(f"nb_{c}"))
-    linear_predictions = [(k.upper(), F.when(F.col(k) * F.col(f"{k}_scale") + F.col(f"{k}_b") > 0, CLASSES[1]).otherwise(CLASSES[0])) for k in LINEAR]
-    predictions = [F.struct(F.lit(name).alias("classifier"), p.cast("int").alias("prediction")) for name, p in [("NB", argmax_class(CLASSES)), *linear_predictions]]
-    return scored.select("version", "post_id", "label", *limit, F.inline(F.array(*predictions))).select("classifier", "version", "post_id", "label", "prediction", *limit)
+    spark, versions = rows.sparkSession, sorted(states)
+    limit = F.col(newest) if newest else F.lit(max(versions, default=0))
+    rows = cut_lineage(rows.select(limit.cast("long").alias("newest"), (F.col("label") == CLASSES[1]).alias("positive"), "vec.idx", "vec.val"))
+    totals = _class_totals(spark, nb_base, versions)
+    ready = [v for v in sorted(wanted or versions) if all(totals[v][0] > 0)]
+    ship_library(spark)
+    out = []
+    for some, weights in _weights(spark, nb_base, linear_base, versions, ready, alpha):
+        n, t = (np.array([totals[v][i] for v in some]) for i in (0, 1))
+        shared = np.log(n / n.sum(axis=1, keepdims=True)), math.log(alpha) - np.log(t + alpha * HASH_WIDTH)
+        linear = np.array([[(states[v][k]["scale"], states[v][k]["intercept"]) for k in LINEAR] for v in some])
+        found = rows.mapInArrow(_count_versions(spark, weights, some, *shared, linear), "newest long, version long, k long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
+        out += found.groupBy("k", "version", "newest").agg(*(F.sum(c) for c in COUNT_COLUMNS)).collect()
+    names = ["NB", *(k.upper() for k in LINEAR)]
+    return spark.createDataFrame([(names[k], *rest) for k, *rest in out], "classifier string, version long, newest long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -145,5 +190,5 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str, root: str | None
     nb_base, _ = commit_nb_batches(spark, data_dir, root)
     linear_base, states = commit_linear_batches(spark, data_dir, root, upto=TRAIN_BATCHES[1])
     test = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(*TEST_BATCHES))
-    scored = score_all_versions(test.drop("batch_no"), nb_base, linear_base, {v: s for v, s in states.items() if v <= TRAIN_BATCHES[1]})
-    return quality(scored, ["classifier", "version"]).select("classifier", "version", "n_rows", *COUNT_COLUMNS, *METRIC_COLUMNS)
+    counts = count_all_versions(test, nb_base, linear_base, {v: s for v, s in states.items() if v <= TRAIN_BATCHES[1]})
+    return with_metrics(counts).select("classifier", "version", "n_rows", *COUNT_COLUMNS, *METRIC_COLUMNS)

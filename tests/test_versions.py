@@ -97,3 +97,8 @@ def test_seeds_are_apart_and_no_more_than_there_are(spark):
     chosen = cluster.draw_seeds(vec, 5, 7, 8)
     assert len(chosen) == 3 and {i % 3 for i in chosen} == {0, 1, 2} and chosen == cluster.draw_seeds(vec, 5, 7, 8)
     assert cluster.draw_seeds(vec.where("post_id = 99"), 2, 7, 8) == []
+
+
+def test_versions_sent_in_several_parts_count_alike(spark, tables, root, evaluated, monkeypatch):
+    monkeypatch.setattr(versions, "VERSIONS_AT_ONCE", 4)
+    assert {(r.classifier, r.version): r for r in versions.evaluate_stored_models(spark, tables, root).collect()} == evaluated
