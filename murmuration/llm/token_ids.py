@@ -2,7 +2,8 @@
 
 The tokenizer must drop white space, as word-end BPE does. A text's ids are then
 the ids of its words one after another, so each distinct word is encoded once
-and remembered.
+and remembered. Where the tokenizer folds case and parts letters from
+punctuation, words that differ only in these are encoded once as well.
 """
 
 from __future__ import annotations
@@ -10,18 +11,22 @@ from __future__ import annotations
 import functools
 import os
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from murmuration.llm.words import split_words
 
 #: Words remembered per Python worker; beyond that the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 JOINED = 500
 #: Texts encoded at once: the more there are, the more of their words repeat.
 TEXT_BYTES = 8 << 20
+#: Marks that may end a word; they are words of their own to most tokenizers.
+END_MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -29,6 +34,10 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.parts_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{c}")) == 2 for c in END_MARKS)
+        self.whole = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -50,9 +59,17 @@ class WordEncoder:
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids and fewer distinct words; as they are where they may name one of the tokenizer's added tokens."""
+        lower = pc.ascii_lower(texts)
+        if any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.whole):
+            return texts
+        texts = lower if self.folds_case else texts
+        return pc.replace_substring_regex(texts, f"([A-Za-z])([{END_MARKS}])([ \\n])", r"\1 \2\3") if self.parts_marks else texts
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in order, and row offsets; null texts have no ids."""
-        codes, offsets, words = split_words(texts)
+        codes, offsets, words = split_words(self._simplified(texts))
         names = words.to_pylist()
         if len(self.number) > REMEMBERED:
             self._forget()
