@@ -17,9 +17,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.session import ship_library
+
 # A model side with at most this many rows is broadcast to every task.
 MAX_BROADCAST_ROWS = 8 * 1024 * 1024
 
@@ -114,6 +118,39 @@ def score(model: NaiveBayesModel, features: DataFrame, rows: DataFrame, key: lis
     return out.drop("_sx", *[f"_s{c}" for c in model.classes]).withColumn("prediction", argmax_class(model.classes, round_digits))
 
 
+def confusion(model: NaiveBayesModel, rows: DataFrame, round_digits: int = 9) -> list[int]:
+    """``[cm00, cm04, cm40, cm44]`` on ``rows`` (label, vec) by the rule of ``score`` for two classes.
+
+    The weights (classes x D) go to the rows, so only counts are shuffled.
+    """
+    spark, (neg, pos) = rows.sparkSession, sorted(model.classes)
+    found = model.weights.toPandas()
+    class_rows = {r["label"]: r["class_rows"] for r in model.class_rows.collect()}
+    n = np.array([class_rows.get(c, 0) for c in (neg, pos)], float)
+    weights = np.zeros((model.n_features, 2))
+    for k, c in enumerate((neg, pos)):
+        own = found[found["label"] == c]
+        weights[own["idx"].to_numpy(), k] = own["weight"].to_numpy()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        prior = np.where(n > 0, np.log(n / n.sum()), -np.inf)
+    sent = spark.sparkContext.broadcast((prior, np.log(weights + model.alpha) - np.log(weights.sum(axis=0) + model.alpha * model.n_features)))
+
+    def count(batches):
+        prior, log_share = sent.value
+        for batch in batches:
+            lengths, truth = batch.column("idx").value_lengths().to_numpy(), batch.column("positive").to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            terms = log_share[batch.column("idx").flatten().to_numpy()] * batch.column("val").flatten().to_numpy()[:, None]
+            scores = [np.round(prior[k] + np.bincount(row, terms[:, k], len(lengths)), round_digits) for k in (0, 1)]
+            cells = np.bincount(2 * truth + (scores[1] > scores[0]), minlength=4)
+            yield pa.RecordBatch.from_arrays([pa.array([int(c)], pa.int64()) for c in cells], ["cm00", "cm04", "cm40", "cm44"])
+
+    ship_library(spark)
+    known = rows.where(F.col("label").isin(neg, pos)).select((F.col("label") == pos).alias("positive"), "vec.idx", "vec.val")
+    sums = known.mapInArrow(count, "cm00 long, cm04 long, cm40 long, cm44 long").groupBy().sum().first()
+    return [c or 0 for c in sums]
+
+
 def argmax_class(classes, round_digits: int = 9):
     """The class with the largest (rounded) score; ties go to the smaller label."""
     ordered = sorted(classes)

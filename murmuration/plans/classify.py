@@ -12,13 +12,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality
+from murmuration.functions.metrics import COUNT_COLUMNS, METRIC_COLUMNS, quality, with_metrics
+from murmuration.functions.text import terms
 from murmuration.operators import naive_bayes as nb
-from murmuration.operators.features import feature_rows, with_vectors
+from murmuration.operators.features import feature_rows, vector_of_terms, with_vectors
 from murmuration.plans.common import (CLASSES, HASH_WIDTH, TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled,
                                       post_vectors)
 from murmuration.plans.common import posts as read_posts
-from murmuration.session import work_path
+from murmuration.session import cut_lineage, work_path
 from murmuration.sources import fs, model_store
 from murmuration.sources.tables import read_table, table_path
 
@@ -111,20 +112,15 @@ def nb_merge_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_hash_width_sweep(spark: SparkSession, data_dir: str, bits=(10, 12, 14, 16, 18, 20)) -> DataFrame:
-    """Held-out quality of Naive Bayes at several hash widths, all widths in one job."""
-    raw = read_posts(spark, data_dir, ["batch_no", "label", "text"], is_labelled())
+    """Held-out quality of Naive Bayes at several hash widths; texts are read and cleaned once."""
+    raw = read_posts(spark, data_dir, ["batch_no", "label", "text"], is_labelled() & batches(TRAIN_BATCHES[0], TEST_BATCHES[1]))
+    raw = cut_lineage(raw.select("post_id", "batch_no", "label", terms(F.col("text")).alias("terms")))
     out = []
     for b in bits:
         d = 2**b
-        vec = with_vectors(raw, "text", d).drop("text")
-        train = vec.filter(batches(*TRAIN_BATCHES))
-        test = vec.filter(batches(*TEST_BATCHES))
-        model = train_from_vectors(train, "post_id", d)
-        scored = nb.score(model, feature_rows(test, ["post_id"]), test.select("post_id", "label"), ["post_id"])
-        out.append(quality(scored.withColumn("features", F.lit(b)), ["features"]))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
+        of = lambda span: raw.filter(batches(*span)).select("post_id", "label", vector_of_terms(F.col("terms"), d).alias("vec"))
+        out.append((b, *nb.confusion(train_from_vectors(of(TRAIN_BATCHES), "post_id", d), of(TEST_BATCHES))))
+    res = with_metrics(spark.createDataFrame([r for r in out if sum(r[1:])], "features int, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)))
     return res.select(F.col("features").cast("int"), "n_rows", *COUNT_COLUMNS, "accuracy", "f1_0", "f1_4")
 
 
@@ -181,9 +177,6 @@ def nb_prequential_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_top_buckets(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Per class, the buckets with the largest log-likelihood ratio, with the training terms behind them."""
-    from murmuration.functions.text import terms
-    from murmuration.operators.features import vector_of_terms
-
     model = trained_model(spark, data_dir, batches(*TRAIN_BATCHES), "nb_train")
     stats = model.class_stats()
     la = {c: math.log(t + model.alpha * model.n_features) for c, (_, t) in stats.items()}
