@@ -5,8 +5,9 @@ Both rules are sequential. A pass is run as iterative parameter mixing:
 rows are assigned to ``shards`` by a seeded hash, each shard makes one
 ordered pass in its own task starting from the broadcast weights, and the
 shards' results are averaged. With one shard this is the exact sequential
-rule. A shard's rows stream through its task, so it may be of any size; the
-number of shards is a parameter and is stored with the model.
+rule. A pass over many rows goes in rounds, each continuing from the average
+of the one before, so a task sorts a bounded number of rows. The number of
+shards is a parameter and is stored with the model.
 
 Labels map to y = -1 (negative class) and +1 (positive class); a row is
 predicted positive when ``w.x + b > 0``. Updates (``p`` taken before the step):
@@ -27,14 +28,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.session import ship_library
+from murmuration.session import fresh_path, ship_library
 
 INTERCEPT_DECAY = 0.01
 SGD_T0 = 1000.0
 MAX_BROADCAST_ROWS = 8 * 1024 * 1024
+#: Rows that a shard sorts and learns in one round.
+ROUND_ROWS = 500_000
 
 
 @dataclass
@@ -73,13 +77,14 @@ class LinearModel:
 def _steps(kind, scale, u, b, t, alpha, c, ys, idx_l, val_l):
     """Learn rows in order, changing ``u`` in place; the weights are scale * u. Returns (scale, b, t)."""
     for y, idx, val in zip(ys, idx_l, val_l):
-        p = scale * float(u[idx] @ val) + b if len(idx) else b
+        own = u[idx]
+        p = scale * float(own @ val) + b if len(idx) else b
         if kind == "sgd":
             eta = 1.0 / (alpha * (SGD_T0 + t - 1))
             scale *= 1.0 - eta * alpha
             if y * p <= 1.0:
                 if len(idx):
-                    u[idx] += (eta * y / scale) * val
+                    u[idx] = own + (eta * y / scale) * val
                 b += INTERCEPT_DECAY * eta * y
             t += 1
         else:
@@ -88,7 +93,7 @@ def _steps(kind, scale, u, b, t, alpha, c, ys, idx_l, val_l):
                 continue
             tau = min(c, max(0.0, 1.0 - y * p) / sq)
             if tau > 0.0:
-                u[idx] += tau * y * val
+                u[idx] = own + tau * y * val
                 b += INTERCEPT_DECAY * tau * y
     return scale, b, t
 
@@ -100,6 +105,21 @@ def _one_pass(kind, w0, b0, t0, alpha, c, ys, idx_l, val_l):
     return scale, u, b, t
 
 
+def row_views(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Buckets and values of each row of a batch (idx, val), as views of two arrays."""
+    ends = np.cumsum(batch.column("idx").value_lengths().to_numpy(), dtype=np.int64).tolist()
+    spans = list(zip([0, *ends], ends))
+    idx, val = batch.column("idx").flatten().to_numpy().astype(np.int64), batch.column("val").flatten().to_numpy()
+    return [idx[a:b] for a, b in spans], [val[a:b] for a, b in spans]
+
+
+def stored_by_round(rows: DataFrame, number: Column) -> DataFrame:
+    """``rows`` stored apart by ``_round``, which is ``number``, so that a round reads its own rows only."""
+    path = fresh_path(rows.sparkSession, "rounds")
+    rows.withColumn("_round", number).write.partitionBy("_round").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _confusion(w, b, ys, idx_l, val_l):
     """[cm00, cm04, cm40, cm44] of predicting positive iff w.x + b > 0 (y > 0 is the positive class)."""
     if len(ys) == 0:
@@ -254,7 +274,7 @@ def learn_score_learn(models: list, rows: DataFrame, key: str, phase_col: str, s
 
 
 def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):
-    """Passes of several models over the shards of a partition, for ``mapInPandas``.
+    """Passes of several models over the shards of a partition, for ``mapInArrow``.
 
     Rows come sorted by shard and order and are learnt as they stream in, so a
     shard never has to fit in memory. A shard's weights are ``scale * w0 +
@@ -273,19 +293,22 @@ def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):
             frames.append(pd.DataFrame({"model": mi, "shard": shard, "idx": np.append(changed, -1).astype(np.int32),
                                         "delta": np.append(scale * (u[changed] - w0[changed]), 0.0), "b": b, "n": n,
                                         "scale": scale, "cm00": cm[0], "cm04": cm[1], "cm40": cm[2], "cm44": cm[3]}))
-        return pd.concat(frames, ignore_index=True)
+        return pa.RecordBatch.from_pandas(pd.concat(frames, ignore_index=True), PASS_ARROW, preserve_index=False)
 
     def run(batches):
         shard, n, models = None, 0, []
-        for pdf in batches:
-            for s, part in pdf.groupby("_shard", sort=True):
-                if s != shard:
+        for batch in batches:
+            shards, ys, (idx, val) = batch.column("_shard").to_numpy(), batch.column("_y").to_numpy(), row_views(batch)
+            cuts = (np.flatnonzero(np.diff(shards)) + 1).tolist()
+            for first, end in zip([0, *cuts], [*cuts, len(shards)]):
+                if first == end:
+                    continue
+                if shards[first] != shard:
                     if models:
                         yield result(shard, n, models)
-                    shard, n, models = int(s), 0, start()
-                n += len(part)
-                rows = (part["_y"].to_numpy(), [np.asarray(a, dtype=np.int64) for a in part["idx"]],
-                        [np.asarray(a, dtype=np.float64) for a in part["val"]])
+                    shard, n, models = int(shards[first]), 0, start()
+                n += end - first
+                rows = ys[first:end], idx[first:end], val[first:end]
                 for mi, m in enumerate(models):
                     if score_first:
                         m[4] += _confusion(w0s[mi].value, b0s[mi], *rows)
@@ -298,16 +321,21 @@ def _step_all(kinds, w0s, b0s, t0s, alphas, cs, score_first: bool):
 
 PASS_SCHEMA = ("model int, shard int, idx int, delta double, b double, n long, scale double, "
                "cm00 long, cm04 long, cm40 long, cm44 long")
+_ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
+PASS_ARROW = pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, PASS_SCHEMA.split(","))])
 
 
 def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int | None = None, seed: int = 42,
-               score_first: bool = False, order: str | None = None):
-    """One pass of each model over ``rows`` (key, label, vec), all in one job.
+               score_first: bool = False, order: str | None = None, round_rows: int = ROUND_ROWS):
+    """One pass of each model over ``rows`` (key, label, vec).
+
+    ``rows`` are read more than once, so they should be stored.
 
     Rows are visited in the order of a seeded hash of the key, or of the
     ``order`` column when given. ``shards`` (by default what the models were
     made with) sets how many passes run side by side, whatever the number of
-    rows, and is stored with the result.
+    rows, and is stored with the result. Beyond ``round_rows`` rows for each shard the
+    pass goes in rounds, in the same order, and the shards are averaged after each.
 
     Returns the updated models (``meta["shrink"]``: the factor by which the pass
     shrank all earlier weights) and, per model, the confusion counts
@@ -325,10 +353,28 @@ def multi_pass(models: list[LinearModel], rows: DataFrame, key: str, shards: int
         F.col("vec.idx").alias("idx"), F.col("vec.val").alias("val"),
     )
     ship_library(spark)
+    rounds = math.ceil(rows.count() / (s * round_rows))
+    if rounds <= 1:
+        return _one_round(models, prepared, s, score_first)
+    counts = confusion(models, rows) if score_first else [[0, 0, 0, 0] for _ in models]
+    cuts = prepared.approxQuantile("_ord", [i / rounds for i in range(1, rounds)], 0.1 / rounds)
+    stored = stored_by_round(prepared, sum((F.col("_ord").cast("double") > c).cast("int") for c in cuts))
+    shrink = [1.0] * len(models)
+    for i in range(rounds):
+        models, _ = _one_round(models, stored.where(F.col("_round") == i).drop("_round"), s, False)
+        shrink = [x * m.meta.get("shrink", 1.0) for x, m in zip(shrink, models)]
+    for m, x in zip(models, shrink):
+        m.meta["shrink"] = x
+    return models, counts
+
+
+def _one_round(models: list[LinearModel], prepared: DataFrame, s: int, score_first: bool):
+    """Pass of every shard from the same weights, then their average; see ``multi_pass``."""
+    spark = prepared.sparkSession
     bcs = [spark.sparkContext.broadcast(m.w) for m in models]
     fn = _step_all([m.kind for m in models], bcs, [m.b for m in models], [m.t for m in models],
                    [m.alpha for m in models], [m.c for m in models], score_first)
-    res = prepared.repartition(s, "_shard").sortWithinPartitions("_shard", "_ord").mapInPandas(fn, PASS_SCHEMA)
+    res = prepared.repartition(s, "_shard").sortWithinPartitions("_shard", "_ord").mapInArrow(fn, PASS_SCHEMA)
     # combine the shards in Spark, in one aggregation: per model one sum per changed bucket,
     # and (under idx -1) the shard totals
     comb = (res.groupBy("model", "idx")
@@ -387,15 +433,15 @@ def confusion(models: list[LinearModel], rows: DataFrame) -> list[list[int]]:
     spark, (neg, pos) = rows.sparkSession, models[0].classes
     weights, intercepts = [spark.sparkContext.broadcast(m.w) for m in models], [m.b for m in models]
 
-    def count(frames):
-        for f in frames:
-            part = (f["_y"].to_numpy(), [np.asarray(a, np.int64) for a in f["idx"]], [np.asarray(a, np.float64) for a in f["val"]])
-            counts = np.array([_confusion(w.value, b, *part) for w, b in zip(weights, intercepts)])
-            yield pd.DataFrame(counts, columns=["cm00", "cm04", "cm40", "cm44"]).assign(model=range(len(counts)))
+    def count(batches):
+        for batch in batches:
+            part = batch.column("_y").to_numpy(), *row_views(batch)
+            counts = np.array([_confusion(w.value, b, *part) for w, b in zip(weights, intercepts)], np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counts.T), pa.array(range(len(counts)), pa.int32())], ["cm00", "cm04", "cm40", "cm44", "model"])
 
     ship_library(spark)
     signed = rows.where(F.col("label").isin(neg, pos)).select(F.when(F.col("label") == pos, 1.0).otherwise(-1.0).alias("_y"), "vec.idx", "vec.val")
-    sums = signed.mapInPandas(count, "cm00 long, cm04 long, cm40 long, cm44 long, model int").groupBy("model").sum("cm00", "cm04", "cm40", "cm44")
+    sums = signed.mapInArrow(count, "cm00 long, cm04 long, cm40 long, cm44 long, model int").groupBy("model").sum("cm00", "cm04", "cm40", "cm44")
     found = {r[0]: list(r[1:]) for r in sums.collect()}
     return [found.get(i, [0, 0, 0, 0]) for i in range(len(models))]
 

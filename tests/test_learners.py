@@ -201,3 +201,24 @@ def test_models_do_not_depend_on_how_many_rows_fit_a_task(spark):
     other, other_steps = lin.sequential_learn(models, split, "row_id", max_task_rows=10)
     assert all(np.allclose(a.w, c.w) and abs(a.b - c.b) < 1e-12 and a.t == c.t for a, c in zip(one, other))
     assert [s[2] for s in steps] == [s[2] for s in other_steps]
+
+
+@pytest.mark.parametrize("score_first", [False, True])
+def test_a_pass_in_rounds_is_the_sequential_pass(spark, score_first):
+    rng = np.random.default_rng(6)
+    rows = labelled_vectors(spark, [(int(rng.choice([0, 4])), sorted(rng.choice(16, 3, replace=False).tolist()), rng.random(3).tolist()) for _ in range(90)])
+    models = [lin.LinearModel("sgd", 16, rng.random(16)), lin.LinearModel("pa", 16, rng.random(16))]
+    whole, counts = lin.multi_pass(models, rows, "row_id", 1, score_first=score_first)
+    parts, same = lin.multi_pass(models, rows, "row_id", 1, score_first=score_first, round_rows=20)
+    assert counts == same and sum(counts[0]) == (90 if score_first else 0)
+    for a, b in zip(whole, parts, strict=True):
+        assert np.allclose(a.w, b.w) and abs(a.b - b.b) < 1e-12 and a.t == b.t and abs(a.meta["shrink"] - b.meta["shrink"]) < 1e-12
+
+
+def test_naive_bayes_counts_are_those_of_its_scores(spark):
+    rng = np.random.default_rng(7)
+    rows = labelled_vectors(spark, [(int(rng.choice([0, 4])), sorted(rng.choice(16, n, replace=False).tolist()), rng.random(n).tolist()) for n in rng.integers(0, 4, 80)])
+    feats = feature_rows(rows, ["row_id", "label"])
+    model = nb.fit(feats.where("row_id < 40"), rows.where("row_id < 40"), 16, alpha=0.5)
+    scored = nb.score(model, feats.drop("label"), rows.select("row_id", "label"), ["row_id"]).collect()
+    assert nb.confusion(model, rows) == [sum((r.label, r.prediction) == pair for r in scored) for pair in ((0, 0), (0, 4), (4, 0), (4, 4))]
