@@ -69,7 +69,7 @@ def commit_linear_batches(spark: SparkSession, data_dir: str, root: str | None =
     pending = sorted(r[0] for r in present.collect() if r[0] > max(done, default=-1) and (upto is None or r[0] <= upto))
     if not pending:
         return base, done
-    rows = post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(pending[0], pending[-1]))
+    rows = cut_lineage(post_vectors(spark, data_dir, ["batch_no", "label"], is_labelled() & batches(pending[0], pending[-1])))
     last = done[max(done)] if done else {k: BatchState(1.0 / TRAIN_SHARDS, 0.0, 1).params() for k in LINEAR}
     changes, states = learn_batches(_last_models(spark, base, done), rows, "post_id", TRAIN_SHARDS, scales=[last[k]["scale"] for k in LINEAR])
     kind = F.element_at(F.lit(list(LINEAR)), F.col("model") + 1).alias("kind")
