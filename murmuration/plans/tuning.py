@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ FOLDS = 5
 #: The settings tried: smoothing of Naive Bayes, regularisation of the linear SVM and step cap of PA.
 SETTINGS = {"NB": (0.01, 0.1, 1.0, 10.0), "SGD": (1e-5, 1e-4, 1e-3), "PA": (0.01, 0.1, 1.0)}
 DEFAULTS = {"NB": 1.0, "SGD": 1e-4, "PA": 1.0}
+#: Folds trained side by side; each keeps TRAIN_SHARDS cores busy.
+FOLDS_AT_ONCE = 3
 SCHEMA = "classifier string, setting double, n_rows bigint, n_right bigint, accuracy double, chosen boolean, test_accuracy double"
 
 
@@ -53,12 +57,14 @@ def naive_bayes_right(vec: DataFrame, sizes: dict, folds: list[int], alphas: tup
 
 def linear_right(vec: DataFrame, folds: list[int], settings: list[tuple[str, float]], seed: int = 42) -> dict[tuple[str, float], int]:
     """Rows of ``folds`` predicted right with each (classifier, setting), by models of the other folds; one pass trains all settings."""
-    right = dict.fromkeys(settings, 0)
-    for f in folds:
-        models, _ = lin.multi_pass([blank_model(*s) for s in settings], vec.where(F.col("fold") != f), "post_id", TRAIN_SHARDS, seed)
-        for s, (cm00, _, _, cm44) in zip(settings, lin.confusion(models, vec.where(F.col("fold") == f)), strict=True):
-            right[s] += cm00 + cm44
-    return right
+
+    def counts(fold: int) -> list[list[int]]:
+        models, _ = lin.multi_pass([blank_model(*s) for s in settings], vec.where(F.col("fold") != fold), "post_id", TRAIN_SHARDS, seed)
+        return lin.confusion(models, vec.where(F.col("fold") == fold))
+
+    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+        found = list(pool.map(counts, folds))
+    return {s: sum(fold[i][0] + fold[i][3] for fold in found) for i, s in enumerate(settings)}
 
 
 def blank_model(classifier: str, setting: float) -> lin.LinearModel:
