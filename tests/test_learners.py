@@ -222,3 +222,10 @@ def test_naive_bayes_counts_are_those_of_its_scores(spark):
     model = nb.fit(feats.where("row_id < 40"), rows.where("row_id < 40"), 16, alpha=0.5)
     scored = nb.score(model, feats.drop("label"), rows.select("row_id", "label"), ["row_id"]).collect()
     assert nb.confusion(model, rows) == [sum((r.label, r.prediction) == pair for r in scored) for pair in ((0, 0), (0, 4), (4, 0), (4, 4))]
+
+
+@pytest.mark.parametrize("shards", [2, 4, 8])
+def test_every_shard_has_a_task_of_its_own(spark, shards):
+    dealt = lin.one_task_per_shard(spark.range(100).selectExpr(f"CAST(id % {shards} AS int) AS _shard"), shards)
+    tasks = dealt.select("_shard", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.task for r in tasks}) == shards
