@@ -14,7 +14,7 @@ from murmuration.operators import naive_bayes as nb
 from murmuration.operators.features import feature_rows, vector_of_terms, with_vectors
 from murmuration.plans.classify import trained_model
 from murmuration.plans.common import TEST_BATCHES, TRAIN_BATCHES, batches, is_labelled, post_vectors, posts
-from murmuration.plans.linear import train_linear
+from murmuration.plans.linear import train_side_by_side
 from murmuration.session import cut_lineage, work_path
 
 CLASSIFIERS = ("pa", "nb", "sgd")
@@ -44,7 +44,7 @@ def _later_posts(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFra
     model = trained_model(spark, data_dir, batches(*TRAIN_BATCHES), "nb_train")
     if not has_all_classes(model):
         return None
-    return side_by_side(rows, model, [train_linear(spark, data_dir, kind) for kind in ("pa", "sgd")])
+    return side_by_side(rows, model, train_side_by_side(spark, data_dir, ("pa", "sgd")))
 
 
 def _one_row_each(predicted: DataFrame, names, *keep: str) -> DataFrame:
