@@ -148,3 +148,13 @@ def test_drift_scores_each_window_before_learning_it(spark, sf001, sf0001):
             expected[b] = (len(own), *(n / len(own) for n in right))
     assert {b: (r.n_rows, r.stream_accuracy, r.frozen_accuracy) for (b, c), r in got.items() if c == "NB"} == expected and len(expected) > 3
     assert len(got) == 3 * len(expected) and all(r.difference == r.stream_accuracy - r.frozen_accuracy for r in got.values())
+
+
+def test_learning_a_window_reads_only_that_window(spark):
+    rows = spark.range(40).selectExpr("id DIV 10 AS batch_no", "CAST(id AS string) AS rid")
+    stored = learn._stored_by_window(rows)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    files = [set(stored.where(f"batch_no = {b}").inputFiles()) for b in range(4)]
+    own = [{r[0] for r in stored.where(f"batch_no = {b}").select(F.input_file_name()).collect()} for b in range(4)]
+    assert all(own) and sum(map(len, own)) == len(set().union(*own, *files))
+    assert learn._stored_by_window(rows.where("batch_no > 9")).count() == 0
