@@ -153,7 +153,7 @@ def test_drift_scores_each_window_before_learning_it(spark, sf001, sf0001):
 def test_learning_a_window_reads_only_that_window(spark):
     rows = spark.range(40).selectExpr("id DIV 10 AS batch_no", "CAST(id AS string) AS rid")
     stored = learn._stored_by_window(rows)
-    assert sorted(stored.collect()) == sorted(rows.collect())
+    assert sorted(stored.select("batch_no", "rid").collect()) == sorted(rows.collect())
     files = [set(stored.where(f"batch_no = {b}").inputFiles()) for b in range(4)]
     own = [{r[0] for r in stored.where(f"batch_no = {b}").select(F.input_file_name()).collect()} for b in range(4)]
     assert all(own) and sum(map(len, own)) == len(set().union(*own, *files))
